@@ -33,11 +33,11 @@ def rfm_clusters(segments: DataFrame, clusters: int = 4) -> DataFrame:
     features = array_to_vector(F.array(*_AXES))
     # Equal points are fitted once, with their number as weight.
     points = checkpoint(people.groupBy(*_AXES).count().withColumn("features", features))
-    if points.isEmpty():
-        unassigned = {"cluster": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")}
-        return people.withColumns(unassigned)
+    point_count = points.count()
+    if point_count < 2:
+        return people.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
-    model = _fit(points, clusters)
+    model = _fit(points, min(clusters, point_count))
     centres = (
         model.transform(points)
         .groupBy("cluster")
@@ -58,7 +58,6 @@ def rfm_clusters(segments: DataFrame, clusters: int = 4) -> DataFrame:
 
 def _fit(points: DataFrame, clusters: int) -> KMeansModel:
     """Fit k-means, starting afresh in the rare case that a cluster ends up without members."""
-    attainable = min(clusters, points.count())
     for start in range(_MAX_STARTS):
         model = KMeans(
             k=clusters,
@@ -69,7 +68,7 @@ def _fit(points: DataFrame, clusters: int) -> KMeansModel:
             tol=_TOLERANCE,
             seed=SEED + start,
         ).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == attainable:
+        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model
     logger.warning("k-means left a cluster empty in each of %d starts.", _MAX_STARTS)
     return model

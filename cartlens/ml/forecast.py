@@ -46,7 +46,7 @@ def forecast_demand(history: DataFrame, horizon: int = 3) -> DataFrame:
         history.join(market, "month")
         .withColumn("outlook", outlook.scalar())
         .withColumn("target", F.explode(F.sequence(last_month + 1, last_month + horizon)))
-        .groupBy("category", target.alias("month"))
+        .groupBy("category", month_label(target).alias("year_month"))
         .agg(*map(forecast, _MEASURES))
     )
 
@@ -65,9 +65,5 @@ def backtest_forecast(demand: DataFrame, horizon: int = 3) -> DataFrame:
     demand = checkpoint(demand)
     cut = demand.agg(F.max("month") - horizon).first()[0]
     forecasts = forecast_demand(demand.where(F.col("month") <= F.lit(cut)), horizon)
-    return demand.join(forecasts, ["category", "month"]).select(
-        "category",
-        month_label(F.col("month")).alias("year_month"),
-        *_MEASURES,
-        *(f"forecast_{measure}" for measure in _MEASURES),
-    )
+    actuals = demand.select("category", month_label(F.col("month")).alias("year_month"), *_MEASURES)
+    return actuals.join(forecasts, ["category", "year_month"])

@@ -143,7 +143,11 @@ def clean_reviews(reviews: DataFrame) -> DataFrame:
     return parse_timestamps(fill_review_text(reviews, NO_MESSAGE), TIME_COLUMNS[REVIEWS])
 
 
+def measured_products(products: DataFrame) -> DataFrame:
+    """The products whose weight and size are known, with a stand-in for a missing category."""
+    return fill_constant(drop_null_rows(products, PRODUCT_MEASUREMENTS), {CATEGORY: NO_CATEGORY})
+
+
 def impute_products(products: DataFrame) -> DataFrame:
-    """The fully measured products, with gaps in their listing figures and category filled."""
-    measured = drop_null_rows(products, PRODUCT_MEASUREMENTS)
-    return fill_constant(fill_median(measured, PRODUCT_LISTING_FIGURES), {CATEGORY: NO_CATEGORY})
+    """The measured products, with gaps in their listing figures filled by medians."""
+    return fill_median(measured_products(products), PRODUCT_LISTING_FIGURES)

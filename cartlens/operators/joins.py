@@ -63,7 +63,7 @@ def order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def product_lines(items: DataFrame, products: DataFrame) -> DataFrame:
     """Each item with its product, whatever became of its order."""
-    return items.join(products, "product_id")
+    return items.join(products, "product_id").select(_columns_of(items, products))
 
 
 def customer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:

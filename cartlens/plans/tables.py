@@ -150,9 +150,9 @@ class StudyTables(DerivedTables):
         return joins.order_lines(self.orders, self.items)
 
     @cached_property
-    def category_lines(self) -> DataFrame:
+    def product_lines(self) -> DataFrame:
         """The items of fully measured products, with their English ``category``."""
-        measured = cleaning.drop_null_rows(self.exports[PRODUCTS], cleaning.PRODUCT_MEASUREMENTS)
+        measured = cleaning.measured_products(self.exports[PRODUCTS])
         categories = joins.product_categories(measured, self.exports[TRANSLATIONS])
         return joins.product_lines(self.items, categories)
 

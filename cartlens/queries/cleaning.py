@@ -55,6 +55,16 @@ def build_master_table(spark: SparkSession, data_dir: str, output_dir: str | Non
     return Outputs.at(spark, output_dir).store(master, MASTER_TABLE)
 
 
+def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study's items with their approved orders, from which revenue over time is read."""
+    return StudyTables.from_parquet(spark, data_dir).order_lines
+
+
+def product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study's items with their English category, from which categories are ranked."""
+    return StudyTables.from_parquet(spark, data_dir).product_lines
+
+
 def customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study's base table: items with order and buyer, free of payment and review fan-out."""
     return StudyTables.from_parquet(spark, data_dir).customer_lines

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.ml import clusters
 from cartlens.operators import customers, rfm
+from cartlens.operators.cleaning import filter_equals
 from cartlens.plans.publishing import RFM_TABLE, Outputs
 from cartlens.plans.study import CHARTS, RECOMMENDATIONS_EXTRACT
 from cartlens.plans.tables import RefreshTables, StudyTables
@@ -23,6 +24,22 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.segment_summary(RefreshTables.from_parquet(spark, data_dir).segments)
 
 
+def churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study's people per segment, and everyone's mean churn probability."""
+    return customers.churn_summary(StudyTables.from_parquet(spark, data_dir).recommendations)
+
+
+def churned_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study's churned customers with their scores: the list for a win-back campaign."""
+    return filter_equals(StudyTables.from_parquet(spark, data_dir).recommendations, "segment", rfm.CHURNED)
+
+
+def orders_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's number of approved orders."""
+    orders = RefreshTables.from_parquet(spark, data_dir).customer_orders
+    return customers.orders_per_customer(orders, PERSON)
+
+
 def customer_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.ml.forecast import backtest_forecast
+from cartlens.ml.forecast import backtest_forecast, forecast_demand
 from cartlens.operators import baskets, dashboard, demand, revenue
 from cartlens.operators.joins import with_category
 from cartlens.plans.study import CHARTS
 from cartlens.plans.tables import RefreshTables, StudyTables
-from cartlens.schemas import ITEMS
+from cartlens.schemas import ENGLISH_CATEGORY, ITEMS
 from cartlens.sources.parquet import ParquetExports
 
 
@@ -22,6 +22,28 @@ def yearly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_growth(revenue.revenue_by_year(master), "order_year")
 
 
+def revenue_by_month_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master table's revenue per month number, all years pooled, to show the seasons."""
+    return revenue.revenue_by_month_of_year(RefreshTables.from_parquet(spark, data_dir).master)
+
+
+def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All English categories ranked by revenue, with their shares of the total."""
+    categories = revenue.revenue_by_category(StudyTables.from_parquet(spark, data_dir).product_lines)
+    return revenue.rank_by_measure(revenue.with_share(categories, "revenue"), "revenue", "category")
+
+
+def revenue_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state, city, category, product and seller with the most revenue in the master table."""
+    dimensions = ["customer_state", "customer_city", ENGLISH_CATEGORY, "product_id", "seller_id"]
+    return revenue.revenue_leaders(RefreshTables.from_parquet(spark, data_dir).master, dimensions)
+
+
+def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total revenue, mean line price and distinct orders, free of payment and review fan-out."""
+    return dashboard.sales_kpis(StudyTables.from_parquet(spark, data_dir).customer_lines)
+
+
 def best_and_worst_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten categories with the most revenue and the ten with the least."""
     return CHARTS["categories"](StudyTables.from_parquet(spark, data_dir))
@@ -82,3 +104,8 @@ def category_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's last three months next to their forecast from the months before."""
     return backtest_forecast(_monthly_demand(spark, data_dir))
+
+
+def demand_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's forecast units and revenue for the three months after the data ends."""
+    return forecast_demand(_monthly_demand(spark, data_dir))

@@ -1,13 +1,4 @@
-WITH categories AS (
-    SELECT coalesce(product_category_name_english, 'Unknown') AS category,
-           sum(price)::DECIMAL(28, 2) AS revenue
-    FROM ${ordinary_item_rows}
-    JOIN ${impute_products} USING (product_id)
-    LEFT JOIN category_translation USING (product_category_name)
-    GROUP BY ALL
-)
-SELECT 'best' AS ranking, row_number() OVER (ORDER BY revenue DESC, category)::INT AS position, *
-FROM categories QUALIFY position <= 10
+SELECT 'best' AS ranking, position, category, revenue FROM ${revenue_by_category} WHERE position <= 10
 UNION ALL
-SELECT 'worst', row_number() OVER (ORDER BY revenue, category)::INT AS position, *
-FROM categories QUALIFY position <= 10
+SELECT 'worst', row_number() OVER (ORDER BY revenue, category)::INT AS place, category, revenue
+FROM ${revenue_by_category} QUALIFY place <= 10

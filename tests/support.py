@@ -8,10 +8,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlens.ml.forests import Preset
 from cartlens.runtime import small_table
 from cartlens.schemas import SCHEMAS
 from cartlens.session import build_session
 
+SMALL_FOREST = Preset("small", trees=8, max_depth=5, min_leaf_rows=2, balance_classes=True)
+
 _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
