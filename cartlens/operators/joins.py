@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartlens.operators.features import with_line_features
 from cartlens.operators.rfm import CHURNED
+from cartlens.operators.spreading import splittable
 from cartlens.schemas import CATEGORY, ENGLISH_CATEGORY, PERSON
 
 UNTRANSLATED = "Unknown"
@@ -58,7 +59,7 @@ def with_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
 
 def order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Each item with its order."""
-    return orders.join(items, "order_id")
+    return splittable(orders, "order_id").join(items, "order_id")
 
 
 def product_lines(items: DataFrame, products: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.csv_text import field_value, header_names, split_fields, split_records
 from cartlens.functions.times import parse_time
+from cartlens.operators.spreading import spread_over_cores
 from cartlens.schemas import ORDERS, REVIEWS, SCHEMAS, TIME_COLUMNS
 
 
@@ -55,13 +56,17 @@ def _is_csv() -> Column:
     return F.col("file_name").endswith(".csv")
 
 
-def _split_files(files: DataFrame, text: Column) -> DataFrame:
+def _split_files(files: DataFrame) -> DataFrame:
     """Each file's ``header`` names, null if it has none, and the ``records`` after it."""
-    return files.select("file_name", "written_at", split_records(text).alias("lines")).select(
-        "file_name",
-        "written_at",
-        header_names(F.get("lines", 0)).alias("header"),
-        F.slice("lines", 2, F.array_size("lines")).alias("records"),
+    return (
+        spread_over_cores(files, "file_name")
+        .withColumn("lines", split_records(F.col("file_text")))
+        .select(
+            "file_name",
+            "written_at",
+            header_names(F.get("lines", 0)).alias("header"),
+            F.slice("lines", 2, F.array_size("lines")).alias("records"),
+        )
     )
 
 
@@ -79,7 +84,7 @@ def file_ledger(files: DataFrame) -> DataFrame:
     ragged = F.filter("records", lambda record: F.array_size(split_fields(record)) != width)
     accepted = F.col("verdict") == "accepted"
     return (
-        _split_files(files, F.when(_is_csv() & known_kind, F.col("file_text")))
+        _split_files(files.withColumn("file_text", F.when(_is_csv() & known_kind, F.col("file_text"))))
         .withColumn("verdict", verdict)
         .select(
             "file_name",
@@ -95,7 +100,7 @@ def parse_records(files: DataFrame, kind: FileKind) -> DataFrame:
     layout = F.array(*(F.array_position("header", column).cast("int") for column in kind.columns))
     # A rejected file explodes to nothing. A filter would be pushed down and split each file twice.
     records = (
-        _split_files(files.where(_is_csv() & kind.names_file()), F.col("file_text"))
+        _split_files(files.where(_is_csv() & kind.names_file()))
         .withColumns({"layout": layout, "width": F.array_size("header")})
         .select(
             "file_name",
@@ -143,14 +148,16 @@ def _parse_score(text: Column) -> Column:
 
 def valid_records(records: DataFrame) -> DataFrame:
     """The parsed records that have no problem."""
-    return records.where(F.isnull("problem")).drop("problem")
+    # As a filter, the test would be pushed below the parsing and split each record once per field.
+    record = F.struct(*(column for column in records.columns if column != "problem"))
+    return records.select(F.inline(F.when(F.isnull("problem"), F.array(record))))
 
 
 def infer_schemas(files: DataFrame) -> DataFrame:
     """Per kind of file and column, how many files hold each type in it. Every record counts."""
     # An extra null record per file makes the columns of a file without values appear as empty.
     records = (
-        _split_files(files.where(_is_csv()), F.col("file_text"))
+        _split_files(files.where(_is_csv()))
         .select(
             "file_name", "header", F.explode(F.array_append("records", F.lit(None))).alias("record")
         )

@@ -8,6 +8,7 @@ from cartlens.operators.features import days_late, delivery_time, is_delivered
 from cartlens.operators.joins import ensure_customer_identity, order_lines
 from cartlens.operators.ordering import with_shared_rank
 from cartlens.operators.quantiles import group_quantiles
+from cartlens.operators.spreading import splittable
 from cartlens.runtime import checkpoint
 from cartlens.schemas import PERSON
 
@@ -68,7 +69,7 @@ def review_score_by_lateness(orders: DataFrame, reviews: DataFrame) -> DataFrame
         "order_id", "review_score", F.isnotnull("review_comment_message").alias("commented")
     )
     return (
-        verdicts.join(orders.select("order_id", lateness.alias("lateness")), "order_id")
+        verdicts.join(splittable(orders.withColumn("lateness", lateness), "order_id"), "order_id")
         .groupBy("lateness")
         .agg(
             F.count("*").alias("review_count"),
@@ -89,11 +90,9 @@ def seller_scorecard(
     """
     order_scores = reviews.groupBy("order_id").agg(F.avg("review_score").alias("score"))
     late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
-    sales = checkpoint(
-        order_lines(ensure_customer_identity(orders, customers), items)
-        .join(order_scores, "order_id", "left")
-        .select("seller_id", "order_id", PERSON, "price", "score", late.alias("late"))
-    )
+    scored_orders = ensure_customer_identity(orders.join(order_scores, "order_id", "left"), customers)
+    lines = order_lines(scored_orders, items)
+    sales = checkpoint(lines.select("seller_id", "order_id", PERSON, "price", "score", late.alias("late")))
 
     by_price = sales.groupBy("seller_id", "price").agg(
         F.count("*").alias("count"), F.count_if("late").alias("late")

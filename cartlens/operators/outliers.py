@@ -14,6 +14,7 @@ from pyspark.sql.types import DataType, DecimalType
 from cartlens.functions.measures import MONEY_TOTAL, money_sum
 from cartlens.operators.ordering import with_running
 from cartlens.operators.quantiles import double_literal, exact_quantiles, group_quantiles
+from cartlens.operators.spreading import splittable
 from cartlens.runtime import checkpoint, small_table
 
 QUARTILES = (0.25, 0.75)
@@ -120,7 +121,7 @@ def outlier_impact(items: DataFrame, group: str, shared: Bounds) -> DataFrame:
         ]
 
     return (
-        prices.join(own, group)
+        prices.join(splittable(own, group), group)
         .groupBy(group)
         .agg(
             F.sum("count").alias("item_rows"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.measures import money, money_sum
 from cartlens.operators.cleaning import parse_timestamps
 from cartlens.operators.features import is_delivered, purchase_month
+from cartlens.operators.joins import order_lines
 from cartlens.operators.landing import ORDER_FILES, parse_records, valid_records
 from cartlens.plans.publishing import Outputs
 from cartlens.runtime import checkpoint
@@ -150,8 +151,7 @@ class MonthlyRevenue:
     def _signed_figures(orders: DataFrame, items: DataFrame) -> DataFrame:
         amount = F.col("price") * F.col("sign")
         return (
-            orders.dropna(subset=["order_approved_at", PURCHASED_AT])
-            .join(items, "order_id")
+            order_lines(orders.dropna(subset=["order_approved_at", PURCHASED_AT]), items)
             .groupBy(purchase_month())
             .agg(
                 F.sum("sign").alias("items"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.ml.forecast import backtest_forecast, forecast_demand
 from cartlens.operators import baskets, dashboard, demand, revenue
-from cartlens.operators.joins import with_category
+from cartlens.operators.joins import order_lines, with_category
 from cartlens.plans.study import CHARTS
 from cartlens.plans.tables import RefreshTables, StudyTables
 from cartlens.schemas import ENGLISH_CATEGORY, ITEMS
@@ -93,7 +93,7 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def _monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh = RefreshTables.from_parquet(spark, data_dir)
     items = with_category(refresh.items, refresh.categories)
-    return demand.monthly_demand(refresh.orders.join(items, "order_id"))
+    return demand.monthly_demand(order_lines(refresh.orders, items))
 
 
 def category_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,6 +108,13 @@ def test_the_study_stores_all_its_findings(spark, input_dir, awkward_dir, output
     assert_rows(rows_by_stage, [counts for variant, *counts in audit if variant == "study"])
 
 
+def test_a_study_of_empty_exports_has_no_model_scores(spark, input_dir, outputs):
+    for name in STUDY_INPUTS:
+        write_csv(name, [], input_dir / f"{name}.csv")
+    summary = run_study(spark, str(input_dir), outputs.root)
+    assert_rows(summary, [(0, None, 0, 0, 0, 0, 0, None, 0, None, None, None)])
+
+
 def test_the_narrative_quotes_the_facts(spark, awkward_dir):
     texts = {row.topic: row.text for row in insight_narrative(spark, awkward_dir).collect()}
     [facts] = connect(awkward_dir).sql(statement("insight_facts")).fetchall()
