@@ -40,6 +40,11 @@ def mean(value: Column | str) -> Column:
     return ratio(F.sum(value), F.count(value))
 
 
+def varies(value: Column | str) -> Column:
+    """Whether the values differ. Rounding can leave a constant with a variance just above zero."""
+    return F.min(value) < F.max(value)
+
+
 def leader(label: Column | str, measure: Column | str) -> Column:
     """The non-null label with the largest measure; a tie goes to the first in code-point order."""
     label = _column(label)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.functions.measures import percent, ratio
+from cartlens.functions.measures import percent, ratio, varies
 from cartlens.operators.cleaning import fill_numbers
 from cartlens.operators.profiling import aggregate_rows, distinct_values
 from cartlens.operators.quantiles import double_literal, exact_medians
@@ -108,7 +108,7 @@ def scaling_statistics(training: DataFrame, columns: Sequence[str] = PREDICTORS)
             {
                 "column_name": F.lit(column),
                 "mean": F.avg(F.col(column).cast("double")),
-                "deviation": F.stddev_pop(column),
+                "deviation": F.when(varies(column), F.stddev_pop(column)).otherwise(0.0),
             }
             for column in columns
         ],

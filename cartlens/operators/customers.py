@@ -118,12 +118,12 @@ def compare_segments(segments: DataFrame, published: DataFrame) -> DataFrame:
     )
 
 
-def segment_migration(lines: DataFrame, days: int = 90) -> DataFrame:
+def segment_migration(order_totals: DataFrame, days: int = 90) -> DataFrame:
     """How many people moved from each segment to each other in the data's last ``days``."""
-    purchases = checkpoint(lines.select(PERSON, PURCHASED_AT, "price"))
+    purchases = checkpoint(order_totals.select(PERSON, PURCHASED_AT, "lines", "price"))
     cut = purchases.select(F.max(PURCHASED_AT) - F.make_dt_interval(F.lit(days))).scalar()
     now, before = concurrently(
-        lines.sparkSession,
+        purchases.sparkSession,
         lambda: rfm_segments(purchases),
         lambda: rfm_segments(purchases.where(F.col(PURCHASED_AT) <= cut)),
     )

@@ -62,14 +62,9 @@ def zip_centres(geolocation: DataFrame) -> DataFrame:
     return zip_positions(points).join(places, PREFIX)
 
 
-def zip_revenue_map(customer_lines: DataFrame, positions: DataFrame) -> DataFrame:
+def zip_revenue_map(order_totals: DataFrame, positions: DataFrame) -> DataFrame:
     """Revenue, orders and buyers per delivery prefix, with its position where one is known."""
-    orders = (
-        customer_lines.withColumnRenamed(f"customer_{PREFIX}", PREFIX)
-        .dropna(subset=PREFIX)
-        .groupBy(PREFIX, PERSON, "order_id")
-        .agg(F.sum("price").alias("price"))
-    )
+    orders = order_totals.withColumnRenamed(f"customer_{PREFIX}", PREFIX).dropna(subset=PREFIX)
     sales = orders.groupBy(PREFIX).agg(
         money_sum("price").alias("revenue"),
         F.count("*").alias("order_count"),

@@ -7,10 +7,12 @@ partitions of hot sellers, products and orders.
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.functions.measures import money
 from cartlens.operators.features import with_line_features
 from cartlens.operators.rfm import CHURNED
 from cartlens.operators.spreading import splittable
@@ -90,16 +92,25 @@ def attach_reviews(lines: DataFrame, reviews: DataFrame) -> DataFrame:
     return lines.join(reviews, "order_id", "left")
 
 
-def build_master(
-    *,
-    orders: DataFrame,
-    items: DataFrame,
-    payments: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
-    sellers: DataFrame,
-    reviews: DataFrame,
-) -> DataFrame:
+class MasterInputs(NamedTuple):
+    """The cleaned tables that make up a master table, in the order of its columns."""
+
+    orders: DataFrame
+    items: DataFrame
+    payments: DataFrame
+    customers: DataFrame
+    products: DataFrame
+    sellers: DataFrame
+    reviews: DataFrame
+
+    def order_side(self) -> DataFrame:
+        return customer_orders(self.orders, self.customers)
+
+    def item_side(self) -> DataFrame:
+        return product_lines(self.items, self.products).join(self.sellers, "seller_id")
+
+
+def build_master(inputs: MasterInputs) -> DataFrame:
     """One row per item, payment and review of an order, with the derived line features.
 
     The table fans out: an order with two payments shows each of its prices twice.
@@ -107,18 +118,40 @@ def build_master(
     Lookups on other keys happen while rows are still narrow. The remaining joins all use
     ``order_id`` and share one partitioning, so the wide rows are never shuffled.
     """
-    described_items = product_lines(items, products).join(sellers, "seller_id")
-    lines = order_lines(customer_orders(orders, customers), described_items)
-    wide = attach_reviews(lines.join(payments, "order_id"), reviews)
-    columns = _columns_of(orders, items, payments, customers, products, sellers, reviews)
-    return with_line_features(wide.select(columns))
+    lines = order_lines(inputs.order_side(), inputs.item_side())
+    wide = attach_reviews(lines.join(inputs.payments, "order_id"), inputs.reviews)
+    return with_line_features(wide.select(_columns_of(*inputs)))
+
+
+def order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """:func:`order_lines` summed up: each order's columns, its ``lines`` and their total ``price``.
+
+    Both sides shrink to a row per order before the shuffle, so no order can be hot in the join.
+    """
+    details = [F.first(column).alias(column) for column in orders.columns if column != "order_id"]
+    copies = orders.groupBy("order_id").agg(*details, F.count("*").alias("count"))
+    sums = items.groupBy("order_id").agg(F.count("*").alias("lines"), F.sum("price").alias("price"))
+    return _repeat_totals(copies.join(sums, "order_id"))
+
+
+def master_totals(inputs: MasterInputs) -> DataFrame:
+    """:func:`build_master` summed up like :func:`order_totals`, by multiplying instead of joining."""
+    totals = order_totals(inputs.order_side(), inputs.item_side())
+    paid = _repeat_totals(totals.join(inputs.payments.groupBy("order_id").count(), "order_id"))
+    return _repeat_totals(attach_reviews(paid, inputs.reviews.groupBy("order_id").count()))
+
+
+def _repeat_totals(totals: DataFrame) -> DataFrame:
+    """Count each order's lines ``count`` times, or once where that is null."""
+    times = F.coalesce("count", F.lit(1))
+    repeated = {"lines": F.col("lines") * times, "price": money(F.col("price") * times)}
+    return totals.withColumns(repeated).drop("count")
 
 
-def attach_churn_label(master: DataFrame, segments: DataFrame) -> DataFrame:
-    """Add ``churn``: 1 for a churned buyer, 0 for any other, null for one without a segment."""
+def attach_churn_label(df: DataFrame, segments: DataFrame) -> DataFrame:
+    """Add ``churn``: 1 for a churned person, 0 for any other, null for one without a segment."""
     churn = (F.col("segment") == CHURNED).cast("int").alias("churn")
-    labelled = master.join(segments.select(PERSON, churn), PERSON, "left")
-    return labelled.select(*master.columns, "churn")
+    return df.join(segments.select(PERSON, churn), PERSON, "left").select(*df.columns, "churn")
 
 
 def align_on_key(tables: Sequence[DataFrame], key: str) -> DataFrame:

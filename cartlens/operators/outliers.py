@@ -50,6 +50,11 @@ class Bounds:
         """True for a value within the bounds, ends included; null for a null value."""
         return ~self.is_below(column) & ~self.is_above(column)
 
+    def as_columns(self) -> list[Column]:
+        """The quartiles and bounds as constant columns of a report."""
+        figures = {"q1": self.q1, "q3": self.q3, "lower_bound": self.lower, "upper_bound": self.upper}
+        return [double_literal(value).alias(name) for name, value in figures.items()]
+
     def _literal(self, bound: Fraction | None, inwards: Callable[[Fraction], int]) -> Column:
         # At the column's own scale the comparison needs no cast, so it reaches the Parquet scan.
         if bound is None or not isinstance(self.data_type, DecimalType):
@@ -73,10 +78,7 @@ def bounds_report(df: DataFrame, column: str) -> DataFrame:
     """One row with a column's exact bounds and the number of rows on each side of them."""
     bounds = find_bounds(df, column)
     return df.agg(
-        double_literal(bounds.q1).alias("q1"),
-        double_literal(bounds.q3).alias("q3"),
-        double_literal(bounds.lower).alias("lower_bound"),
-        double_literal(bounds.upper).alias("upper_bound"),
+        *bounds.as_columns(),
         F.count_if(bounds.is_below(column)).alias("rows_below"),
         F.count_if(bounds.keeps(column)).alias("rows_kept"),
         F.count_if(bounds.is_above(column)).alias("rows_above"),
@@ -84,33 +86,24 @@ def bounds_report(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _bound_columns(q1: Column, q3: Column) -> tuple[Column, Column]:
-    margin = (q3 - q1) * REACH
-    return q1 - margin, q3 + margin
-
-
 def estimated_bounds_report(df: DataFrame, column: str, accuracy: int = 2_000) -> DataFrame:
     """One row with bounds from sketched quartiles, each within ``n / accuracy`` ranks of exact."""
-    value = F.col(column).cast("double")
-    sketched = df.agg(F.percentile_approx(value, QUARTILES, accuracy)).first()[0]
-    q1, q3 = map(double_literal, sketched or (None, None))
-    lower, upper = _bound_columns(q1, q3)
+    sketched = df.agg(F.percentile_approx(column, QUARTILES, accuracy)).first()[0]
+    q1, q3 = map(Fraction, sketched) if sketched else (None, None)
+    bounds = Bounds(q1, q3, df.schema[column].dataType)
     return df.agg(
-        F.count(value).alias("value_count"),
-        q1.alias("q1"),
-        q3.alias("q3"),
-        lower.alias("lower_bound"),
-        upper.alias("upper_bound"),
-        F.count_if(value.between(lower, upper)).alias("rows_kept"),
+        F.count(column).alias("value_count"),
+        *bounds.as_columns(),
+        F.count_if(bounds.keeps(column)).alias("rows_kept"),
     )
 
 
 def outlier_impact(items: DataFrame, group: str, shared: Bounds) -> DataFrame:
     """Per group, the rows and revenue that the shared price bounds drop, and that its own would."""
     prices = checkpoint(items.dropna(subset=[group, "price"]).groupBy(group, "price").count())
-    lower, upper = _bound_columns(F.col("q1"), F.col("q3"))
+    margin = (F.col("q3") - F.col("q1")) * REACH
     own = group_quantiles(prices, [group], "price", dict(zip(("q1", "q3"), QUARTILES))).select(
-        group, lower.alias("own_lower"), upper.alias("own_upper")
+        group, (F.col("q1") - margin).alias("own_lower"), (F.col("q3") + margin).alias("own_upper")
     )
     revenue = F.col("price") * F.col("count")
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from cartlens.functions.measures import count_sum, leader, mean
+from cartlens.functions.measures import count_sum, leader, mean, ratio, varies
 from cartlens.operators.ordering import SortKey, first_rows
 from cartlens.operators.quantiles import double_literal, exact_quantiles
 from cartlens.runtime import checkpoint, small_table
@@ -159,13 +159,15 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     def cell(name_a: str, name_b: str) -> dict[str, Column]:
         # In a fixed order, the two halves of the matrix share their aggregates.
         a, b = (F.col(name).cast("double") for name in sorted((name_a, name_b)))
+        both = a.isNotNull() & b.isNotNull()
         # Spark's corr fails on a constant column when ANSI mode is on.
-        spread = F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b))
+        pearson = ratio(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b)))
+        defined = varies(F.when(both, a)) & varies(F.when(both, b))
         return {
             "column_a": F.lit(name_a),
             "column_b": F.lit(name_b),
-            "pair_rows": F.regr_count(a, b),
-            "correlation": F.when(spread > 0, 1.0 if name_a == name_b else F.regr_sxy(a, b) / spread),
+            "pair_rows": F.count_if(both),
+            "correlation": F.when(defined, 1.0 if name_a == name_b else pearson),
         }
 
     return aggregate_rows(df, [cell(*pair) for pair in product(columns, repeat=2)])

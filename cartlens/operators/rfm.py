@@ -39,7 +39,8 @@ MEASURES = ("recency", "frequency", "monetary")
 def rfm_metrics(lines: DataFrame, distinct_orders: bool = False) -> DataFrame:
     """Per person with a known purchase time: ``last_purchase``, ``frequency`` and ``monetary``.
 
-    Frequency counts the person's lines, or their orders if ``distinct_orders`` is set.
+    Frequency counts the person's lines, or their orders if ``distinct_orders`` is set. Rows that
+    already sum up several lines say how many in a ``lines`` column.
     """
     if distinct_orders:
         lines = lines.groupBy(PERSON, "order_id").agg(
@@ -49,7 +50,7 @@ def rfm_metrics(lines: DataFrame, distinct_orders: bool = False) -> DataFrame:
         lines.groupBy(PERSON)
         .agg(
             F.max(PURCHASED_AT).alias("last_purchase"),
-            F.count("*").alias("frequency"),
+            F.sum("lines" if "lines" in lines.columns else F.lit(1)).alias("frequency"),
             money_sum("price").alias("monetary"),
         )
         .dropna(subset=[PERSON, "last_purchase"])

@@ -5,16 +5,19 @@ their figures differ. The refresh removes repeated rows and segments customers o
 fan-out included. The study keeps repeated rows, fills gaps in the catalogue for its models, and
 segments customers on plain order lines.
 
-Every table is built on first use and at most once per object.
+Every table is defined on first use. Bounds, medians and segments are computed at that moment, once
+per object; everything else stays a lazy plan.
 """
 
-from collections.abc import Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping
 from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.operators import cleaning, joins, rfm
+from cartlens.operators.joins import MasterInputs
 from cartlens.operators.outliers import Bounds, filter_iqr, find_bounds
 from cartlens.runtime import concurrently
 from cartlens.schemas import (
@@ -31,8 +34,8 @@ from cartlens.schemas import (
 from cartlens.sources.parquet import ParquetExports
 
 
-class DerivedTables:
-    """What the refresh and the study have in common."""
+class DerivedTables(ABC):
+    """The joins over cleaned exports. A subclass says how each export is cleaned."""
 
     def __init__(self, spark: SparkSession, exports: Mapping[str, DataFrame]):
         self.spark = spark
@@ -42,18 +45,81 @@ class DerivedTables:
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> Self:
         return cls(spark, ParquetExports(spark, data_dir))
 
+    @property
+    @abstractmethod
+    def orders(self) -> DataFrame: ...
+
+    @property
+    @abstractmethod
+    def items(self) -> DataFrame: ...
+
+    @property
+    @abstractmethod
+    def payments(self) -> DataFrame: ...
+
+    @property
+    @abstractmethod
+    def products(self) -> DataFrame: ...
+
+    @property
+    @abstractmethod
+    def reviews(self) -> DataFrame: ...
+
     @property
     def customers(self) -> DataFrame:
         return self.exports[CUSTOMERS]
 
+    @property
+    def sellers(self) -> DataFrame:
+        return self.exports[SELLERS]
+
     @cached_property
     def price_bounds(self) -> Bounds:
         return find_bounds(self.exports[ITEMS], "price")
 
+    @cached_property
+    def customer_orders(self) -> DataFrame:
+        return joins.customer_orders(self.orders, self.customers)
+
+    @cached_property
+    def order_lines(self) -> DataFrame:
+        return joins.order_lines(self.orders, self.items)
+
+    @cached_property
+    def customer_lines(self) -> DataFrame:
+        return joins.customer_lines(self.orders, self.items, self.customers)
+
+    @cached_property
+    def order_totals(self) -> DataFrame:
+        """``order_lines`` summed up per order."""
+        return joins.order_totals(self.orders, self.items)
+
+    @cached_property
+    def customer_order_totals(self) -> DataFrame:
+        """``customer_lines`` summed up per order."""
+        return joins.order_totals(self.customer_orders, self.items)
+
+    @cached_property
+    def master_inputs(self) -> MasterInputs:
+        """The seven cleaned tables, with their bounds and medians measured side by side."""
+        items, payments, products = concurrently(
+            self.spark, lambda: self.items, lambda: self.payments, lambda: self.products
+        )
+        return MasterInputs(
+            self.orders, items, payments, self.customers, products, self.sellers, self.reviews
+        )
+
+    def cleaned_exports(self) -> dict[str, DataFrame]:
+        """Every input after cleaning, by table name."""
+        names = (ORDERS, ITEMS, PAYMENTS, CUSTOMERS, PRODUCTS, SELLERS, REVIEWS)
+        return {**dict(zip(names, self.master_inputs, strict=True)), TRANSLATIONS: self.exports[TRANSLATIONS]}
+
 
 class RefreshTables(DerivedTables):
     """The tables of the recurring refresh."""
 
+    _stored_master: DataFrame | None = None
+
     @cached_property
     def orders(self) -> DataFrame:
         return cleaning.clean_orders(self.exports[ORDERS])
@@ -66,6 +132,10 @@ class RefreshTables(DerivedTables):
     def payments(self) -> DataFrame:
         return cleaning.clean_payments(self.exports[PAYMENTS])
 
+    @cached_property
+    def products(self) -> DataFrame:
+        return joins.translate_products(self.exports[PRODUCTS], self.exports[TRANSLATIONS])
+
     @cached_property
     def reviews(self) -> DataFrame:
         return cleaning.fill_review_text(self.exports[REVIEWS], cleaning.NO_COMMENT)
@@ -74,51 +144,29 @@ class RefreshTables(DerivedTables):
     def categories(self) -> DataFrame:
         return joins.product_categories(self.exports[PRODUCTS], self.exports[TRANSLATIONS])
 
-    @cached_property
-    def customer_orders(self) -> DataFrame:
-        return joins.customer_orders(self.orders, self.customers)
-
-    @cached_property
-    def order_lines(self) -> DataFrame:
-        return joins.order_lines(self.orders, self.items)
+    @property
+    def master(self) -> DataFrame:
+        if self._stored_master is None:
+            return joins.build_master(self.master_inputs)
+        return self._stored_master
 
-    @cached_property
-    def customer_lines(self) -> DataFrame:
-        return joins.customer_lines(self.orders, self.items, self.customers)
+    def store_master(self, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Join the master table once. From now on, the copy that ``store`` returns is used."""
+        self._stored_master = store(self.master)
+        return self._stored_master
 
     @cached_property
-    def master(self) -> DataFrame:
-        items, payments, orders = concurrently(
-            self.spark, lambda: self.items, lambda: self.payments, lambda: self.orders
-        )
-        return joins.build_master(
-            orders=orders,
-            items=items,
-            payments=payments,
-            customers=self.customers,
-            products=joins.translate_products(self.exports[PRODUCTS], self.exports[TRANSLATIONS]),
-            sellers=self.exports[SELLERS],
-            reviews=self.reviews,
-        )
+    def master_totals(self) -> DataFrame:
+        """``master`` summed up per order."""
+        return joins.master_totals(self.master_inputs)
 
     @cached_property
     def segments(self) -> DataFrame:
-        return rfm.rfm_segments(self.master)
+        return rfm.rfm_segments(self.master_totals if self._stored_master is None else self._stored_master)
 
     def cleaned_exports(self) -> dict[str, DataFrame]:
-        """Every input of the refresh after cleaning, by table name."""
-        items, payments = concurrently(self.spark, lambda: self.items, lambda: self.payments)
-        translations = self.exports[TRANSLATIONS]
-        return {
-            ORDERS: self.orders,
-            ITEMS: items,
-            PAYMENTS: payments,
-            CUSTOMERS: self.customers,
-            PRODUCTS: joins.translate_categories(self.exports[PRODUCTS], translations),
-            SELLERS: self.exports[SELLERS],
-            REVIEWS: self.reviews,
-            TRANSLATIONS: translations,
-        }
+        catalogue = joins.translate_categories(self.exports[PRODUCTS], self.exports[TRANSLATIONS])
+        return {**super().cleaned_exports(), PRODUCTS: catalogue}
 
 
 class StudyTables(DerivedTables):
@@ -145,62 +193,29 @@ class StudyTables(DerivedTables):
     def reviews(self) -> DataFrame:
         return cleaning.clean_reviews(self.exports[REVIEWS])
 
-    @cached_property
-    def order_lines(self) -> DataFrame:
-        return joins.order_lines(self.orders, self.items)
-
     @cached_property
     def product_lines(self) -> DataFrame:
         """The items of fully measured products, with their English ``category``."""
         measured = cleaning.measured_products(self.exports[PRODUCTS])
-        categories = joins.product_categories(measured, self.exports[TRANSLATIONS])
-        return joins.product_lines(self.items, categories)
-
-    @cached_property
-    def customer_lines(self) -> DataFrame:
-        return joins.customer_lines(self.orders, self.items, self.customers)
+        return joins.product_lines(self.items, joins.product_categories(measured, self.exports[TRANSLATIONS]))
 
     @cached_property
     def recommendations(self) -> DataFrame:
-        return rfm.recommend_actions(rfm.rfm_segments(self.customer_lines))
+        return rfm.recommend_actions(rfm.rfm_segments(self.customer_order_totals))
 
     @cached_property
     def unlabelled_master(self) -> DataFrame:
         """The master table for work that needs no churn label, and so no segmentation."""
-        items, payments, products, orders = concurrently(
-            self.spark,
-            lambda: self.items,
-            lambda: self.payments,
-            lambda: self.products,
-            lambda: self.orders,
-        )
-        return joins.build_master(
-            orders=orders,
-            items=items,
-            payments=payments,
-            customers=self.customers,
-            products=products,
-            sellers=self.exports[SELLERS],
-            reviews=self.reviews,
-        )
+        return joins.build_master(self.master_inputs)
 
     @cached_property
     def master(self) -> DataFrame:
-        return joins.attach_churn_label(self.unlabelled_master, self.recommendations)
+        """The label joins the buyers rather than the wide rows, which spares those a shuffle."""
+        inputs = self.master_inputs
+        buyers = joins.attach_churn_label(inputs.customers, self.recommendations)
+        master = joins.build_master(inputs._replace(customers=buyers))
+        return master.select(*master.drop("churn").columns, "churn")
 
     def cleaned_exports(self) -> dict[str, DataFrame]:
-        """Every input of the study after cleaning, by table name."""
-        items, payments, products = concurrently(
-            self.spark, lambda: self.items, lambda: self.payments, lambda: self.products
-        )
-        return {
-            ORDERS: self.orders,
-            ITEMS: items,
-            PAYMENTS: payments,
-            CUSTOMERS: self.customers,
-            PRODUCTS: products,
-            SELLERS: self.exports[SELLERS],
-            REVIEWS: self.reviews,
-            TRANSLATIONS: self.exports[TRANSLATIONS],
-            GEOLOCATION: cleaning.drop_duplicate_rows(self.exports[GEOLOCATION]),
-        }
+        points = cleaning.drop_duplicate_rows(self.exports[GEOLOCATION])
+        return {**super().cleaned_exports(), GEOLOCATION: points}

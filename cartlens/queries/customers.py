@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlens.ml import clusters
 from cartlens.operators import customers, rfm
 from cartlens.operators.cleaning import filter_equals
+from cartlens.plans import charts
 from cartlens.plans.publishing import RFM_TABLE, Outputs
-from cartlens.plans.study import CHARTS, RECOMMENDATIONS_EXTRACT
+from cartlens.plans.study import RECOMMENDATIONS_EXTRACT
 from cartlens.plans.tables import RefreshTables, StudyTables
 from cartlens.runtime import checkpoint, concurrently
 from cartlens.schemas import ENGLISH_CATEGORY, PERSON, PURCHASED_AT
@@ -51,22 +52,22 @@ def customer_recommendations(
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's scores and segment from estimated edges, for very large customer bases."""
-    return rfm.estimated_segments(StudyTables.from_parquet(spark, data_dir).customer_lines)
+    return rfm.estimated_segments(StudyTables.from_parquet(spark, data_dir).customer_order_totals)
 
 
 def rfm_without_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments by distinct orders and uninflated spend, next to the published ones."""
     refresh = RefreshTables.from_parquet(spark, data_dir)
-    master, lines = refresh.master, refresh.customer_lines
+    inflated, actual = refresh.master_totals, refresh.customer_order_totals
     corrected, published = concurrently(
-        spark, lambda: rfm.rfm_segments(lines, distinct_orders=True), lambda: rfm.rfm_segments(master)
+        spark, lambda: rfm.rfm_segments(actual, distinct_orders=True), lambda: rfm.rfm_segments(inflated)
     )
     return customers.compare_segments(corrected, published)
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers moved between segments over the last 90 days of the data."""
-    return customers.segment_migration(RefreshTables.from_parquet(spark, data_dir).master)
+    return customers.segment_migration(RefreshTables.from_parquet(spark, data_dir).master_totals)
 
 
 def segment_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_frequency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often customers order, in ten bins, by per-order id and by person."""
-    return CHARTS["order_frequency"](StudyTables.from_parquet(spark, data_dir))
+    return charts.order_frequency(StudyTables.from_parquet(spark, data_dir))
 
 
 def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlens.operators import geography, logistics
 from cartlens.plans.tables import RefreshTables
 from cartlens.runtime import concurrently
-from cartlens.schemas import GEOLOCATION, REVIEWS, SELLERS
+from cartlens.schemas import GEOLOCATION, REVIEWS
 from cartlens.sources.parquet import ParquetExports
 
 
@@ -40,14 +40,14 @@ def _positions(refresh: RefreshTables) -> DataFrame:
 def zip_revenue_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and buyers per zip code prefix, placed on the map."""
     refresh = RefreshTables.from_parquet(spark, data_dir)
-    lines, positions = concurrently(spark, lambda: refresh.customer_lines, lambda: _positions(refresh))
-    return geography.zip_revenue_map(lines, positions)
+    orders, positions = concurrently(
+        spark, lambda: refresh.customer_order_totals, lambda: _positions(refresh)
+    )
+    return geography.zip_revenue_map(orders, positions)
 
 
 def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight cost and delivery time by the distance between seller and buyer."""
     refresh = RefreshTables.from_parquet(spark, data_dir)
     items, positions = concurrently(spark, lambda: refresh.items, lambda: _positions(refresh))
-    return geography.freight_by_distance(
-        refresh.customer_orders, items, refresh.exports[SELLERS], positions
-    )
+    return geography.freight_by_distance(refresh.customer_orders, items, refresh.sellers, positions)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.operators import audits, cleaning, outliers, profiling
 from cartlens.operators.joins import with_category
+from cartlens.plans import charts
 from cartlens.plans.publishing import Outputs
-from cartlens.plans.study import CHARTS
 from cartlens.plans.tables import RefreshTables, StudyTables
 from cartlens.plans.validation import validate_times
 from cartlens.runtime import map_concurrently, union_all, union_labelled
@@ -80,7 +80,7 @@ def suspect_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How price, freight and position in the order correlate, price outliers left out."""
-    return CHARTS["correlations"](StudyTables.from_parquet(spark, data_dir))
+    return charts.correlations(StudyTables.from_parquet(spark, data_dir))
 
 
 def validate_timestamps(
@@ -127,14 +127,10 @@ def repeated_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each export survive the refresh's cleaning, and the study's."""
-    refresh = RefreshTables.from_parquet(spark, data_dir)
-    study = StudyTables(spark, refresh.exports)
-    study.price_bounds = refresh.price_bounds
-    variants = {"refresh": refresh, "study": study}
+    exports = ParquetExports(spark, data_dir)
+    variants = {"refresh": RefreshTables(spark, exports), "study": StudyTables(spark, exports)}
     counts = map_concurrently(
-        spark,
-        lambda name: audits.row_survival(refresh.exports, variants[name].cleaned_exports()),
-        variants,
+        spark, lambda name: audits.row_survival(exports, variants[name].cleaned_exports()), variants
     )
     return union_labelled(counts, "variant")
 

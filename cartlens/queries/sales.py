@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlens.ml.forecast import backtest_forecast, forecast_demand
 from cartlens.operators import baskets, dashboard, demand, revenue
 from cartlens.operators.joins import order_lines, with_category
-from cartlens.plans.study import CHARTS
+from cartlens.plans import charts
 from cartlens.plans.tables import RefreshTables, StudyTables
 from cartlens.schemas import ENGLISH_CATEGORY, ITEMS
 from cartlens.sources.parquet import ParquetExports
@@ -13,7 +13,7 @@ from cartlens.sources.parquet import ParquetExports
 
 def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per calendar month, and its growth over the month before."""
-    return CHARTS["monthly_growth"](StudyTables.from_parquet(spark, data_dir))
+    return charts.monthly_growth(StudyTables.from_parquet(spark, data_dir))
 
 
 def yearly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,22 +46,22 @@ def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_and_worst_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten categories with the most revenue and the ten with the least."""
-    return CHARTS["categories"](StudyTables.from_parquet(spark, data_dir))
+    return charts.categories(StudyTables.from_parquet(spark, data_dir))
 
 
 def state_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer states ranked by revenue, with their shares of the total."""
-    return CHARTS["states"](StudyTables.from_parquet(spark, data_dir))
+    return charts.states(StudyTables.from_parquet(spark, data_dir))
 
 
 def order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approved orders per status, largest first."""
-    return CHARTS["statuses"](StudyTables.from_parquet(spark, data_dir))
+    return charts.statuses(StudyTables.from_parquet(spark, data_dir))
 
 
 def payment_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the study's cleaned payments divide over payment methods."""
-    return CHARTS["payment_types"](StudyTables.from_parquet(spark, data_dir))
+    return charts.payment_types(StudyTables.from_parquet(spark, data_dir))
 
 
 def product_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

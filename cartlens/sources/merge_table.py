@@ -10,6 +10,7 @@ but not the one after.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from urllib.parse import quote
@@ -24,36 +25,31 @@ from cartlens.sources.parquet import replace_partitions
 
 
 @dataclass(frozen=True)
-class _Layout:
+class _Commit:
+    """The state of a table after its ``number``-th merge."""
+
     schema: dict
     buckets: int
     live_slots: dict[str, int]
+    number: int = 0
+    batch_id: str | None = None
 
 
 class MergeTable:
     """The table at ``path``. ``buckets`` only matters for the first merge, which creates it."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, bucket_by: Sequence[str], buckets: int | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, bucket_by: Sequence[str], buckets: int | None = None):
         self._spark = spark
         self._path = path
         self._bucket_by = bucket_by
         self._buckets = buckets or lasting_partitions(spark)
 
-    def exists(self) -> bool:
-        return bool(self._commits())
-
-    def has_merged(self, batch_id: str | int) -> bool:
-        wanted = f"{quote(str(batch_id), safe='')}.json"
-        return any(name.split("-", 1)[1] == wanted for name in self._commits())
-
     def read(self) -> DataFrame:
         """The rows as of the last completed merge."""
-        layout = self._layout()
-        if layout is None:
+        last = self._last_commit()
+        if last is None:
             raise FileNotFoundError(f"Nothing has been merged into {self._path} yet.")
-        return self._read_buckets(layout, layout.live_slots)
+        return self._read_buckets(last, last.live_slots)
 
     def merge(
         self, batch_id: str | int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -63,40 +59,55 @@ class MergeTable:
         ``combine`` receives the stored rows of the touched buckets together with ``changes``, and
         returns one row for each of their keys. It must not drop keys.
         """
-        if self.has_merged(batch_id):
+        batch_id = str(batch_id)
+        last = self._last_commit() or _Commit(changes.schema.jsonValue(), self._buckets, {})
+        # The last commit vouches for its own batch. A marker takes over before it is superseded.
+        if last.batch_id is not None and not self._marker(last.batch_id).exists():
+            self._marker(last.batch_id).write_text("")
+        if self._marker(batch_id).exists():
             return False
-        layout = self._layout() or _Layout(changes.schema.jsonValue(), self._buckets, {})
-        bucket = F.pmod(F.xxhash64(*self._bucket_by), layout.buckets).cast("int")
 
-        changes = checkpoint(changes)
-        touched = [str(number) for [number] in changes.select(bucket).distinct().collect()]
-        spare_slots = {number: 1 - layout.live_slots.get(number, 1) for number in touched}
+        live_slots = last.live_slots | self._write_spare_slots(last, checkpoint(changes), combine)
+        commit = replace(last, live_slots=live_slots, number=last.number + 1, batch_id=batch_id)
+        self._commit_file(commit.number).write_text(json.dumps(asdict(commit)))
+        return True
+
+    def _write_spare_slots(
+        self, last: _Commit, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> dict[str, int]:
+        """Write the merged rows of the touched buckets, and return the slot that each went to."""
+        bucket = F.pmod(F.xxhash64(*self._bucket_by), last.buckets).cast("string")
+        touched = [name for [name] in changes.select(bucket).distinct().collect()]
+        spare_slots = {name: 1 - last.live_slots.get(name, 1) for name in touched}
         if touched:
-            merged = combine(self._read_buckets(layout, touched).unionByName(changes))
-            slot = bucket.isin([int(number) for number, slot in spare_slots.items() if slot])
-            placed = merged.withColumns({"bucket": bucket, "slot": slot.cast("int")})
+            merged = combine(self._read_buckets(last, touched).unionByName(changes))
+            slot = bucket.isin([name for name in touched if spare_slots[name] == 1]).cast("int")
+            placed = merged.withColumns({"bucket": bucket, "slot": slot})
             replace_partitions(placed, f"{self._path}/data", ["bucket", "slot"])
+        return spare_slots
 
-        switched = replace(layout, live_slots={**layout.live_slots, **spare_slots})
-        name = f"{len(self._commits()):010d}-{quote(str(batch_id), safe='')}.json"
-        self._commit_file(name).write_text(json.dumps(asdict(switched)))
-        return True
+    def _read_buckets(self, commit: _Commit, buckets: Iterable[str]) -> DataFrame:
+        folders = [
+            f"{self._path}/data/bucket={name}/slot={commit.live_slots[name]}"
+            for name in buckets
+            if name in commit.live_slots
+        ]
+        return self._spark.read.schema(StructType.fromJson(commit.schema)).parquet(*folders)
 
-    def _commit_file(self, name: str) -> Location:
-        return Location(self._spark, f"{self._path}/commits/{name}")
+    def _last_commit(self) -> _Commit | None:
+        """Found by bisection, since a long-running stream leaves too many commits to list each time."""
 
-    def _commits(self) -> list[str]:
-        names = Location(self._spark, f"{self._path}/commits").names()
-        return [name for name in names if name.endswith(".json")]
+        def is_free(number: int) -> bool:
+            return not self._commit_file(number).exists()
 
-    def _layout(self) -> _Layout | None:
-        commits = self._commits()
-        return _Layout(**json.loads(self._commit_file(commits[-1]).read_text())) if commits else None
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        number = bisect_left(range(1, beyond), True, key=is_free)
+        return _Commit(**json.loads(self._commit_file(number).read_text())) if number else None
 
-    def _read_buckets(self, layout: _Layout, buckets: Iterable[str]) -> DataFrame:
-        folders = [
-            f"{self._path}/data/bucket={number}/slot={layout.live_slots[number]}"
-            for number in buckets
-            if number in layout.live_slots
-        ]
-        return self._spark.read.schema(StructType.fromJson(layout.schema)).parquet(*folders)
+    def _commit_file(self, number: int) -> Location:
+        return Location(self._spark, f"{self._path}/commits/{number}.json")
+
+    def _marker(self, batch_id: str) -> Location:
+        return Location(self._spark, f"{self._path}/merged/batch-{quote(batch_id, safe='')}")

@@ -12,7 +12,7 @@ from cartlens.operators.features import delivery_time
 from cartlens.plans.publishing import Outputs
 from cartlens.plans.tables import StudyTables
 from cartlens.runtime import checkpoint, concurrently
-from cartlens.schemas import LINE_KEY, PERSON, PURCHASED_AT, SELLERS
+from cartlens.schemas import LINE_KEY, PERSON, PURCHASED_AT
 from cartlens.streaming.running import read_batches, start_stream, write_batch
 
 
@@ -57,6 +57,6 @@ class ChurnScores:
         # empty side would skip.
         items = joins.product_lines(checkpoint(batch), self._study.products)
         # Joining from the static side plans in the main session, which splits skewed joins.
-        lines = self._orders.join(items.join(self._study.exports[SELLERS], "seller_id"), "order_id")
+        lines = self._orders.join(items.join(self._study.sellers, "seller_id"), "order_id")
         scored = predict_batch(self._model, lines).select(*LINE_KEY, PERSON, "probability", "prediction")
         write_batch(scored, self._outputs.table(self._NAME), batch_id)
