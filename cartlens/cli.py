@@ -5,16 +5,18 @@ import inspect
 import logging
 import signal
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 from datetime import date
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cartlens.ml.forests import MissingModelError
 from cartlens.plans.publishing import Outputs
 from cartlens.plans.refresh import RefreshOptions, run_refresh
 from cartlens.plans.study import run_study
 from cartlens.plans.tables import RefreshTables, StudyTables
+from cartlens.plans.validation import UnreadableTimeError
 from cartlens.queries import (
     cleaning,
     customers,
@@ -27,6 +29,7 @@ from cartlens.queries import (
 )
 from cartlens.schemas import ITEMS, LANDING_FILES, ORDERS, PAYMENTS
 from cartlens.session import build_session
+from cartlens.sources.csv import InputError
 from cartlens.sources.jdbc import Database
 from cartlens.streaming.arrivals import ArrivalWatcher
 from cartlens.streaming.churn import ChurnScores
@@ -56,14 +59,18 @@ def _refresh_options(spark: SparkSession, args: argparse.Namespace) -> RefreshOp
     return RefreshOptions(Database.from_settings(spark), args.models, args.strict_times)
 
 
-def _wait_for(stream: StreamingQuery) -> None:
-    """Wait for a stream, treating a termination request like an interrupt."""
-    previous = signal.signal(signal.SIGTERM, signal.default_int_handler)
+def _wait_for(running: StreamingQuery) -> None:
+    """Wait for a stream, stopping it on Ctrl-C or a termination request."""
+    stop_request = Event()
+    handlers = {
+        number: signal.signal(number, lambda *_: stop_request.set())
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
     try:
-        with suppress(KeyboardInterrupt):
-            run_until_stopped(stream)
+        run_until_stopped(running, stop_request)
     finally:
-        signal.signal(signal.SIGTERM, previous)
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -150,4 +157,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cartlens").setLevel(logging.INFO)
-    args.job(build_session(f"cartlens-{args.job.__name__}"), args)
+    try:
+        args.job(build_session(f"cartlens-{args.job.__name__}"), args)
+    except (InputError, MissingModelError, UnreadableTimeError) as error:
+        raise SystemExit(f"cartlens: {error}") from error

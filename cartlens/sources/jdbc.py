@@ -53,7 +53,8 @@ class Database:
             raise RuntimeError(f"Executors cannot reach an embedded database: set {SETTINGS_PREFIX}url.")
         # Derby would otherwise leave its log in the working directory.
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
-        return cls(f"jdbc:derby:{uri.removeprefix('file:')};create=true")
+        # Further connections would only queue for its locks, each holding up a core.
+        return cls(f"jdbc:derby:{uri.removeprefix('file:')};create=true", max_connections=2)
 
     def quote(self, column: str) -> str:
         """A column name as this database's SQL must spell it."""

@@ -4,6 +4,8 @@ No job here uses a watermark: rows come months late and still have to count. Sta
 with the number of keys, and is kept in RocksDB rather than on the executors' heaps.
 """
 
+from threading import Event
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -45,16 +47,24 @@ def start_stream(
         return writer.trigger(**trigger).option("checkpointLocation", state_dir).start()
 
 
-def run_until_stopped(stream: StreamingQuery) -> None:
-    """Wait for a stream to end. On an interrupt or error it is stopped, ready to be resumed."""
+def run_until_stopped(stream: StreamingQuery, stop_request: Event | None = None) -> None:
+    """Wait until a stream ends or ``stop_request`` is set. A batch under way is finished first."""
+    stop_request = stop_request or Event()
     try:
-        # Short waits let Python see an interrupt.
-        while not stream.awaitTermination(1):
+        while not (stream.awaitTermination(1) or stop_request.is_set()):
             pass
+        finished = _last_batch(stream)
+        while stream.isActive and stream.status["isTriggerActive"] and _last_batch(stream) == finished:
+            stream.awaitTermination(1)
     finally:
         stream.stop()
 
 
+def _last_batch(stream: StreamingQuery) -> str | None:
+    progress = stream.lastProgress
+    return progress.timestamp if progress else None
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Add a micro-batch to the table at ``path``. A replayed batch replaces its own folder."""
     df.write.parquet(f"{path}/batch={batch_id}", mode="overwrite")

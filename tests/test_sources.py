@@ -76,6 +76,15 @@ def test_a_corrupt_csv_record_fails_the_read(spark, tmp_path, priced, record):
         read_csv_table(spark, str(tmp_path), priced).collect()
 
 
+def test_whole_numbers_may_be_written_with_a_zero_fraction(spark, tmp_path):
+    schema = StructType.fromDDL("units int")
+    (tmp_path / "whole.csv").write_text("units\n10\n20.00\n")
+    (tmp_path / "half.csv").write_text("units\n2.50\n")
+    assert_rows(read_csv_table(spark, str(tmp_path / "whole.csv"), schema), [(10,), (20,)])
+    with pytest.raises(SPARK_ERRORS, match="Unreadable units: 2.50"):
+        read_csv_table(spark, str(tmp_path / "half.csv"), schema).collect()
+
+
 def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Item Name,Units\npen,3\n")
     assert read_csv_table(spark, str(tmp_path)).dtypes == [("item_name", "string"), ("units", "int")]

@@ -1,9 +1,11 @@
 """Each stream is stopped and resumed between deliveries, and has to replay a batch."""
 
 from pathlib import Path
+from threading import Event
 
 import pytest
 
+from cartlens import cli
 from cartlens.ml.forests import CHURN, load_models, predict_batch
 from cartlens.ml.preparation import model_frame
 from cartlens.plans.publishing import MASTER_TABLE, RFM_TABLE
@@ -91,6 +93,18 @@ def test_churn_scores_equal_batch_scores(spark, awkward_dir, outputs, deliver, s
     )
 
 
+def test_a_polling_stream_stops_on_request_and_resumes(spark, awkward_dir, tmp_path, outputs):
+    write_rows(ORDERS, EXPORTS[ORDERS], tmp_path / ORDERS / "all.parquet")
+    job, stop_request = DailyOrders(spark, outputs), Event()
+    stream = job.start(read_export_stream(spark, str(tmp_path / ORDERS), ORDERS), interval="1 second")
+    stop_request.set()
+    run_until_stopped(stream, stop_request)
+    assert not stream.isActive
+
+    cli.main(["stream", "daily-orders", "--input", str(tmp_path), "--output", outputs.root])
+    assert_matches_sql(job.read(), awkward_dir, statement("daily_orders"))
+
+
 def test_arrivals_add_up_to_one_refresh(spark, awkward_dir, tmp_path, outputs):
     landing = tmp_path / "landing zone"
 
