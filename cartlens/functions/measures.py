@@ -36,7 +36,7 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 
 
 def mean(value: Column | str) -> Column:
-    """The mean as a double. Spark's own ``avg`` would round a mean of money to six places."""
+    """The mean as a double. Spark's own ``avg`` keeps only six places of a mean of money."""
     return ratio(F.sum(value), F.count(value))
 
 

@@ -20,6 +20,7 @@ def days_late() -> Column:
 
 
 def is_delivered() -> Column:
+    """Whether the status is exactly ``delivered``; other spellings do not count."""
     return F.col("order_status") == "delivered"
 
 
@@ -29,6 +30,7 @@ def total_order_value() -> Column:
 
 
 def order_date_parts() -> dict[str, Column]:
+    """The month number and the year of the purchase, by column name."""
     return {"order_month": F.month(PURCHASED_AT), "order_year": F.year(PURCHASED_AT)}
 
 

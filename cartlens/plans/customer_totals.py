@@ -30,6 +30,7 @@ class CustomerTotals:
         return self._table.merge(batch_id, totals, self._add_up)
 
     def read(self) -> DataFrame:
+        """The totals over all batches merged so far."""
         return self._table.read()
 
     @staticmethod

@@ -1,6 +1,7 @@
 """Where results go: report snapshots, dashboard extracts, the catalog and a SQL database."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ class Outputs:
     root: str
 
     @classmethod
-    def at(cls, spark: SparkSession, output_dir: str | None) -> "Outputs":
+    def at(cls, spark: SparkSession, output_dir: str | None = None) -> Self:
         """The given folder or, without one, a new folder in shared storage."""
         return cls(output_dir or fresh_folder(spark, "outputs"))
 

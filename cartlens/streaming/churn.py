@@ -40,6 +40,7 @@ class ChurnScores:
         return start_stream(self._study.spark, writer, self._outputs.stream_state(self._NAME), interval)
 
     def read(self) -> DataFrame:
+        """All lines scored so far."""
         return read_batches(self._study.spark, self._outputs.table(self._NAME))
 
     @staticmethod

@@ -35,6 +35,7 @@ class OrderStatus:
         return start_stream(self._spark, writer, self._state_dir, interval)
 
     def read(self) -> DataFrame:
+        """One row per order, as of the last finished batch."""
         return self._current.read()
 
     def _update(self, files: DataFrame, batch_id: int) -> None:

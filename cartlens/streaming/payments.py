@@ -45,4 +45,5 @@ class OrderPayments:
         return start_stream(self._spark, writer, self._outputs.stream_state(self._NAME), interval)
 
     def read(self) -> DataFrame:
+        """All matches of the finished batches."""
         return self._spark.read.parquet(self._outputs.table(self._NAME))

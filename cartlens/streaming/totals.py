@@ -49,6 +49,7 @@ class DailyOrders:
         return start_stream(self._spark, writer, self._outputs.stream_state(self._NAME), interval)
 
     def read(self) -> DataFrame:
+        """The counts as of the last finished batch."""
         return self._counts.read()
 
     def quarantined(self) -> DataFrame:
@@ -100,6 +101,7 @@ class RegionalRevenue:
         return start_stream(self._spark, writer, self._outputs.stream_state(self._NAME), interval)
 
     def read(self) -> DataFrame:
+        """The totals as of the last finished batch."""
         return self._totals.read()
 
     def quarantined(self) -> DataFrame:

@@ -32,6 +32,8 @@ def input_dir(tmp_path):
 
 
 def test_a_repeated_refresh_publishes_everything_once(spark, input_dir, awkward_dir, outputs):
+    (input_dir / "sellers.csv").rename(input_dir / "our merchants.csv")
+    (input_dir / "stock.csv").write_text("seller_id,units\ns,1\n")
     database = outputs.database(spark)
     for period in ("2024-08", PERIOD, PERIOD):
         result = run_refresh(spark, str(input_dir), outputs.root, period, RefreshOptions(database))
