@@ -6,13 +6,12 @@ in column order, header spelling and line ends, so fields are bound by each file
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.csv_text import field_value, header_names, split_fields, split_records
+from cartlens.functions.logic import any_of
 from cartlens.functions.times import parse_time
 from cartlens.operators.spreading import spread_over_cores
 from cartlens.schemas import ORDERS, REVIEWS, SCHEMAS, TIME_COLUMNS
@@ -48,10 +47,6 @@ FILE_KINDS = (ORDER_FILES, REVIEW_FILES)
 _INFERRED_TYPES = ["empty", "bigint", "double", "string"]
 
 
-def _any(conditions: Sequence[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False))
-
-
 def _is_csv() -> Column:
     return F.col("file_name").endswith(".csv")
 
@@ -72,12 +67,12 @@ def _split_files(files: DataFrame) -> DataFrame:
 
 def file_ledger(files: DataFrame) -> DataFrame:
     """Per file, the verdict on loading it and, if accepted, its record and ragged-record counts."""
-    known_kind = _any([kind.names_file() for kind in FILE_KINDS])
+    known_kind = any_of(kind.names_file() for kind in FILE_KINDS)
     verdict = (
         F.when(~_is_csv(), "ignored")
         .when(~known_kind, "unknown_kind")
         .when(F.isnull("header"), "empty")
-        .when(_any([kind.names_file() & kind.fits_header() for kind in FILE_KINDS]), "accepted")
+        .when(any_of(kind.names_file() & kind.fits_header() for kind in FILE_KINDS), "accepted")
         .otherwise("bad_header")
     )
     width = F.array_size("header")
@@ -125,11 +120,11 @@ def parse_records(files: DataFrame, kind: FileKind) -> DataFrame:
     typed = texts.withColumns({f"_{name}": parse(F.col(name)) for name, parse in parsers.items()})
 
     def any_unreadable(columns: Sequence[str]) -> Column:
-        return _any([F.isnotnull(column) & F.isnull(f"_{column}") for column in columns])
+        return any_of(F.isnotnull(column) & F.isnull(f"_{column}") for column in columns)
 
     problem = (
         F.when(F.col("ragged"), "ragged")
-        .when(_any([F.isnull(column) for column in kind.required]), "missing_key")
+        .when(any_of(F.isnull(column) for column in kind.required), "missing_key")
         .when(any_unreadable(kind.scores), "bad_score")
         .when(any_unreadable(times), "bad_time")
     )

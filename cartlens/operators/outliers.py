@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
+from cartlens.functions.logic import any_of
 from cartlens.functions.measures import MONEY_TOTAL, money_sum
 from cartlens.operators.ordering import with_running
 from cartlens.operators.quantiles import double_literal, exact_quantiles, group_quantiles
@@ -167,9 +168,7 @@ def _values_at(ladder: DataFrame, column: str, places: list[Fraction]) -> list[F
     """The interpolated values at fractional sorted positions; two rows are fetched for each."""
     first = F.col("rows_before")
     last = first + F.col("count") - 1
-    wanted = F.lit(False)
-    for place in places:
-        wanted |= (first <= math.ceil(place)) & (last >= math.floor(place))
+    wanted = any_of((first <= math.ceil(place)) & (last >= math.floor(place)) for place in places)
     steps = ladder.where(wanted).select(first, column).collect()
 
     def value_at(position: int) -> Fraction:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.functions.measures import money, money_sum
+from cartlens.functions.logic import any_of
+from cartlens.functions.measures import money_sum
 from cartlens.operators.cleaning import parse_timestamps
 from cartlens.operators.features import is_delivered, purchase_month
 from cartlens.operators.joins import order_lines
@@ -114,23 +115,21 @@ class MonthlyRevenue:
         Only changed orders are joined. A month's target is its first figures plus the net effect
         of all changes, so a rerun finds nothing left to do.
         """
-        months = self._stored().join(self._signed_figures(changes, items), "year_month", "full")
-        figures = {}
-        for name in self._FIGURES:
-            typed = F.zeroifnull if name == "items" else money
-            figures[f"{name}_before"] = before = typed(f"{name}_before")
-            figures[f"{name}_after"] = typed(before + typed(name))
-        stale = ~F.array(*figures.values()).eqNullSafe(F.array(*figures))
-        restated = checkpoint(months.where(stale).withColumns(figures).drop(*self._FIGURES))
+        net = self._signed_figures(changes, items)
+        months = self._stored().join(net, "year_month", "full").fillna(0)
+        targets = {
+            f"{name}_after": (F.col(f"{name}_before") + F.col(name)).cast(net.schema[name].dataType)
+            for name in self._FIGURES
+        }
+        stale = any_of(F.col(name) != target for name, target in targets.items())
+        restated = checkpoint(months.where(stale).withColumns(targets).drop(*self._FIGURES))
         if rewritten := restated.count():
             replace_partitions(restated, self._path, ["year_month"])
         return rewritten
 
     def read(self) -> DataFrame:
         """The months that have or had an item, marking those whose figures have moved."""
-        moved = (F.col("revenue_before") != F.col("revenue_after")) | (
-            F.col("delivered_before") != F.col("delivered_after")
-        )
+        moved = any_of(F.col(f"{name}_before") != F.col(f"{name}_after") for name in ("revenue", "delivered"))
         return (
             self._stored()
             .where(F.col("items_before") + F.col("items_after") > 0)

@@ -1,5 +1,6 @@
 import math
 
+import pandas as pd
 import pytest
 
 from cartlens.ml.forecast import backtest_forecast
@@ -51,6 +52,14 @@ def test_the_forecast_beats_each_categorys_mean(spark):
         assert (forecasts[f"forecast_{measure}"] - actual).abs().sum() < (means - actual).abs().sum() / 2
 
 
+def test_the_outlook_covers_the_three_months_after_the_data(spark, exports_dir):
+    trend = connect(exports_dir).sql(statement("category_demand_trend")).fetchall()
+    last = pd.Period(max(row[1] for row in trend))
+    expected = {(row[0], str(last + ahead)) for row in trend for ahead in (1, 2, 3)}
+    outlook = sales.demand_outlook(spark, exports_dir).where("forecast_units >= 0 AND forecast_revenue >= 0")
+    assert_rows(outlook.select("category", "year_month"), expected)
+
+
 def test_held_out_months_do_not_influence_their_forecast(spark):
     def forecasts(last_months):
         units = [10, 20, 30, 40, *last_months]
