@@ -16,5 +16,7 @@ def splittable(summary: DataFrame, key: str) -> DataFrame:
 
 def spread_over_cores(df: DataFrame, key: str) -> DataFrame:
     """Deal rows out by ``key`` before costly per-row work, if they come from too few files."""
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores, key) if 0 < len(df.inputFiles()) < cores else df

@@ -13,7 +13,7 @@ class CustomerTotals:
     """One row per person: orders, lines, spend, and the first and last purchase."""
 
     def __init__(self, spark: SparkSession, outputs: Outputs):
-        self._table = MergeTable(spark, outputs.table("customer_totals"), [PERSON])
+        self._table = MergeTable(spark, outputs.table("customer_totals"), [PERSON], self._add_up)
 
     def merge(self, lines: DataFrame, batch_id: str) -> bool:
         """Add a batch that holds whole orders, and return whether its id was new.
@@ -27,7 +27,7 @@ class CustomerTotals:
             F.min(PURCHASED_AT).alias("first_purchase"),
             F.max(PURCHASED_AT).alias("last_purchase"),
         )
-        return self._table.merge(batch_id, totals, self._add_up)
+        return self._table.merge(batch_id, totals)
 
     def read(self) -> DataFrame:
         """The totals over all batches merged so far."""

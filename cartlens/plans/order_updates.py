@@ -30,7 +30,7 @@ class OrderTable:
     """
 
     def __init__(self, spark: SparkSession, outputs: Outputs):
-        self._table = MergeTable(spark, outputs.table("orders"), ORDER_KEY)
+        self._table = MergeTable(spark, outputs.table("orders"), ORDER_KEY, self._latest_states)
 
     def load_export(self, orders: DataFrame) -> None:
         """Store the full export, unapproved orders included, unless that has been done."""
@@ -69,7 +69,7 @@ class OrderTable:
     def _merge(self, batch_id: str, states: DataFrame) -> None:
         no_export = F.when(F.lit(False), F.struct(*_STATE)).alias("exported")
         changes = states.select(*ORDER_KEY, *_VERSION, *_STATE, no_export)
-        self._table.merge(batch_id, changes, self._latest_states)
+        self._table.merge(batch_id, changes)
 
     @staticmethod
     def _latest_states(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ bucket has two folders that take turns: a merge reads the live one and writes th
 records the switch and the batch's id in one small commit file. A merge that stops midway has
 therefore changed nothing, and a batch that comes again is recognised.
 
+A small batch would still touch most buckets of a large table. Such batches are set down beside
+them and combined on reading, until together they are worth a rewrite.
+
 A table takes one writer at a time. A DataFrame from ``read`` stays valid through the next merge,
 but not the one after.
 """
@@ -12,7 +15,7 @@ but not the one after.
 import json
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +24,10 @@ from pyspark.sql.types import StructType
 
 from cartlens.runtime import checkpoint, lasting_partitions
 from cartlens.sources.files import Location
-from cartlens.sources.parquet import replace_partitions
+from cartlens.sources.parquet import replace_partitions, replace_table
+
+_MAX_PENDING_BATCHES = 100
+_MAX_PENDING_SHARE = 0.02
 
 
 @dataclass(frozen=True)
@@ -30,18 +36,36 @@ class _Commit:
 
     schema: dict
     buckets: int
-    live_slots: dict[str, int]
     number: int = 0
     batch_id: str | None = None
+    live_slots: dict[str, int] = field(default_factory=dict)
+    rows_received: int = 0
+    pending_sizes: list[int] = field(default_factory=list)
 
+    def can_defer(self, size: int) -> bool:
+        is_small = sum(self.pending_sizes) + size < self.rows_received * _MAX_PENDING_SHARE
+        return is_small and len(self.pending_sizes) < _MAX_PENDING_BATCHES
 
-class MergeTable:
-    """The table at ``path``. ``buckets`` only matters for the first merge, which creates it."""
 
-    def __init__(self, spark: SparkSession, path: str, bucket_by: Sequence[str], buckets: int | None = None):
+class MergeTable:
+    """The table at ``path``, with one row per ``key``.
+
+    ``combine`` reduces rows of the table's columns to one per key. It must not drop keys, nor depend
+    on whether some of the rows were combined before. ``buckets`` only matters for the first merge.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        buckets: int | None = None,
+    ):
         self._spark = spark
         self._path = path
-        self._bucket_by = bucket_by
+        self._key = key
+        self._combine = combine
         self._buckets = buckets or lasting_partitions(spark)
 
     def read(self) -> DataFrame:
@@ -49,49 +73,54 @@ class MergeTable:
         last = self._last_commit()
         if last is None:
             raise FileNotFoundError(f"Nothing has been merged into {self._path} yet.")
-        return self._read_buckets(last, last.live_slots)
+        rows = self._read_buckets(last, last.live_slots)
+        return self._combine(rows.unionByName(self._read_pending(last))) if last.pending_sizes else rows
 
-    def merge(
-        self, batch_id: str | int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> bool:
-        """Merge a batch unless its id is known, and return whether it was new.
-
-        ``combine`` receives the stored rows of the touched buckets together with ``changes``, and
-        returns one row for each of their keys. It must not drop keys.
-        """
+    def merge(self, batch_id: str | int, changes: DataFrame) -> bool:
+        """Merge a batch unless its id is known, and return whether it was new."""
         batch_id = str(batch_id)
-        last = self._last_commit() or _Commit(changes.schema.jsonValue(), self._buckets, {})
+        last = self._last_commit() or _Commit(changes.schema.jsonValue(), self._buckets)
         # The last commit vouches for its own batch. A marker takes over before it is superseded.
         if last.batch_id is not None and not self._marker(last.batch_id).exists():
             self._marker(last.batch_id).write_text("")
         if self._marker(batch_id).exists():
             return False
 
-        live_slots = last.live_slots | self._write_spare_slots(last, checkpoint(changes), combine)
-        commit = replace(last, live_slots=live_slots, number=last.number + 1, batch_id=batch_id)
+        changes = checkpoint(changes)
+        size = changes.count()
+        if last.can_defer(size):
+            replace_table(changes, self._pending_folder(len(last.pending_sizes)))
+            state = replace(last, pending_sizes=[*last.pending_sizes, size])
+        else:
+            slots = self._write_spare_slots(last, self._read_pending(last).unionByName(changes))
+            state = replace(last, live_slots=last.live_slots | slots, pending_sizes=[])
+        commit = replace(
+            state, number=last.number + 1, batch_id=batch_id, rows_received=last.rows_received + size
+        )
         self._commit_file(commit.number).write_text(json.dumps(asdict(commit)))
         return True
 
-    def _write_spare_slots(
-        self, last: _Commit, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> dict[str, int]:
+    def _write_spare_slots(self, last: _Commit, changes: DataFrame) -> dict[str, int]:
         """Write the merged rows of the touched buckets, and return the slot that each went to."""
-        bucket = F.pmod(F.xxhash64(*self._bucket_by), last.buckets).cast("string")
+        bucket = F.pmod(F.xxhash64(*self._key), last.buckets).cast("string")
         touched = [name for [name] in changes.select(bucket).distinct().collect()]
         spare_slots = {name: 1 - last.live_slots.get(name, 1) for name in touched}
         if touched:
-            merged = combine(self._read_buckets(last, touched).unionByName(changes))
+            merged = self._combine(self._read_buckets(last, touched).unionByName(changes))
             slot = bucket.isin([name for name in touched if spare_slots[name] == 1]).cast("int")
             placed = merged.withColumns({"bucket": bucket, "slot": slot})
             replace_partitions(placed, f"{self._path}/data", ["bucket", "slot"])
         return spare_slots
 
     def _read_buckets(self, commit: _Commit, buckets: Iterable[str]) -> DataFrame:
-        folders = [
-            f"{self._path}/data/bucket={name}/slot={commit.live_slots[name]}"
-            for name in buckets
-            if name in commit.live_slots
-        ]
+        slots = commit.live_slots
+        folders = [f"{self._path}/data/bucket={name}/slot={slots[name]}" for name in buckets if name in slots]
+        return self._read_folders(commit, folders)
+
+    def _read_pending(self, commit: _Commit) -> DataFrame:
+        return self._read_folders(commit, map(self._pending_folder, range(len(commit.pending_sizes))))
+
+    def _read_folders(self, commit: _Commit, folders: Iterable[str]) -> DataFrame:
         return self._spark.read.schema(StructType.fromJson(commit.schema)).parquet(*folders)
 
     def _last_commit(self) -> _Commit | None:
@@ -106,6 +135,9 @@ class MergeTable:
         number = bisect_left(range(1, beyond), True, key=is_free)
         return _Commit(**json.loads(self._commit_file(number).read_text())) if number else None
 
+    def _pending_folder(self, index: int) -> str:
+        return f"{self._path}/pending/{index}"
+
     def _commit_file(self, number: int) -> Location:
         return Location(self._spark, f"{self._path}/commits/{number}.json")
 

@@ -4,68 +4,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlens.operators.cleaning import drop_duplicate_rows
 from cartlens.operators.landing import ORDER_FILES, parse_records, valid_records
 from cartlens.plans.publishing import Outputs
-from cartlens.runtime import checkpoint
 from cartlens.schemas import ORDER_KEY
 from cartlens.sources.merge_table import MergeTable
 from cartlens.streaming.running import start_stream
 
 
-class OrderStatus:
-    """The current status per order, with when and how often the order was reported.
+def current_statuses(files: DataFrame) -> DataFrame:
+    """Per order in the dropped files, streaming or not: its latest status, and how it was reported.
 
-    A second table keeps one row per order and status. It makes the number of distinct statuses a
-    plain count, where a set per order would have no size limit.
+    Each record tells two facts: that this record exists, and that the order has had this status.
+    Only new facts pass on, so a resent file adds nothing and the distinct statuses are a plain
+    count, where a set per order would have no size limit.
     """
+    record_seen = F.struct("file_name", "record_no", F.lit(None).alias("order_status"))
+    status_seen = F.struct(F.lit(None).alias("file_name"), F.lit(None).alias("record_no"), "order_status")
+    return (
+        valid_records(parse_records(files, ORDER_FILES))
+        .select("order_id", "order_status", "written_at", "file_name", "record_no")
+        .withColumn("fact", F.explode(F.array(record_seen, status_seen)))
+        .dropDuplicates(["order_id", "fact"])
+        .groupBy("order_id")
+        .agg(
+            F.max_by("order_status", F.struct("written_at", "file_name", "record_no")).alias("order_status"),
+            F.min("written_at").alias("first_written_at"),
+            F.max("written_at").alias("last_written_at"),
+            F.count("fact.record_no").alias("records"),
+            F.count("fact.order_status").alias("statuses_seen"),
+        )
+    )
+
+
+class OrderStatus:
+    """The stored table of :func:`current_statuses`, updated with the orders that each batch changes."""
 
     _NAME = "order_status"
 
     def __init__(self, spark: SparkSession, outputs: Outputs):
         self._spark = spark
         self._state_dir = outputs.stream_state(self._NAME)
-        self._sightings = MergeTable(spark, outputs.table(f"{self._NAME}_sightings"), ORDER_KEY)
-        self._current = MergeTable(spark, outputs.table(self._NAME), ORDER_KEY)
+        self._table = MergeTable(spark, outputs.table(self._NAME), ORDER_KEY, self._keep_best_informed)
 
     def start(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume following a stream of dropped files. A file sent twice counts once."""
-        new_files = drop_duplicate_rows(files.where(ORDER_FILES.names_file()), ["file_name"])
-        writer = new_files.writeStream.foreachBatch(self._update)
+        """Start or resume following a stream of dropped files."""
+        writer = current_statuses(files).writeStream.outputMode("update").foreachBatch(self._update)
         return start_stream(self._spark, writer, self._state_dir, interval)
 
     def read(self) -> DataFrame:
         """One row per order, as of the last finished batch."""
-        return self._current.read()
+        return self._table.read()
 
-    def _update(self, files: DataFrame, batch_id: int) -> None:
-        sightings = checkpoint(
-            valid_records(parse_records(files, ORDER_FILES)).select(
-                "order_id",
-                "order_status",
-                F.col("written_at").alias("first_written_at"),
-                F.struct("written_at", "file_name", "record_no").alias("latest"),
-                F.lit(1).cast("long").alias("records"),
-            )
-        )
-        self._sightings.merge(batch_id, sightings, self._add_up_sightings)
-        touched = self._sightings.read().join(sightings.select(ORDER_KEY), ORDER_KEY, "left_semi")
-        current = touched.groupBy("order_id").agg(
-            F.max_by("order_status", "latest").alias("order_status"),
-            F.min("first_written_at").alias("first_written_at"),
-            F.max("latest.written_at").alias("last_written_at"),
-            F.sum("records").alias("records"),
-            F.count("order_status").alias("statuses_seen"),
-        )
-        self._current.merge(batch_id, current, self._keep_best_informed)
-
-    @staticmethod
-    def _add_up_sightings(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("order_id", "order_status").agg(
-            F.min("first_written_at").alias("first_written_at"),
-            F.max("latest").alias("latest"),
-            F.sum("records").alias("records"),
-        )
+    def _update(self, changed_orders: DataFrame, batch_id: int) -> None:
+        if not self._table.merge(batch_id, changed_orders):
+            # The table knows a replayed batch, but the stream's state is only saved by reading it.
+            changed_orders.write.format("noop").save(mode="append")
 
     @staticmethod
     def _keep_best_informed(rows: DataFrame) -> DataFrame:

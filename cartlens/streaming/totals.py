@@ -4,7 +4,7 @@ Both streams pass each row on only the first time they see its key. A micro-batc
 increment, which is added to the stored totals once under its batch id.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +22,16 @@ from cartlens.sources.merge_table import MergeTable
 from cartlens.streaming.running import read_batches, start_stream, write_batch
 
 
-def _adding_up_by(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def _table_of_sums(spark: SparkSession, path: str, key: Sequence[str]) -> MergeTable:
+    """A table whose other columns add up. It has a row per day or month, so one bucket is enough."""
+
     def add_up(rows: DataFrame) -> DataFrame:
-        figures = [field for field in rows.schema if field.name not in keys]
-        return rows.groupBy(*keys).agg(
+        figures = [field for field in rows.schema if field.name not in key]
+        return rows.groupBy(*key).agg(
             *(F.sum(field.name).cast(field.dataType).alias(field.name) for field in figures)
         )
 
-    return add_up
+    return MergeTable(spark, path, key, add_up, buckets=1)
 
 
 class DailyOrders:
@@ -41,7 +43,7 @@ class DailyOrders:
     def __init__(self, spark: SparkSession, outputs: Outputs):
         self._spark = spark
         self._outputs = outputs
-        self._counts = MergeTable(spark, outputs.table(self._NAME), self._KEY, buckets=1)
+        self._counts = _table_of_sums(spark, outputs.table(self._NAME), self._KEY)
 
     def start(self, orders: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume counting a stream of raw order rows."""
@@ -73,7 +75,7 @@ class DailyOrders:
             concurrently(
                 self._spark,
                 lambda: write_batch(undated, self._outputs.quarantine(self._NAME), batch_id),
-                lambda: self._counts.merge(batch_id, counts, _adding_up_by(self._KEY)),
+                lambda: self._counts.merge(batch_id, counts),
             )
 
 
@@ -93,7 +95,7 @@ class RegionalRevenue:
         self._orders = checkpoint(
             customer_orders.select("order_id", purchase_month(), "customer_state").dropna()
         )
-        self._totals = MergeTable(self._spark, outputs.table(self._NAME), self._KEY, buckets=1)
+        self._totals = _table_of_sums(self._spark, outputs.table(self._NAME), self._KEY)
 
     def start(self, items: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume adding up a stream of raw item rows."""
@@ -125,5 +127,5 @@ class RegionalRevenue:
             concurrently(
                 self._spark,
                 lambda: write_batch(outliers, self._outputs.quarantine(self._NAME), batch_id),
-                lambda: self._totals.merge(batch_id, totals, _adding_up_by(self._KEY)),
+                lambda: self._totals.merge(batch_id, totals),
             )

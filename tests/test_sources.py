@@ -143,26 +143,36 @@ def ones(spark, count):
 
 
 def test_a_merge_rewrites_only_touched_buckets_and_happens_once(spark, tmp_path):
-    counters = MergeTable(spark, str(tmp_path), ["id"], buckets=4)
-    assert counters.merge("none", ones(spark, 0), add_up)
+    counters = MergeTable(spark, str(tmp_path), ["id"], add_up, buckets=4)
+    assert counters.merge("none", ones(spark, 0))
     assert_rows(counters.read(), [])
-    assert counters.merge("all/1", ones(spark, 40), add_up)
-    assert counters.merge("one", ones(spark, 1), add_up)
-    assert not counters.merge("all/1", ones(spark, 40), add_up)
+    assert counters.merge("all/1", ones(spark, 40))
+    assert counters.merge("one", ones(spark, 1))
+    assert not counters.merge("all/1", ones(spark, 40))
     assert_rows(counters.read(), [(key, 1 + (key == 0)) for key in range(40)])
     assert len(list(tmp_path.glob("data/*/slot=1"))) == 1
 
 
+def test_small_batches_count_at_once_but_rewrite_nothing_until_they_add_up(spark, tmp_path):
+    counters, sizes = MergeTable(spark, str(tmp_path), ["id"], add_up), []
+    for size, rewrites in ((1_000, True), (5, False), (9, False), (12, True), (3, False)):
+        files = set(tmp_path.glob("data/**/*.parquet"))
+        counters.merge(size, ones(spark, size))
+        sizes.append(size)
+        assert (set(tmp_path.glob("data/**/*.parquet")) != files) == rewrites
+        assert_rows(counters.read(), [(key, sum(key < size for size in sizes)) for key in range(1_000)])
+
+
 def test_a_merge_that_stops_before_its_commit_changes_nothing(spark, tmp_path, monkeypatch):
     def lose_connection(*_):
         raise ConnectionError
 
-    counters = MergeTable(spark, str(tmp_path), ["id"])
-    counters.merge(1, ones(spark, 3), add_up)
+    counters = MergeTable(spark, str(tmp_path), ["id"], add_up)
+    counters.merge(1, ones(spark, 3))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Location, "write_text", lose_connection)
-        counters.merge(2, ones(spark, 4), add_up)
+        counters.merge(2, ones(spark, 4))
     assert_rows(counters.read(), [(0, 1), (1, 1), (2, 1)])
 
-    MergeTable(spark, str(tmp_path), ["id"], buckets=3).merge(2, ones(spark, 4), add_up)
+    MergeTable(spark, str(tmp_path), ["id"], add_up, buckets=3).merge(2, ones(spark, 4))
     assert_rows(counters.read(), [(0, 2), (1, 2), (2, 2), (3, 1)])
