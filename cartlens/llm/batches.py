@@ -8,6 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How token ids are laid out in binary values.
+ID_TYPE = np.dtype("<u4")
+
 # What a row weighs besides its bytes, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
 

@@ -8,6 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.llm.batches import ID_TYPE
 from cartlens.sources.files import scratch_folder
 from cartlens.sources.parquet import replace_table
 
@@ -22,6 +23,11 @@ def in_fold(key: str, fold: int, folds: int = 5) -> Column:
     return (F.crc32(F.col(key).cast("string")) % folds).eqNullSafe(fold)
 
 
+def id_count(ids: str) -> Column:
+    """How many token ids a binary column holds."""
+    return (F.octet_length(ids) / ID_TYPE.itemsize).cast("long")
+
+
 def logistic(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 

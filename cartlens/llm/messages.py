@@ -1,0 +1,71 @@
+"""Shuffling arrays of hashed keys and their figures as compressed messages instead of as rows.
+
+A shuffled row costs some twenty bytes, and a corpus has more n-grams than words. Sorted and
+delta-coded, the keys that one sender has for one receiver take under six bytes each.
+"""
+
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cartlens.llm.batches import run_starts
+
+MESSAGE = "receiver long, sender long, payload binary"
+
+Inbox = Iterator[tuple[int, np.ndarray]]
+
+
+def pack(table: np.ndarray) -> bytes:
+    """Compress a matrix of unsigned 64-bit numbers, with equally significant bytes side by side."""
+    planes = np.ascontiguousarray(table, "<u8").view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1)
+    return bytes([len(table)]) + zstandard.compress(np.ascontiguousarray(planes), 1)
+
+
+def unpack(payload: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(payload[1:]), np.uint8).reshape(payload[0], 8, -1)
+    return np.stack([planes[:, byte] for byte in range(8)], axis=2).view("<u8")[:, :, 0]
+
+
+def message_batch(receivers: list[int], sender: int, payloads: list[bytes]) -> pa.RecordBatch:
+    columns = [receivers, [sender] * len(receivers), payloads]
+    schema = pa.schema({"receiver": pa.int64(), "sender": pa.int64(), "payload": pa.binary()})
+    return pa.record_batch(columns, schema)
+
+
+def scatter(sender: int, shards: int, keys: np.ndarray, *figures: np.ndarray) -> pa.RecordBatch:
+    """Send each key with its figures to the shard that owns its range of hashes, in key order."""
+    order = np.argsort(keys)
+    table = np.stack([column.astype(np.uint64, copy=False).take(order) for column in (keys, *figures)])
+    owners = (table[0] >> 32) * shards >> 32
+    starts = run_starts(owners)
+    first_keys = table[0, starts]
+    table[0, 1:] = np.diff(table[0])
+    table[0, starts] = first_keys
+    payloads = [pack(part) for part in np.split(table, starts, axis=1)[1:]]
+    return message_batch(owners[starts].tolist(), sender, payloads)
+
+
+def with_keys(table: np.ndarray) -> np.ndarray:
+    """Restore the keys in the first row of a message from ``scatter``."""
+    np.cumsum(table[0], out=table[0])
+    return table
+
+
+def deliver(
+    messages: DataFrame, tasks: int, receive: Callable[[int, Inbox], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Stream each receiver's messages to ``receive``, unpacked and in the order of their senders."""
+
+    def receive_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
+        for receiver, own in groupby(rows, itemgetter(0)):
+            yield from receive(receiver, ((sender, unpack(payload)) for _, sender, payload in own))
+
+    dealt = messages.repartitionById(tasks, F.pmod("receiver", F.lit(tasks)).cast("int"))
+    return dealt.sortWithinPartitions("receiver", "sender").mapInArrow(receive_all, schema)

@@ -5,22 +5,47 @@
 are reported by their digests.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import language, rule_ensemble, sharding, simhash, weak_rules
-from cartlens.llm.columns import in_fold
+from cartlens.llm import (
+    embeddings,
+    language,
+    language_model,
+    main_text,
+    packing,
+    piece_bpe,
+    rule_ensemble,
+    sharding,
+    simhash,
+    token_pieces,
+    weak_rules,
+)
+from cartlens.llm.columns import id_count, in_fold
 
 CLASSIFIER_TEST_FOLD = 0
+LANGUAGE_MODEL_TEST_FOLD = 1
+MIN_COSINE = 0.93
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
+SEQUENCE_TOKENS = 2048
+END_OF_DOCUMENT_ID = 0
 SHARDS = 24
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+PACKING_TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def train_language_classifier(docs: DataFrame) -> language.LanguageClassifier:
     """Fit the language classifier on the documents that are not held out."""
     return language.fit_language_classifier(docs.where(~_held_out(CLASSIFIER_TEST_FOLD)))
@@ -38,6 +63,37 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identified.select("doc_id", _held_out(CLASSIFIER_TEST_FOLD), "lang_pred", "score")
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model; a fifth is held out from counting."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = _held_out(LANGUAGE_MODEL_TEST_FOLD)
+    scored = language_model.score_texts(docs, language_model.fit_ngram_model(docs.where(~held_out)))
+    return scored.select("doc_id", held_out, *scored.columns[1:])
+
+
+def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's number of near copies with the same label, its group, and whether it is kept."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return embeddings.embedding_groups(vectors, within="label", min_cosine=MIN_COSINE)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every web page as plain text, and its length in code points."""
+    extracted = main_text.extract_main_text(read_table(spark, sf_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def piece_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of SentencePiece ids, and digests of the ids and of their decoding."""
+    model = piece_bpe.PieceModel.load(tokenizer_path(PIECE_MODEL_FILE, tokenizer_dir))
+    return piece_bpe.with_round_trip(read_table(spark, sf_dir, "documents"), model).select(
+        "doc_id",
+        id_count("ids").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def simhash_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal, and the least id in its group of near copies."""
     docs = read_table(spark, sf_dir, "documents")
@@ -45,6 +101,20 @@ def simhash_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in the training sequences."""
+    return pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_dir)
+
+
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokenise, cut and pack documents. Each piece carries the checksum of its ids instead of them."""
+    ids = token_pieces.token_ids(
+        "text", tokenizer_path(PACKING_TOKENIZER_FILE, tokenizer_dir), END_OF_DOCUMENT_ID
+    )
+    pieces = token_pieces.cut_into_pieces(docs, ids, SEQUENCE_TOKENS)
+    return packing.pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's probability of being labelled good; a fifth is held out from learning."""
     docs = read_table(spark, sf_dir, "documents")

@@ -91,7 +91,8 @@ def hamming_links(nodes: DataFrame, radius: int, chunk_rows: int = 4096) -> Data
         F.xxhash64(F.lit(table), F.col("node").bitwiseAND(mask))
         for table, mask in enumerate(_band_masks(radius))
     ]
-    members = nodes.select("node", F.explode(F.array(*buckets)).alias("bucket"))
+    no_clique = F.lit(None).cast("int").alias("clique")
+    members = nodes.select("node", no_clique, F.explode(F.array(*buckets)).alias("bucket"))
     work = tiles(shared_buckets(members, chunk_rows), F.col("node"))
     return work.mapInArrow(partial(_tile_links, radius=radius), "a long, b long")
 

@@ -3,6 +3,9 @@
 A bucket is dealt into chunks by a hash of its distinct members, and each pair of chunks becomes one
 row, a *tile*. Every two members meet in exactly one tile. Tiles are about as large as asked for and
 go to different tasks, so nothing has to be left out of a crowded bucket, and no table of pairs is made.
+
+Members may belong to a ``clique`` whose pairs are known to match. Where a bucket holds a single
+clique, its members meet only the bucket's other members, so the work is not quadratic in its size.
 """
 
 from collections.abc import Sequence
@@ -14,10 +17,24 @@ from cartlens.operators.spreading import splittable
 
 
 def shared_buckets(members: DataFrame, chunk_rows: int) -> DataFrame:
-    """The members that are not alone in their ``bucket``, with its number of ``chunks``."""
-    sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
-    chunks = sizes.select("bucket", F.ceil(F.col("count") / chunk_rows).alias("chunks"))
-    return members.join(splittable(chunks, "bucket"), "bucket")
+    """The members (``bucket``, ``node``, nullable ``clique``) that have anything to be compared with.
+
+    Each comes with its own ``chunk`` and the number of ``partner_chunks``, counted from 0, that it meets.
+    """
+    settled = F.when(F.min("clique") == F.max("clique"), F.count("clique")).otherwise(0)
+    layouts = members.groupBy("bucket").agg(
+        F.count("*").alias("members"),
+        F.ceil((F.count("*") - settled) / chunk_rows).alias("loose"),
+        F.ceil(settled / chunk_rows).alias("settled"),
+    )
+    loose, settled, draw = F.col("loose"), F.col("settled"), F.xxhash64("node")
+    layouts = layouts.where((F.col("members") > 1) & (loose > 0))
+    in_clique = F.isnotnull("clique") & (settled > 0)
+    return members.join(splittable(layouts, "bucket"), "bucket").select(
+        *members.columns,
+        F.when(in_clique, loose + F.pmod(draw, settled)).otherwise(F.pmod(draw, loose)).alias("chunk"),
+        F.when(in_clique, loose).otherwise(loose + settled).alias("partner_chunks"),
+    )
 
 
 def tiles(shared: DataFrame, item: Column, keys: Sequence[str] = ()) -> DataFrame:
@@ -26,9 +43,9 @@ def tiles(shared: DataFrame, item: Column, keys: Sequence[str] = ()) -> DataFram
     In a ``diagonal`` tile the ``items`` are to be compared with each other. In any other, the first
     ``split`` of them are to be compared with the rest.
     """
-    own, other = F.pmod(F.xxhash64("node"), F.col("chunks")), F.col("other")
+    own, other = F.col("chunk"), F.col("other")
     return (
-        shared.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        shared.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partner_chunks") - 1)))
         .groupBy("bucket", *keys, F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
         .agg(
             F.collect_list(F.when(own <= other, item)).alias("left"),
