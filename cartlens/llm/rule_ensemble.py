@@ -67,7 +67,7 @@ def fit_rule_ensemble(
     text: str = "text",
     label: str = "quality",
     *,
-    max_examples: int = 50_000,
+    max_examples: int = 20_000,
     trees: int = 16,
     depth: int = 3,
     penalty: float = 0.001,
@@ -132,7 +132,7 @@ def score_quality(
     Only the whole text is read; a null text scores as an empty one. Every row stays, and columns of
     these two names are replaced.
     """
-    measured, statistics = _measured(docs, text)
+    measured, statistics = _measured(docs, ensemble, text)
     scored = measured.withColumn("score", ensemble.probability(statistics)).drop(statistics)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -141,13 +141,15 @@ def keep_good(
     docs: DataFrame, ensemble: RuleEnsemble, text: str = "text", threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """The rows for which ``score_quality`` predicts 1, with their columns unchanged."""
-    measured, statistics = _measured(docs, text)
+    measured, statistics = _measured(docs, ensemble, text)
     return measured.where(ensemble.probability(statistics) >= threshold).drop(statistics)
 
 
-def _measured(docs: DataFrame, text: str) -> tuple[DataFrame, str]:
+def _measured(docs: DataFrame, ensemble: RuleEnsemble, text: str) -> tuple[DataFrame, str]:
+    """Add a struct of just the statistics that the rules read, and tell its name."""
     name = unused_name(docs, "statistics")
-    return with_fields(docs, F.struct(text_statistics(text).alias(name))), name
+    used = {limit.feature for rule in ensemble.weights for limit in rule}
+    return with_fields(docs, F.struct(text_statistics(text, used).alias(name))), name
 
 
 def _examples(

@@ -5,6 +5,8 @@ figures are computed within the row, in time close to linear in the length of th
 0 for a null or empty text.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ _HAS_LETTER = r"\p{L}"
 _SENTENCE_BREAK = r"[.!?]\s++\p{Lu}"
 _FINISHED_LINE = r"[.!?。][\"'”’»)]?\s*+$"
 
-# Each ratio with the two counts that form it.
+# Each ratio with the two counts that form it; log_x is the logarithm of one more than n_x.
 RATIOS = {
     "word_length": ("word_chars", "n_words"),
     "words_per_line": ("n_words", "n_lines"),
@@ -30,7 +32,8 @@ RATIOS = {
     "capital_share": ("n_capitals", "word_chars"),
     "digit_share": ("n_digits", "word_chars"),
     "letterless_word_share": ("n_letterless_words", "n_words"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
+    # The plain share of distinct words falls as a text grows; that of their logarithms hardly does.
+    "word_variety": ("log_distinct_words", "log_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
     "finished_line_share": ("n_finished_lines", "n_lines"),
@@ -42,8 +45,8 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     return with_fields(docs, text_statistics(text))
 
 
-def text_statistics(text: str) -> Column:
-    """A struct of counts and of the ``RATIOS`` between them.
+def text_statistics(text: str, only: Collection[str] | None = None) -> Column:
+    """A struct of counts and of the ``RATIOS`` between them, or ``only`` what some of them take.
 
     Besides the evident ones: ``word_chars`` is the code points in words; ``n_dup_lines`` the lines
     with a word that equal an earlier line; ``n_repeat_words`` the words inside any window of three
@@ -57,22 +60,33 @@ def text_statistics(text: str) -> Column:
             # Little is left without lower-case letters and spaces, so counting in it is cheap.
             F.regexp_replace(whole, r"[a-z\s]+", "").alias("rest"),
         )
-        return let(parts, lambda got: _with_ratios(_counts(whole, got["words"], got["lines"], got["rest"])))
+        return let(
+            parts, lambda got: _with_ratios(_counts(whole, got["words"], got["lines"], got["rest"]), only)
+        )
 
     return let(text_or_empty(text), measure)
 
 
-def _with_ratios(counts: dict[str, Column]) -> Column:
-    return let(
-        F.struct(*(count.cast("long").alias(name) for name, count in counts.items())),
-        lambda known: F.struct(
+def _with_ratios(counts: dict[str, Column], only: Collection[str] | None) -> Column:
+    ratios = {name: terms for name, terms in RATIOS.items() if only is None or name in only}
+    if only is not None:
+        needed = {"n_words", *only, *(_count_in(term) for terms in ratios.values() for term in terms)}
+        counts = {name: count for name, count in counts.items() if name in needed}
+
+    def complete(known: Column) -> Column:
+        def value(term: str) -> Column:
+            return known[term] if term in counts else F.log1p(known[_count_in(term)])
+
+        return F.struct(
             *(known[name].alias(name) for name in counts),
-            *(
-                (known[part] / F.greatest(known[whole], F.lit(1))).alias(name)
-                for name, (part, whole) in RATIOS.items()
-            ),
-        ),
-    )
+            *(F.zeroifnull(F.try_divide(*map(value, terms))).alias(name) for name, terms in ratios.items()),
+        )
+
+    return let(F.struct(*(count.cast("long").alias(name) for name, count in counts.items())), complete)
+
+
+def _count_in(term: str) -> str:
+    return term.replace("log_", "n_")
 
 
 def _counts(text: Column, words: Column, lines: Column, rest: Column) -> dict[str, Column]:

@@ -58,7 +58,7 @@ def test_the_other_statistics(spark):
     [row] = with_statistics(documents(spark, ["Él won 3:1! So what?\n\n-- so what\n"])).collect()
     assert (row.n_lines, row.n_finished_lines, row.n_sentences, row.n_letterless_words) == (2, 1, 2, 2)
     assert (row.n_capitals, row.n_digits, row.n_exclamations, row.n_marks) == (2, 2, 1, 5)
-    assert (row.words_per_line, row.distinct_word_share) == (4, 1)
+    assert (row.words_per_line, row.word_variety) == (4, 1)
 
 
 def test_accuracies_are_recovered_without_labels(spark):
@@ -79,7 +79,8 @@ def test_junk_goes_and_one_failed_rule_is_outvoted(spark):
     expected = [(key, key % 5 > 0) for key in range(200)] + [(300, True), (None, True), *[(302, False)] * 2]
     assert_rows(judged.select("doc_id", "kept"), expected)
     assert -1 in judged.where("doc_id = 300").first().votes
-    assert judged.where("NOT kept AND NOT base_failed").count() == 30
+    passing_base = [words for words, *_, repeats in map(counts_by_hand, MIXED[::5]) if 2 * repeats <= words]
+    assert judged.where("NOT kept AND NOT base_failed").count() == len(passing_base) > 0
     assert not any(node in plan_of(with_votes(docs)) for node in ("Python", "Arrow", "Exchange"))
 
 
