@@ -13,6 +13,7 @@ from cartlens.plans.publishing import Outputs
 from cartlens.plans.tables import StudyTables
 from cartlens.runtime import checkpoint, concurrently
 from cartlens.schemas import LINE_KEY, PERSON, PURCHASED_AT
+from cartlens.streaming.by_order import RowsByOrder
 from cartlens.streaming.running import read_batches, start_stream, write_batch
 
 
@@ -30,7 +31,7 @@ class ChurnScores:
         self._model, self._orders = concurrently(
             study.spark,
             lambda: load_models(study.spark, model_dir, [CHURN])[CHURN],
-            lambda: checkpoint(self._order_predictors(study)),
+            lambda: RowsByOrder.holding(self._order_predictors(study)),
         )
 
     def start(self, items: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -56,8 +57,8 @@ class ChurnScores:
     def _score(self, batch: DataFrame, batch_id: int) -> None:
         # The stream's state is only committed if the batch is read in full, which a join with an
         # empty side would skip.
-        items = joins.product_lines(checkpoint(batch), self._study.products)
-        # Joining from the static side plans in the main session, which splits skewed joins.
-        lines = self._orders.join(items.join(self._study.sellers, "seller_id"), "order_id")
+        batch = checkpoint(batch)
+        items = joins.product_lines(batch, self._study.products).join(self._study.sellers, "seller_id")
+        lines = self._orders.near(batch).join(items, "order_id")
         scored = predict_batch(self._model, lines).select(*LINE_KEY, PERSON, "probability", "prediction")
         write_batch(scored, self._outputs.table(self._NAME), batch_id)

@@ -1,4 +1,10 @@
-"""Payments matched to their approved orders while both exports stream in."""
+"""Payments matched to their approved orders while both exports stream in.
+
+Spark cannot split a hot key of a stream-to-stream join. So the stream's state holds only the keys
+seen, each row is stored once, and every micro-batch makes its matches by ordinary joins.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,44 +12,53 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlens.operators.cleaning import approved_orders, drop_duplicate_rows, drop_undefined_payments
 from cartlens.plans.publishing import Outputs
-from cartlens.schemas import ORDER_KEY, PAYMENT_KEY, PURCHASED_AT
-from cartlens.streaming.running import start_stream
-
+from cartlens.runtime import checkpoint
+from cartlens.schemas import PAYMENT_KEY, PAYMENTS, PURCHASED_AT, SCHEMAS
+from cartlens.streaming.by_order import RowsByOrder
+from cartlens.streaming.running import read_batches, start_stream, write_batch
 
-def match_payments(orders: DataFrame, payments: DataFrame, salts: int = 4) -> DataFrame:
-    """Each usable payment of an approved order, once. Takes raw rows, streaming or not.
-
-    Spark cannot split a hot key of a streaming join. An order's payments are therefore spread over
-    ``salts`` keys, and the order's three columns are repeated under each of them.
-    """
-    approved = approved_orders(orders).select("order_id", "customer_id", PURCHASED_AT)
-    salted_orders = drop_duplicate_rows(approved, ORDER_KEY).withColumn(
-        "salt", F.explode(F.lit(list(range(salts))))
-    )
-    salted_payments = drop_duplicate_rows(drop_undefined_payments(payments), PAYMENT_KEY).withColumn(
-        "salt", F.pmod("payment_sequential", salts)
-    )
-    return salted_payments.join(salted_orders, ["order_id", "salt"]).drop("salt")
+_ORDER_DETAILS = ["customer_id", PURCHASED_AT]
+_PAYMENT_COLUMNS = SCHEMAS[PAYMENTS].names
 
 
 class OrderPayments:
-    """The stored matches. A row waits in the join's state for as long as its partner takes."""
+    """Each usable payment of an approved order, once. A row waits for as long as its partner takes."""
 
     _NAME = "order_payments"
 
-    def __init__(self, spark: SparkSession, outputs: Outputs, salts: int = 4):
+    def __init__(self, spark: SparkSession, outputs: Outputs):
         self._spark = spark
         self._outputs = outputs
-        self._salts = salts
 
     def start(
         self, orders: DataFrame, payments: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
-        """Start or resume matching. A resumed stream must keep its number of salts."""
-        matches = match_payments(orders, payments, self._salts)
-        writer = matches.writeStream.format("parquet").option("path", self._outputs.table(self._NAME))
-        return start_stream(self._spark, writer, self._outputs.stream_state(self._NAME), interval)
+        """Start or resume matching two streams of raw rows."""
+        orders = approved_orders(orders).select("order_id", *_ORDER_DETAILS)
+        state_dir = self._outputs.stream_state(self._NAME)
+        match = partial(
+            self._match,
+            RowsByOrder(orders, f"{state_dir}/known_orders"),
+            RowsByOrder(payments, f"{state_dir}/early_payments"),
+        )
+        # An order is the row whose payment_sequential is null.
+        rows = drop_undefined_payments(payments).unionByName(orders, allowMissingColumns=True)
+        writer = drop_duplicate_rows(rows, PAYMENT_KEY).writeStream.foreachBatch(match)
+        return start_stream(self._spark, writer, state_dir, interval)
 
     def read(self) -> DataFrame:
         """All matches of the finished batches."""
-        return self._spark.read.parquet(self._outputs.table(self._NAME))
+        return read_batches(self._spark, self._outputs.table(self._NAME))
+
+    def _match(self, known: RowsByOrder, early: RowsByOrder, batch: DataFrame, batch_id: int) -> None:
+        """A payment is matched in its own batch, or else set aside and matched in its order's."""
+        batch = checkpoint(batch)
+        orders = batch.where(F.isnull("payment_sequential")).select("order_id", *_ORDER_DETAILS)
+        payments = batch.where(F.isnotnull("payment_sequential")).select(_PAYMENT_COLUMNS)
+        known.add(orders, batch_id)
+        looked_up = checkpoint(known.near(payments).join(payments, "order_id", "right"))
+        has_order = F.isnotnull("customer_id")
+        matches = looked_up.where(has_order).unionByName(early.near(orders).join(orders, "order_id"))
+        matches = matches.select(*_PAYMENT_COLUMNS, *_ORDER_DETAILS)
+        write_batch(matches, self._outputs.table(self._NAME), batch_id)
+        early.add(looked_up.where(~has_order), batch_id)

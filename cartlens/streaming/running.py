@@ -13,6 +13,9 @@ from cartlens.runtime import lasting_partitions
 from cartlens.schemas import SCHEMAS
 from cartlens.session import temporary_settings
 
+# By default Spark ignores a file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,8 +27,8 @@ _STATE_DEFAULTS = {
 def read_export_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, as a stream of rows of the export ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """The Parquet files that arrive in ``folder``, however old, as a stream of rows of ``table``."""
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

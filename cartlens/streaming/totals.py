@@ -16,9 +16,10 @@ from cartlens.operators.cleaning import drop_duplicate_rows
 from cartlens.operators.features import is_delivered, purchase_month
 from cartlens.operators.outliers import Bounds
 from cartlens.plans.publishing import Outputs
-from cartlens.runtime import cached, checkpoint, concurrently
+from cartlens.runtime import cached, concurrently
 from cartlens.schemas import ITEM_KEY, ORDER_KEY, PURCHASED_AT
 from cartlens.sources.merge_table import MergeTable
+from cartlens.streaming.by_order import RowsByOrder
 from cartlens.streaming.running import read_batches, start_stream, write_batch
 
 
@@ -92,7 +93,7 @@ class RegionalRevenue:
         self._spark = customer_orders.sparkSession
         self._outputs = outputs
         self._price_bounds = price_bounds
-        self._orders = checkpoint(
+        self._orders = RowsByOrder.holding(
             customer_orders.select("order_id", purchase_month(), "customer_state").dropna()
         )
         self._totals = _table_of_sums(self._spark, outputs.table(self._NAME), self._KEY)
@@ -113,9 +114,9 @@ class RegionalRevenue:
     def _add(self, batch: DataFrame, batch_id: int) -> None:
         ordinary = self._price_bounds.keeps("price").eqNullSafe(True)
         with cached(batch) as items:
-            # Joining from the static side plans in the main session, which splits skewed joins.
             totals = (
-                self._orders.join(items.where(ordinary), "order_id")
+                self._orders.near(items)
+                .join(items.where(ordinary), "order_id")
                 .groupBy(*self._KEY)
                 .agg(
                     F.count("*").alias("item_count"),

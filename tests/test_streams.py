@@ -1,5 +1,7 @@
 """Each stream is stopped and resumed between deliveries, and has to replay a batch."""
 
+import os
+import time
 from pathlib import Path
 from threading import Event
 
@@ -22,6 +24,7 @@ from cartlens.schemas import (
     REVIEWS,
 )
 from cartlens.streaming.arrivals import ArrivalWatcher
+from cartlens.streaming.by_order import RowsByOrder
 from cartlens.streaming.churn import ChurnScores
 from cartlens.streaming.order_status import OrderStatus
 from cartlens.streaming.payments import OrderPayments
@@ -43,12 +46,17 @@ def forget_last_commit(outputs):
 
 @pytest.fixture
 def deliver(spark, tmp_path, outputs):
-    """Stream tables through a job in three overlapping deliveries, after an empty one."""
+    """Stream tables through a job in three overlapping deliveries, after an empty one.
+
+    Each delivery's files are 90 days older than those of the one before.
+    """
 
     def run(job, *tables):
         for number, part in enumerate([slice(0), slice(1, None, 2), slice(0, None, 3), slice(0, None, 2)]):
             for name in tables:
-                write_rows(name, EXPORTS[name][part], tmp_path / name / f"{number}.parquet")
+                path = tmp_path / name / f"{number}.parquet"
+                write_rows(name, EXPORTS[name][part], path)
+                os.utime(path, (time.time() - number * 90 * 86_400,) * 2)
             run_until_stopped(job.start(*(read_export_stream(spark, str(tmp_path / n), n) for n in tables)))
             if number == 1:
                 forget_last_commit(outputs)
@@ -93,6 +101,12 @@ def test_churn_scores_equal_batch_scores(spark, awkward_dir, outputs, deliver, s
     )
 
 
+def test_a_small_batch_reads_few_of_the_stored_orders(spark):
+    orders = spark.range(4_000).selectExpr("string(id) AS order_id")
+    nearby = column(RowsByOrder.holding(orders).near(orders.where("order_id = '7'")), "order_id")
+    assert "7" in nearby and len(nearby) < 400
+
+
 def test_a_polling_stream_stops_on_request_and_resumes(spark, awkward_dir, tmp_path, outputs):
     write_rows(ORDERS, EXPORTS[ORDERS], tmp_path / ORDERS / "all.parquet")
     job, stop_request = DailyOrders(spark, outputs), Event()
@@ -109,8 +123,9 @@ def test_arrivals_add_up_to_one_refresh(spark, awkward_dir, tmp_path, outputs):
     landing = tmp_path / "landing zone"
 
     def catch_up():
-        stream = ArrivalWatcher(spark, str(landing), outputs.root, lambda: "2024-09").start()
-        run_until_stopped(stream)
+        watcher = ArrivalWatcher(spark, str(landing), outputs.root, lambda: "2024-09", files_per_batch=10)
+        run_until_stopped(stream := watcher.start())
+        assert all(progress.numInputRows <= 10 for progress in stream.recentProgress)
         return sum(progress.numInputRows for progress in stream.recentProgress)
 
     assert catch_up() == 0
