@@ -1,7 +1,5 @@
 """Natural groups of customers, found by k-means rather than by score rules."""
 
-import logging
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -12,8 +10,6 @@ from cartlens.operators.rfm import MEASURES
 from cartlens.runtime import checkpoint
 from cartlens.schemas import PERSON
 
-logger = logging.getLogger(__name__)
-
 _AXES = [f"z_{measure}" for measure in MEASURES]
 _MAX_ITERATIONS = 300
 _MAX_STARTS = 5
@@ -21,6 +17,10 @@ _MAX_STARTS = 5
 _TOLERANCE = 1e-3
 
 
+class NotConvergedError(RuntimeError):
+    """No start of k-means settled on a grouping that uses every cluster."""
+
+
 def rfm_clusters(segments: DataFrame, clusters: int = 4) -> DataFrame:
     """Each person's standardised measures, their ``cluster`` and their ``distance`` to its mean.
 
@@ -57,7 +57,7 @@ def rfm_clusters(segments: DataFrame, clusters: int = 4) -> DataFrame:
 
 
 def _fit(points: DataFrame, clusters: int) -> KMeansModel:
-    """Fit k-means, starting afresh in the rare case that a cluster ends up without members."""
+    """Fit k-means, starting afresh in the rare case that it does not settle or leaves a cluster empty."""
     for start in range(_MAX_STARTS):
         model = KMeans(
             k=clusters,
@@ -68,7 +68,7 @@ def _fit(points: DataFrame, clusters: int) -> KMeansModel:
             tol=_TOLERANCE,
             seed=SEED + start,
         ).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+        used = sum(size > 0 for size in model.summary.clusterSizes)
+        if used == clusters and model.summary.numIter < _MAX_ITERATIONS:
             return model
-    logger.warning("k-means left a cluster empty in each of %d starts.", _MAX_STARTS)
-    return model
+    raise NotConvergedError(f"k-means did not settle on {clusters} clusters in {_MAX_STARTS} starts.")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.measures import percent, ratio, varies
 from cartlens.operators.cleaning import fill_numbers
+from cartlens.operators.ordering import with_running
 from cartlens.operators.profiling import aggregate_rows, distinct_values
 from cartlens.operators.quantiles import double_literal, exact_medians
 from cartlens.runtime import checkpoint
@@ -80,10 +81,9 @@ def split_train_test(
 
 def label_codes(rows: DataFrame, columns: Sequence[str] = CATEGORICAL_PREDICTORS) -> DataFrame:
     """Number each column's values from 0 in code-point order, with null last."""
-    order = Window.partitionBy("column_name").orderBy(F.asc_nulls_last("value"))
-    return distinct_values(rows, columns).select(
-        "column_name", (F.row_number().over(order) - 1).alias("code"), "value", "row_count"
-    )
+    values = checkpoint(distinct_values(rows, columns))
+    coded = with_running(values, [F.asc_nulls_last("value")], ["column_name"], sum_before={"code": F.lit(1)})
+    return coded.select("column_name", F.col("code").cast("int"), "value", "row_count")
 
 
 def label_encode(

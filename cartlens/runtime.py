@@ -1,5 +1,7 @@
 """Shared storage for intermediate results, and running independent Spark jobs side by side."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -38,7 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only local mode falls back to a
-    temporary folder.
+    temporary folder, which is removed when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -46,7 +48,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not runs_in_one_process(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cartlens-"))
+    own_folder = tempfile.mkdtemp(prefix="cartlens-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -72,23 +76,23 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
-    """Submit independent Spark jobs together and return their results in order.
+def concurrently(spark: SparkSession, *jobs: Callable[[], Any], at_once: int | None = None) -> list:
+    """Submit independent Spark jobs together, or ``at_once`` at a time; return their results in order.
 
     Each job inherits the caller's job group, tags and scheduler pool. All of them finish before
     the first failure, if any, is raised.
     """
-    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(at_once or max(len(jobs), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
 
 
 def map_concurrently[K, V](
-    spark: SparkSession, job: Callable[[K], V], keys: Iterable[K]
+    spark: SparkSession, job: Callable[[K], V], keys: Iterable[K], at_once: int | None = None
 ) -> dict[K, V]:
     """Run ``job`` once per key, side by side, and return the results by key."""
     keys = list(keys)
-    return dict(zip(keys, concurrently(spark, *(partial(job, key) for key in keys))))
+    return dict(zip(keys, concurrently(spark, *(partial(job, key) for key in keys), at_once=at_once)))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
