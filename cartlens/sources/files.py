@@ -33,6 +33,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def stamps(self) -> Iterator[tuple[str, int, int]]:
+        """The name, size and modification time of this file, or of the files in this folder."""
+        for entry in self._files.listStatus(self._path):
+            yield entry.getPath().getName(), entry.getLen(), entry.getModificationTime()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ SETTINGS_PREFIX = "spark.cartlens.database."
 BATCH_ROWS = 5_000
 
 _LONGEST_VARCHAR = 4_000
+_MYSQL_FAMILY = ("jdbc:mysql", "jdbc:mariadb")
 
 
 class LoadError(RuntimeError):
@@ -58,9 +60,22 @@ class Database:
 
     def quote(self, column: str) -> str:
         """A column name as this database's SQL must spell it."""
-        mark = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
+        mark = "`" if self.url.startswith(_MYSQL_FAMILY) else '"'
         return mark + column.replace(mark, mark * 2) + mark
 
+    def swap_statements(self, staging: str, table: str, exists: bool) -> list[str]:
+        """SQL that, as one transaction, puts ``staging`` in the place of ``table``."""
+        if self.url.startswith(_MYSQL_FAMILY) and exists:
+            # These commit every definition at once, but rename several tables in one atomic step.
+            retired = f"{table}_retired"
+            renaming = f"RENAME TABLE {table} TO {retired}, {staging} TO {table}"
+            return [f"DROP TABLE IF EXISTS {retired}", renaming, f"DROP TABLE {retired}"]
+        if self.url.startswith((*_MYSQL_FAMILY, "jdbc:derby", "jdbc:db2")):
+            renaming = f"RENAME TABLE {staging} TO {table}"
+        else:
+            renaming = f"ALTER TABLE {staging} RENAME TO {table}"
+        return [f"DROP TABLE {table}", renaming] if exists else [renaming]
+
 
 def read_jdbc_query(spark: SparkSession, database: Database, query: str) -> DataFrame:
     """The result of a query that the database runs. It comes over one connection: keep it small."""
@@ -71,19 +86,23 @@ def read_jdbc_query(spark: SparkSession, database: Database, query: str) -> Data
 def write_jdbc(
     df: DataFrame, database: Database, table: str, keys: Sequence[str] = (), attempts: int = 2
 ) -> int:
-    """Replace a database table, have the database count its rows, and return that count.
+    """Replace a database table all or nothing, and return its number of rows.
+
+    Spark commits once per partition, so the rows go to ``<table>_staging`` first. Only when the
+    database has counted as many as were sent does that table take the other's place, in one
+    transaction. A failed load leaves the previous table whole, and its remains go with the next load.
 
-    Spark commits once per partition, so a task that is retried after its commit inserts its rows
-    twice. The count reveals that, and the load is then repeated. Pass a stored table, because
-    ``df`` is read more than once.
+    A task that is retried after its commit inserts its rows twice. The count reveals that, and the
+    load is then repeated. Pass a stored table, because ``df`` is read more than once.
 
     Text is stored in the database's unbounded type. The ``keys``, which must never be null, become
     ``VARCHAR`` of their longest value instead, so that every database can compare and index them.
     """
     sent, *widths = df.agg(F.count("*"), *(F.max(F.octet_length(key)) for key in keys)).first()
+    staging = f"{table}_staging"
     options = {
         "url": database.url,
-        "dbtable": table,
+        "dbtable": staging,
         "batchsize": BATCH_ROWS,
         "numPartitions": database.max_connections,
         **database.options,
@@ -94,9 +113,33 @@ def write_jdbc(
 
     for _ in range(attempts):
         df.write.format("jdbc").options(**options).save(mode="overwrite")
-        count = f"SELECT COUNT(*) AS total_rows FROM {table}"
+        count = f"SELECT COUNT(*) AS total_rows FROM {staging}"
         held = read_jdbc_query(df.sparkSession, database, count).first()[0]
         if held == sent:
+            _swap_in(df.sparkSession, database, staging, table)
             return sent
-        logger.warning("%s holds %d rows, but %d were sent.", table, held, sent)
-    raise LoadError(f"{table} did not hold the {sent} rows sent, in {attempts} attempts.")
+        logger.warning("%s holds %d rows, but %d were sent.", staging, held, sent)
+    raise LoadError(f"{staging} did not hold the {sent} rows sent, in {attempts} attempts.")
+
+
+def _swap_in(spark: SparkSession, database: Database, staging: str, table: str) -> None:
+    """Spark has no call for a transaction, so this one goes over a plain JDBC connection."""
+    properties = spark._jvm.java.util.Properties()
+    properties.putAll(dict(database.options))
+    connection = spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)
+    try:
+        statement = connection.createStatement()
+        try:
+            statement.executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0").close()
+            exists = True
+        except Py4JJavaError:
+            exists = False
+        connection.setAutoCommit(False)
+        try:
+            for sql in database.swap_statements(staging, table, exists):
+                statement.executeUpdate(sql)
+            connection.commit()
+        finally:
+            connection.rollback()
+    finally:
+        connection.close()

@@ -1,4 +1,5 @@
 import csv
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from itertools import product
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 from cartlens.session import temporary_settings
 from cartlens.sources import jdbc
 from cartlens.sources.catalog import publish_tables
-from cartlens.sources.csv import InputError, export_csv, read_csv_table
+from cartlens.sources.csv import OUTSIDE_MARKERS, InputError, export_csv, read_csv_table, survey_files
 from cartlens.sources.files import Location
 from cartlens.sources.jdbc import Database, LoadError, read_jdbc_query, write_jdbc
 from cartlens.sources.merge_table import MergeTable
@@ -61,6 +62,22 @@ def test_a_file_without_multi_line_records_is_split_over_tasks(spark, tmp_path,
         assert_rows(items, [("a, b", Decimal("1.00")), (None, Decimal("2.00"))] * 500)
 
 
+def test_headers_are_found_without_sorting_the_lines(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text("item_name,price\npen,1\n")
+    survey_files(spark, [str(tmp_path)]).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_outside_markers_are_null_in_text_columns_too(spark, tmp_path, priced):
+    records = ["NA,#N/A N/A", '"NULL","-nan"', '"",<NA>', "none,1", " NA,None"]
+    (tmp_path / "a.csv").write_bytes("\r\n".join(["item_name,price", *records, ""]).encode())
+    assert_rows(
+        read_csv_table(spark, str(tmp_path), priced, OUTSIDE_MARKERS),
+        [*[(None, None)] * 3, ("none", Decimal("1.00")), (" NA", None)],
+    )
+
+
 @pytest.mark.parametrize("header", ["item_name", "item_name,price,Price", ""])
 def test_a_missing_or_repeated_csv_column_is_refused(spark, tmp_path, priced, header):
     (tmp_path / "a.csv").write_text(header)
@@ -122,6 +139,33 @@ def test_a_load_with_extra_rows_is_repeated_and_then_refused(spark, tmp_path, mo
         write_jdbc(spark.range(3), database, "numbers")
 
 
+def test_a_failed_load_leaves_the_previous_table_and_no_remains_after_the_next(spark, tmp_path):
+    def held(name):
+        return read_jdbc_query(spark, database, f"SELECT COUNT(*) AS n FROM {name}").first()[0]
+
+    database = Database.embedded(spark, str(tmp_path / "db"))
+    write_jdbc(spark.range(3), database, "numbers")
+    failing = spark.range(12_000, numPartitions=1).select(F.expr("1 div (11999 - id)").alias("id"))
+    without_transactions = replace(database, options={"isolationLevel": "NONE"})
+    with pytest.raises(SPARK_ERRORS):
+        write_jdbc(failing, without_transactions, "numbers")
+    assert (held("numbers"), held("numbers_staging")) == (3, 10_000)
+
+    write_jdbc(spark.range(5), database, "numbers")
+    assert (held("numbers"), held("sys.systables WHERE tabletype = 'T'")) == (5, 1)
+
+
+@pytest.mark.parametrize(
+    ("scheme", "swap"),
+    [
+        ("mysql", "RENAME TABLE t TO t_retired, s TO t"),
+        ("postgresql", "ALTER TABLE s RENAME TO t"),
+    ],
+)
+def test_each_database_gets_its_own_atomic_swap(scheme, swap):
+    assert Database(f"jdbc:{scheme}://db.invalid/shop").swap_statements("s", "t", exists=True)[1] == swap
+
+
 def test_connection_details_come_from_settings_and_stay_hidden(spark):
     # The address and the password are made up for this test.
     url, password = "jdbc:mysql://db.invalid/shop", "made-up"
