@@ -8,21 +8,21 @@ from cartlens.plans.publishing import Outputs
 from cartlens.sources.files import Location
 from cartlens.sources.parquet import append_new_rows, read_like
 
-_FILE_KEY = ["file_name"]
+FILE_KEY = ["file_name"]
 _RECORD_KEY = ["file_name", "record_no"]
 
 
-def _unseen(files: DataFrame, register_path: str) -> DataFrame:
+def unseen_files(files: DataFrame, register_path: str) -> DataFrame:
     """The files that the table at ``register_path`` does not name, so none is parsed twice."""
     if not Location(files.sparkSession, register_path).exists():
         return files
-    return files.join(read_like(files.select(*_FILE_KEY), register_path), _FILE_KEY, "left_anti")
+    return files.join(read_like(files.select(*FILE_KEY), register_path), FILE_KEY, "left_anti")
 
 
 def update_ledger(files: DataFrame, outputs: Outputs) -> DataFrame:
     """Enter the verdict on each new file in the stored ledger, and return the whole ledger."""
     path = outputs.table("file_ledger")
-    return append_new_rows(file_ledger(_unseen(files, path)), path, _FILE_KEY)
+    return append_new_rows(file_ledger(unseen_files(files, path)), path, FILE_KEY)
 
 
 def ingest_files(files: DataFrame, kind: FileKind, outputs: Outputs) -> DataFrame:
@@ -35,10 +35,10 @@ def ingest_files(files: DataFrame, kind: FileKind, outputs: Outputs) -> DataFram
     register_path = outputs.table(f"{kind.table}_loaded_files")
     state = F.when(F.isnull("problem"), "valid").otherwise("quarantined")
     records = append_new_rows(
-        parse_records(_unseen(files, register_path), kind).withColumn("state", state),
+        parse_records(unseen_files(files, register_path), kind).withColumn("state", state),
         outputs.table(f"{kind.table}_records"),
         _RECORD_KEY,
         partition_by=["state"],
     )
-    append_new_rows(files.where(kind.names_file()).select(*_FILE_KEY), register_path, _FILE_KEY)
+    append_new_rows(files.where(kind.names_file()).select(*FILE_KEY), register_path, FILE_KEY)
     return records.drop("state")

@@ -9,12 +9,13 @@ from cartlens.operators.cleaning import parse_timestamps
 from cartlens.operators.features import is_delivered, purchase_month
 from cartlens.operators.joins import order_lines
 from cartlens.operators.landing import ORDER_FILES, parse_records, valid_records
+from cartlens.plans.ingest import FILE_KEY, unseen_files
 from cartlens.plans.publishing import Outputs
 from cartlens.runtime import checkpoint
 from cartlens.schemas import ORDER_KEY, ORDERS, PURCHASED_AT, SCHEMAS, TIME_COLUMNS
 from cartlens.sources.files import Location
 from cartlens.sources.merge_table import MergeTable
-from cartlens.sources.parquet import replace_partitions
+from cartlens.sources.parquet import append_new_rows, replace_partitions
 
 _STATE = [column for column in SCHEMAS[ORDERS].names if column not in ORDER_KEY]
 
@@ -31,6 +32,7 @@ class OrderTable:
 
     def __init__(self, spark: SparkSession, outputs: Outputs):
         self._table = MergeTable(spark, outputs.table("orders"), ORDER_KEY, self._latest_states)
+        self._register_path = outputs.table("orders_merged_files")
 
     def load_export(self, orders: DataFrame) -> None:
         """Store the full export, unapproved orders included, unless that has been done."""
@@ -42,6 +44,17 @@ class OrderTable:
         records = valid_records(parse_records(files, ORDER_FILES))
         self._merge(f"files-{batch_id}", records.withColumnRenamed("file_name", "source_file"))
 
+    def merge_new_files(self, files: DataFrame) -> None:
+        """Merge the files that no earlier call has, as a batch named after them; parse no other.
+
+        They are registered last, so a call that was cut short is completed by the next one.
+        """
+        new_files = unseen_files(files, self._register_path)
+        count, digest = new_files.agg(F.count("*"), F.bit_xor(F.xxhash64(*FILE_KEY))).first()
+        if count:
+            self.merge_files(new_files, f"{count}-{digest}")
+            append_new_rows(new_files.select(FILE_KEY), self._register_path, FILE_KEY)
+
     def read(self) -> DataFrame:
         """Every order with its ``source_file`` and its ``outcome`` against the export."""
         outcome = (

@@ -1,7 +1,5 @@
 """Dropped CSV files: checking them, loading them, and applying them to stored tables."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.operators.landing import ORDER_FILES, REVIEW_FILES, infer_schemas
@@ -42,14 +40,18 @@ def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 def _updated_orders(spark: SparkSession, data_dir: str, outputs: Outputs) -> OrderTable:
     exports, orders = ParquetExports(spark, data_dir), OrderTable(spark, outputs)
     orders.load_export(exports[ORDERS])
-    # The folder may have gained files since an earlier run, so each run is a batch of its own.
-    orders.merge_files(exports[LANDING_FILES], batch_id=uuid.uuid4().hex)
+    orders.merge_new_files(exports[LANDING_FILES])
     return orders
 
 
 def upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the dropped order files into the stored order table, and return that table."""
-    return _updated_orders(spark, data_dir, Outputs.at(spark, output_dir)).read()
+    """Merge the dropped order files into the stored order table, and return that table.
+
+    An ``output_dir`` also gets the plain Parquet copy ``current_orders``, for other tools to read.
+    """
+    outputs = Outputs.at(spark, output_dir)
+    orders = _updated_orders(spark, data_dir, outputs).read()
+    return outputs.store(orders, "current_orders") if output_dir else orders
 
 
 def restate_monthly_revenue(

@@ -19,6 +19,13 @@ def test_upsert_keeps_each_orders_latest_state(spark, exports_dir):
     assert_rows(landing.upsert_orders(spark, exports_dir), by_hand.upserted_orders(exports_dir))
 
 
+def test_a_rerun_merges_no_file_again_and_leaves_a_plain_copy(spark, awkward_dir, outputs):
+    for _ in range(2):
+        landing.upsert_orders(spark, awkward_dir, outputs.root)
+        assert len(list(Path(outputs.table("orders/commits")).glob("*.json"))) == 2
+    assert_rows(spark.read.parquet(outputs.table("current_orders")), by_hand.upserted_orders(awkward_dir))
+
+
 def test_arrival_order_and_resent_files_do_not_matter(spark, awkward_dir, outputs):
     exports, orders = ParquetExports(spark, awkward_dir), OrderTable(spark, outputs)
     files, newer = exports[LANDING_FILES], F.day("written_at") > 2
