@@ -73,10 +73,14 @@ def fill_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def drop_duplicate_rows(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
     """Keep one of each set of equal rows, nulls counting as equal.
 
-    Pass ``key`` where rows that share it are known to be copies. Spark then reads only the columns
-    that later steps use, instead of all of them for the comparison.
+    Pass ``key`` where rows that share it are known to be copies. A stream then remembers only the
+    key. A table is grouped by the key and its text columns: Spark can carry the other columns along in
+    a hash table, or leave them unread if nothing uses them, but it would sort to carry text.
     """
-    return df.dropDuplicates(list(key)) if key else df.distinct()
+    if not key:
+        return df.distinct()
+    texts = [] if df.isStreaming else [name for name, kind in df.dtypes if kind == "string"]
+    return df.dropDuplicates(list(dict.fromkeys([*key, *texts])))
 
 
 def _is_zero_payment() -> Column:

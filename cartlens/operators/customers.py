@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.measures import money_sum, percent
 from cartlens.functions.times import elapsed_days, month_label, month_number
-from cartlens.operators.joins import customer_orders, ensure_customer_identity
+from cartlens.operators.columns import project_columns
+from cartlens.operators.joins import align_on_key, customer_orders, ensure_customer_identity
 from cartlens.operators.ordering import first_rows_per_group, with_running
 from cartlens.operators.profiling import histogram
 from cartlens.operators.revenue import with_share
@@ -110,7 +111,7 @@ def churn_summary(segments: DataFrame) -> DataFrame:
 
 def compare_segments(segments: DataFrame, published: DataFrame) -> DataFrame:
     """Each person's segment next to their published one, marking where the two differ."""
-    other = published.select(PERSON, F.col("segment").alias("published_segment"))
+    other = project_columns(published, [PERSON, "segment"], rename={"segment": "published_segment"})
     return (
         segments.select(PERSON, *MEASURES, "rfm_score", "segment")
         .join(other, PERSON, "left")
@@ -124,12 +125,15 @@ def segment_migration(order_totals: DataFrame, days: int = 90) -> DataFrame:
     cut = purchases.select(F.max(PURCHASED_AT) - F.make_dt_interval(F.lit(days))).scalar()
     now, before = concurrently(
         purchases.sparkSession,
-        lambda: rfm_segments(purchases),
-        lambda: rfm_segments(purchases.where(F.col(PURCHASED_AT) <= cut)),
+        lambda: rfm_segments(purchases, "lines"),
+        lambda: rfm_segments(purchases.where(F.col(PURCHASED_AT) <= cut), "lines"),
     )
+    stands = [
+        project_columns(segments, [PERSON, "segment"], rename={"segment": f"segment_{when}"})
+        for when, segments in (("now", now), ("before", before))
+    ]
     moves = (
-        now.select(PERSON, F.col("segment").alias("segment_now"))
-        .join(before.select(PERSON, F.col("segment").alias("segment_before")), PERSON, "left")
+        align_on_key(stands, PERSON)
         .fillna({"segment_before": NEW_CUSTOMER})
         .groupBy("segment_before", "segment_now")
         .agg(F.count("*").alias("people"))

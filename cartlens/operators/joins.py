@@ -115,11 +115,12 @@ def build_master(inputs: MasterInputs) -> DataFrame:
 
     The table fans out: an order with two payments shows each of its prices twice.
 
-    Lookups on other keys happen while rows are still narrow. The remaining joins all use
-    ``order_id`` and share one partitioning, so the wide rows are never shuffled.
+    Lookups on other keys happen while rows are still narrow, and the items join last, so the wide
+    rows are never shuffled. Each join on ``order_id`` reads fresh shuffles, which lets Spark split an
+    order with very many items, payments or reviews whatever the session's settings.
     """
-    lines = order_lines(inputs.order_side(), inputs.item_side())
-    wide = attach_reviews(lines.join(inputs.payments, "order_id"), inputs.reviews)
+    paid = splittable(inputs.order_side(), "order_id").join(inputs.payments, "order_id")
+    wide = order_lines(attach_reviews(splittable(paid, "order_id"), inputs.reviews), inputs.item_side())
     return with_line_features(wide.select(_columns_of(*inputs)))
 
 

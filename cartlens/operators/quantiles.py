@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from fractions import Fraction
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -135,6 +136,33 @@ def _cell_at(cells: Sequence[_Cell], position: int) -> _Cell:
     return cells[bisect_right(cells, position, key=lambda cell: cell.start) - 1]
 
 
+def nearby_keys(keys: DataFrame, positions: Sequence[int], slack: int) -> list[bytes]:
+    """For each ascending position, a key that lies at most ``slack`` places after it.
+
+    ``keys`` has one binary column without repeats. All keys are counted by range instead of sorted:
+    a range that holds a position is cut by the next two bytes, until it is narrow enough.
+    """
+    values = keys.toDF("value").withColumn("column", F.lit("key"))
+    value = F.col("value")
+    cells = _lay_out("key", 0, _histogram(values, F.lit(0)).get("key", [])) * len(positions)
+    while wide := list(dict.fromkeys(cell for cell in cells if cell.count > slack + 1)):
+        prefixes = (
+            F.when(value.between(cell.low, cell.high), F.substring(value, 1, _shared_bytes(cell) + 2))
+            for cell in wide
+        )
+        parts = _histogram(values, F.coalesce(*prefixes))["key"]
+        finer = {
+            cell: _lay_out("key", cell.start, (part for part in parts if cell.low <= part[0] <= cell.high))
+            for cell in wide
+        }
+        cells = [_cell_at(finer.get(cell, [cell]), position) for cell, position in zip(cells, positions)]
+    return [cell.high for cell in cells]
+
+
+def _shared_bytes(cell: _Cell) -> int:
+    return len(commonprefix([cell.low, cell.high]))
+
+
 def exact_quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, list[Fraction | None]]:

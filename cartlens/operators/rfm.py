@@ -6,6 +6,7 @@ ranking: four exact edges each decide their scores.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,13 @@ from pyspark.sql import functions as F
 from cartlens.functions.measures import money_sum, ratio
 from cartlens.functions.times import elapsed_days
 from cartlens.operators.ordering import rank_first
-from cartlens.operators.quantiles import Number, bucket_by_edges, edge_positions, order_statistics
+from cartlens.operators.quantiles import (
+    Number,
+    bucket_by_edges,
+    edge_positions,
+    nearby_keys,
+    order_statistics,
+)
 from cartlens.runtime import checkpoint
 from cartlens.schemas import PERSON, PURCHASED_AT
 
@@ -35,14 +42,17 @@ SEGMENT_ACTIONS = {
 
 MEASURES = ("recency", "frequency", "monetary")
 
+# What frequency counts: the rows, the distinct orders, or the ``lines`` of rows that are order totals.
+type Frequency = Literal["rows", "orders", "lines"]
 
-def rfm_metrics(lines: DataFrame, distinct_orders: bool = False) -> DataFrame:
-    """Per person with a known purchase time: ``last_purchase``, ``frequency`` and ``monetary``.
+# How far an estimated frequency edge may lie from the true one, as a share of all people.
+_EDGE_TOLERANCE = 0.002
 
-    Frequency counts the person's lines, or their orders if ``distinct_orders`` is set. Rows that
-    already sum up several lines say how many in a ``lines`` column.
-    """
-    if distinct_orders:
+
+def rfm_metrics(lines: DataFrame, frequency: Frequency = "rows") -> DataFrame:
+    """Per person with a known purchase time: ``last_purchase``, ``frequency`` and ``monetary``."""
+    weight = {"rows": F.lit(1), "orders": F.lit(1), "lines": F.col("lines")}[frequency]
+    if frequency == "orders":
         lines = lines.groupBy(PERSON, "order_id").agg(
             F.max(PURCHASED_AT).alias(PURCHASED_AT), F.sum("price").alias("price")
         )
@@ -50,7 +60,7 @@ def rfm_metrics(lines: DataFrame, distinct_orders: bool = False) -> DataFrame:
         lines.groupBy(PERSON)
         .agg(
             F.max(PURCHASED_AT).alias("last_purchase"),
-            F.sum("lines" if "lines" in lines.columns else F.lit(1)).alias("frequency"),
+            F.sum(weight).alias("frequency"),
             money_sum("price").alias("monetary"),
         )
         .dropna(subset=[PERSON, "last_purchase"])
@@ -117,34 +127,27 @@ def segment_people(metrics: DataFrame) -> DataFrame:
     return scored.withColumn("churn_probability", risk)
 
 
-def rfm_segments(lines: DataFrame, distinct_orders: bool = False) -> DataFrame:
+def rfm_segments(lines: DataFrame, frequency: Frequency = "rows") -> DataFrame:
     """Segment the buyers of any table of order lines."""
-    return segment_people(rfm_metrics(lines, distinct_orders))
+    return segment_people(rfm_metrics(lines, frequency))
 
 
-def estimated_segments(lines: DataFrame, ranked_people: int = 1_000_000) -> DataFrame:
-    """Segment every buyer from estimated score edges, without sorting all of them.
+def estimated_segments(lines: DataFrame, frequency: Frequency = "rows") -> DataFrame:
+    """Segment every buyer from score edges that are estimated over all of them, without a sort.
 
     Recency and spend edges come from quantile sketches. No sketch orders by a number and then an
-    id, so the frequency edges come from ranking about ``ranked_people`` people drawn at random.
-    With a million, an edge's standard error is at most 0.05% of all people.
+    id, so the frequency edges come from counting people by ranges of the two as one binary key.
     """
-    people = recency_days(checkpoint(rfm_metrics(lines)))
+    people = recency_days(checkpoint(rfm_metrics(lines, frequency)))
     fifths = [edge / SCORE_LEVELS for edge in range(1, SCORE_LEVELS)]
     count, recency_edges, monetary_edges = people.agg(
         F.count("*"), F.percentile_approx("recency", fifths), F.percentile_approx("monetary", fifths)
     ).first()
 
-    drawn = people.select("frequency", PERSON).sample(ranked_people / max(count, ranked_people), 42)
-    ranked = rank_first(drawn, "frequency", PERSON)
-    positions = edge_positions(ranked.count(), SCORE_LEVELS)
-    at_position = {
-        rank - 1: F.struct(F.lit(frequency).cast("long"), F.lit(person))
-        for frequency, person, rank in ranked.where((F.col("rank") - 1).isin(positions)).collect()
-    }
-    standing = F.struct(F.col("frequency").alias("col1"), F.col(PERSON).alias("col2"))
-    frequency_score = bucket_by_edges(standing, [at_position[position] for position in positions])
-    return rfm_scores(people, recency_edges or [], frequency_score, monetary_edges or [])
+    standing = F.concat(F.unhex(F.lpad(F.hex("frequency"), 16, "0")), F.col(PERSON).cast("binary"))
+    positions = edge_positions(count, SCORE_LEVELS)
+    edges = nearby_keys(people.select(standing), positions, int(count * _EDGE_TOLERANCE))
+    return rfm_scores(people, recency_edges or [], bucket_by_edges(standing, edges), monetary_edges or [])
 
 
 def recommend_actions(

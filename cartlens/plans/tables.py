@@ -17,6 +17,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.operators import cleaning, joins, rfm
+from cartlens.operators.columns import project_columns
 from cartlens.operators.joins import MasterInputs
 from cartlens.operators.outliers import Bounds, filter_iqr, find_bounds
 from cartlens.runtime import concurrently
@@ -150,9 +151,15 @@ class RefreshTables(DerivedTables):
             return joins.build_master(self.master_inputs)
         return self._stored_master
 
-    def store_master(self, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Join the master table once. From now on, the copy that ``store`` returns is used."""
-        self._stored_master = store(self.master)
+    def master_with(self, *columns: str) -> DataFrame:
+        """Some columns of ``master``. Repeated orders are removed without reading a status in vain."""
+        unused = {"order_status"} - {*columns}
+        orders = cleaning.clean_orders(project_columns(self.exports[ORDERS], drop=sorted(unused)))
+        return joins.build_master(self.master_inputs._replace(orders=orders)).select(*columns)
+
+    def store_master(self, store: Callable[[DataFrame], DataFrame], *columns: str) -> DataFrame:
+        """Join the master table, or some of its columns, once. From now on the stored copy is used."""
+        self._stored_master = store(self.master_with(*columns) if columns else self.master)
         return self._stored_master
 
     @cached_property
@@ -162,7 +169,9 @@ class RefreshTables(DerivedTables):
 
     @cached_property
     def segments(self) -> DataFrame:
-        return rfm.rfm_segments(self.master_totals if self._stored_master is None else self._stored_master)
+        if self._stored_master is None:
+            return rfm.rfm_segments(self.master_totals, "lines")
+        return rfm.rfm_segments(self._stored_master)
 
     def cleaned_exports(self) -> dict[str, DataFrame]:
         catalogue = joins.translate_categories(self.exports[PRODUCTS], self.exports[TRANSLATIONS])
@@ -201,7 +210,7 @@ class StudyTables(DerivedTables):
 
     @cached_property
     def recommendations(self) -> DataFrame:
-        return rfm.recommend_actions(rfm.rfm_segments(self.customer_order_totals))
+        return rfm.recommend_actions(rfm.rfm_segments(self.customer_order_totals, "lines"))
 
     @cached_property
     def unlabelled_master(self) -> DataFrame:

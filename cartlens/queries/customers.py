@@ -1,18 +1,22 @@
 """Customer segments, recommendations and purchase behaviour."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.ml import clusters
-from cartlens.operators import customers, rfm
+from cartlens.ml import clusters, suggestions
+from cartlens.operators import customers, joins, rfm
 from cartlens.operators.cleaning import filter_equals
 from cartlens.plans import charts
 from cartlens.plans.publishing import RFM_TABLE, Outputs
 from cartlens.plans.study import RECOMMENDATIONS_EXTRACT
 from cartlens.plans.tables import RefreshTables, StudyTables
-from cartlens.runtime import checkpoint, concurrently
-from cartlens.schemas import ENGLISH_CATEGORY, PERSON, PURCHASED_AT
+from cartlens.runtime import checkpoint, concurrently, union_labelled
+from cartlens.schemas import ENGLISH_CATEGORY, ITEMS, PERSON, PURCHASED_AT
 from cartlens.sources.csv import export_csv
 
+logger = logging.getLogger(__name__)
+
 
 def rfm_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score and segment every customer on the master table, and store the customer table."""
@@ -50,9 +54,29 @@ def customer_recommendations(
     return recommendations
 
 
+def personal_product_suggestions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store five new products for every customer, and return the test of that method.
+
+    The test withholds each person's last product. Its hit rate is stored beside that of best sellers.
+    """
+    refresh, outputs = RefreshTables.from_parquet(spark, data_dir), Outputs.at(spark, output_dir)
+    owned = suggestions.owned_products(joins.order_lines(refresh.customer_orders, refresh.exports[ITEMS]))
+    tested, baseline, _ = concurrently(
+        spark,
+        lambda: checkpoint(suggestions.held_out_suggestions(owned)),
+        lambda: checkpoint(suggestions.hit_rate(suggestions.held_out_suggestions(owned, personalised=False))),
+        lambda: outputs.store(suggestions.suggest_products(owned), "product_suggestions"),
+    )
+    rates = union_labelled({"personalised": suggestions.hit_rate(tested), "best sellers": baseline}, "method")
+    logger.info("Hit rates: %s", outputs.store(rates, "suggestion_hit_rates").collect())
+    return tested
+
+
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's scores and segment from estimated edges, for very large customer bases."""
-    return rfm.estimated_segments(StudyTables.from_parquet(spark, data_dir).customer_order_totals)
+    return rfm.estimated_segments(StudyTables.from_parquet(spark, data_dir).customer_order_totals, "lines")
 
 
 def rfm_without_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +84,7 @@ def rfm_without_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh = RefreshTables.from_parquet(spark, data_dir)
     inflated, actual = refresh.master_totals, refresh.customer_order_totals
     corrected, published = concurrently(
-        spark, lambda: rfm.rfm_segments(actual, distinct_orders=True), lambda: rfm.rfm_segments(inflated)
+        spark, lambda: rfm.rfm_segments(actual, "orders"), lambda: rfm.rfm_segments(inflated, "lines")
     )
     return customers.compare_segments(corrected, published)
 
@@ -72,8 +96,8 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best-selling categories of each segment in each state, for regional campaigns."""
-    master = RefreshTables.from_parquet(spark, data_dir).master
-    lines = checkpoint(master.select(PERSON, PURCHASED_AT, "price", "customer_state", ENGLISH_CATEGORY))
+    refresh = RefreshTables.from_parquet(spark, data_dir)
+    lines = checkpoint(refresh.master_with(PERSON, PURCHASED_AT, "price", "customer_state", ENGLISH_CATEGORY))
     return customers.segment_top_categories(lines, rfm.rfm_segments(lines))
 
 

@@ -9,8 +9,7 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The master table joins on order_id three times in a row. Without this, Spark leaves a hot
-    # order in one task rather than add a shuffle between those joins.
+    # Also split a skewed join when a later step on the same key then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",

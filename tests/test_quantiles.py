@@ -78,3 +78,11 @@ def test_sketched_quartiles_stay_within_their_rank_error(spark):
     report = outliers.estimated_bounds_report(values, "x").first()
     assert report.value_count == report.rows_kept == count
     assert (report.q1, report.q3) == pytest.approx((0.25 * count, 0.75 * count), abs=0.001 * count)
+
+
+@pytest.mark.parametrize("slack", [0, 20])
+def test_nearby_keys_lie_within_their_slack(spark, slack):
+    keys = sorted({b"", b"\xff\x00", *(b"a" * n for n in range(6)), *(b"shared-%d" % n for n in range(900))})
+    positions = [0, 3, 400, 401, len(keys) - 1]
+    found = quantiles.nearby_keys(table(spark, "key binary", *zip(keys)), positions, slack)
+    assert all(0 <= keys.index(key) - position <= slack for key, position in zip(found, positions, strict=True))

@@ -13,7 +13,9 @@ from cartlens.sources.jdbc import Database
 from cartlens.sources.parquet import ParquetExports
 from tests.support import data_dir
 
+# Thresholds for small data in a session that lacks the library's recommended settings.
 EAGER_SKEW_HANDLING = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
 }
@@ -34,11 +36,19 @@ def plan_of(capsys):
 
 
 def test_price_bounds_and_column_choice_reach_the_scans(spark, exports, plan_of):
-    plan = plan_of(RefreshTables(spark, exports).master.select("customer_state", "price"))
+    tables = RefreshTables(spark, exports)
+    plan = plan_of(tables.master_with("customer_state", "price"))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(price.*LessThanOrEqual\(price", plan)
     read_columns = " ".join(re.findall("ReadSchema: .*", plan))
     for unused in ("review_comment_message", "freight_value", "order_status", "product_weight_g"):
         assert unused not in read_columns
+    selected = " ".join(re.findall("ReadSchema: .*", plan_of(tables.master.select("customer_state", "price"))))
+    assert selected.replace("order_status:string,", "") == read_columns
+
+
+def test_the_master_table_removes_repeats_without_sorting(spark, exports, plan_of):
+    plan = plan_of(RefreshTables(spark, exports).master)
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
 def test_keeping_valid_records_does_not_repeat_the_parsing(exports, plan_of):
@@ -47,16 +57,24 @@ def test_keeping_valid_records_does_not_repeat_the_parsing(exports, plan_of):
     assert splits == [3, 3]
 
 
-@pytest.mark.parametrize("table", ["master", "order_lines", "customer_lines"])
-def test_one_huge_order_is_joined_by_many_tasks(spark, exports, as_if_large, table):
+@pytest.mark.parametrize(
+    ("table", "flooded", "number"),
+    [
+        ("master", "items", "order_item_id"),
+        ("master", "payments", "payment_sequential"),
+        ("order_lines", "items", "order_item_id"),
+        ("customer_lines", "items", "order_item_id"),
+    ],
+)
+def test_one_huge_order_is_joined_by_many_tasks(spark, exports, as_if_large, table, flooded, number):
     hot_rows = 80_000
     line = RefreshTables(spark, exports).master.first()
-    constants = {name: F.lit(line[name]) for name in ("order_id", "product_id", "seller_id", "price")}
-    flood = spark.range(100, hot_rows).select(F.col("id").cast("int").alias("order_item_id"))
     tables = RefreshTables(spark, exports)
-    tables.items = tables.items.unionByName(
-        runtime.checkpoint(flood.withColumns(constants)), allowMissingColumns=True
-    )
+    rows = getattr(tables, flooded)
+    names = {"order_id", "product_id", "seller_id", "price"} & {*rows.columns}
+    flood = spark.range(100, hot_rows).select(F.col("id").cast("int").alias(number))
+    flood = runtime.checkpoint(flood.withColumns({name: F.lit(line[name]) for name in names}))
+    setattr(tables, flooded, rows.unionByName(flood, allowMissingColumns=True))
     with temporary_settings(spark, EAGER_SKEW_HANDLING):
         joined = runtime.checkpoint(getattr(tables, table).withColumn("task", F.spark_partition_id()))
     rows_per_task = [rows for _, rows in joined.groupBy("task").count().collect()]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlens import schemas
-from cartlens.ml.clusters import rfm_clusters
+from cartlens.ml.clusters import NotConvergedError, rfm_clusters
 from cartlens.operators import joins, rfm
 from cartlens.plans.tables import RefreshTables, StudyTables
 from cartlens.queries import customers
@@ -78,13 +78,22 @@ def test_estimated_scores_keep_the_exact_measures(spark, exports_dir):
     assert_scores_near_their_ranks(estimated.toPandas())
 
 
-def test_estimated_scores_hold_when_only_some_people_are_ranked(spark):
+def test_estimated_scores_hold_for_many_people_with_similar_ids(spark):
     lines = spark.range(240_000).select(
         F.concat(F.lit("a-long-shared-prefix-"), F.col("id") % 200_000).alias(PERSON),
         F.date_from_unix_date((F.col("id") * 31 % 700).cast("int")).cast("timestamp_ntz").alias(PURCHASED_AT),
         (F.col("id") * 7919 % 9973).alias("price"),
     )
-    assert_scores_near_their_ranks(rfm.estimated_segments(lines, ranked_people=120_000).toPandas())
+    assert_scores_near_their_ranks(rfm.estimated_segments(lines).toPandas())
+
+
+def test_a_column_named_lines_counts_only_on_request(spark):
+    totals = spark.sql(
+        f"SELECT 'p' AS {PERSON}, order_id, TIMESTAMP_NTZ '2024-01-01' AS {PURCHASED_AT}, 1 AS price, lines "
+        "FROM VALUES ('a', 3), ('a', 4), ('b', 5) AS totals(order_id, lines)"
+    )
+    counted = [rfm.rfm_metrics(totals, by).first().frequency for by in ("orders", "rows", "lines")]
+    assert counted == [2, 3, 12]
 
 
 def test_clusters_have_converged(spark, exports_dir):
@@ -110,3 +119,12 @@ def test_few_distinct_points_each_get_a_cluster(spark, distinct_points):
     clustered = rfm_clusters(table(spark, schema, *rows))
     assert clustered.select("cluster").distinct().count() == distinct_points
     assert column(clustered, "distance") == pytest.approx([0] * len(rows), abs=1e-9)
+
+
+def test_clusters_that_have_not_settled_are_refused(spark, monkeypatch):
+    monkeypatch.setattr("cartlens.ml.clusters._MAX_ITERATIONS", 1)
+    monkeypatch.setattr("cartlens.ml.clusters._MAX_STARTS", 2)
+    rows = [(f"p{number}", "Regular", number, number % 7, number % 11) for number in range(50)]
+    schema = f"{PERSON} string, segment string, recency bigint, frequency bigint, monetary bigint"
+    with pytest.raises(NotConvergedError):
+        rfm_clusters(table(spark, schema, *rows))
