@@ -4,15 +4,17 @@ import argparse
 import inspect
 import logging
 import signal
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from cartlens.ml.forests import MissingModelError
+from cartlens.ml.forests import ForestTooLargeError, MissingModelError
+from cartlens.plans.outside_exports import load_outside_exports, load_totals
 from cartlens.plans.publishing import Outputs
+from cartlens.plans.reexports import ReexportWatcher
 from cartlens.plans.refresh import RefreshOptions, run_refresh
 from cartlens.plans.study import run_study
 from cartlens.plans.tables import RefreshTables, StudyTables
@@ -29,7 +31,7 @@ from cartlens.queries import (
 )
 from cartlens.schemas import ITEMS, LANDING_FILES, ORDERS, PAYMENTS
 from cartlens.session import build_session
-from cartlens.sources.csv import InputError
+from cartlens.sources.csv import OUTSIDE_MARKERS, InputError
 from cartlens.sources.jdbc import Database
 from cartlens.streaming.arrivals import ArrivalWatcher
 from cartlens.streaming.churn import ChurnScores
@@ -59,15 +61,16 @@ def _refresh_options(spark: SparkSession, args: argparse.Namespace) -> RefreshOp
     return RefreshOptions(Database.from_settings(spark), args.models, args.strict_times)
 
 
-def _wait_for(running: StreamingQuery) -> None:
-    """Wait for a stream, stopping it on Ctrl-C or a termination request."""
+@contextmanager
+def _stop_signal() -> Iterator[Event]:
+    """An event that Ctrl-C or a termination request sets inside the block."""
     stop_request = Event()
     handlers = {
         number: signal.signal(number, lambda *_: stop_request.set())
         for number in (signal.SIGINT, signal.SIGTERM)
     }
     try:
-        run_until_stopped(running, stop_request)
+        yield stop_request
     finally:
         for number, handler in handlers.items():
             signal.signal(number, handler)
@@ -83,7 +86,25 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rerun the refresh whenever CSV files arrive in the input's table folders."""
     options = _refresh_options(spark, args)
     watcher = ArrivalWatcher(spark, args.input, args.output, lambda: _period(args), options)
-    _wait_for(watcher.start(args.interval))
+    with _stop_signal() as stop_request:
+        run_until_stopped(watcher.start(args.interval), stop_request)
+
+
+def mirror(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rerun the refresh whenever a full export <table>.csv in the input folder is replaced."""
+    options = _refresh_options(spark, args)
+    watcher = ReexportWatcher(spark, args.input, args.output, lambda: _period(args), options)
+    with _stop_signal() as stop_request:
+        if args.every:
+            watcher.watch(args.every, stop_request)
+        else:
+            watcher.catch_up()
+
+
+def load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn CSV exports from other systems into Parquet exports, reading their markers as null."""
+    totals = load_totals(load_outside_exports(spark, args.input, args.output, args.markers))
+    totals.show(totals.count(), truncate=False)
 
 
 def study(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -123,33 +144,45 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         case _:
             raise SystemExit("regional-revenue needs --exports; churn-scores also needs --models.")
     sources = [read_export_stream(spark, f"{args.input}/{table}", table) for table in tables]
-    _wait_for(job.start(*sources, interval=args.interval))
+    with _stop_signal() as stop_request:
+        run_until_stopped(job.start(*sources, interval=args.interval), stop_request)
+    if args.copy:
+        outputs.store(job.read(), f"results/{args.name}")
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cartlens", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
     commands = {}
-    for job in (refresh, watch, study, score, query, stream):
+    for job in (refresh, watch, mirror, load, study, score, query, stream):
         commands[job] = subparsers.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         commands[job].set_defaults(job=job)
         commands[job].add_argument("--input", required=True, help="folder to read from")
         commands[job].add_argument("--output", required=True, help="folder to write to")
 
-    for job in (refresh, watch):
+    for job in (refresh, watch, mirror):
         commands[job].add_argument("--period", help="report period as yyyy-MM (default: this month)")
         commands[job].add_argument(
             "--strict-times", action="store_true", help="stop at any unreadable time"
         )
-    for job in (refresh, watch, score, stream):
+    for job in (refresh, watch, mirror, score, stream):
         commands[job].add_argument("--models", required=job is score, help="folder of saved models")
     for job in (watch, stream):
         commands[job].add_argument(
             "--interval", help="keep polling, e.g. every '30 seconds' (default: catch up and stop)"
         )
+    commands[mirror].add_argument(
+        "--every", type=float, metavar="SECONDS", help="keep polling (default: catch up and stop)"
+    )
+    commands[load].add_argument(
+        "--markers", nargs="*", default=OUTSIDE_MARKERS, help="fields that mean null (default: the usual ones)"
+    )
     commands[query].add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
     commands[stream].add_argument("name", choices=STREAMS)
     commands[stream].add_argument("--exports", help="folder of the Parquet exports that stay fixed")
+    commands[stream].add_argument(
+        "--copy", action="store_true", help="on stopping, store the table as plain Parquet for other tools"
+    )
     return parser
 
 
@@ -159,5 +192,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("cartlens").setLevel(logging.INFO)
     try:
         args.job(build_session(f"cartlens-{args.job.__name__}"), args)
-    except (InputError, MissingModelError, UnreadableTimeError) as error:
+    except (ForestTooLargeError, InputError, MissingModelError, UnreadableTimeError) as error:
         raise SystemExit(f"cartlens: {error}") from error

@@ -1,24 +1,33 @@
 """The batch jobs end to end, from CSV files as a sender writes them."""
 
+import os
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartlens import cli
+from cartlens.ml.experiments import Holdout
+from cartlens.ml.preparation import model_frame
 from cartlens.plans.customer_totals import CustomerTotals
 from cartlens.plans.publishing import MASTER_TABLE, RFM_TABLE, database_control_totals
-from cartlens.plans.refresh import RefreshOptions, run_refresh
-from cartlens.plans.study import run_study
-from cartlens.plans.tables import RefreshTables
+from cartlens.plans.reexports import ReexportWatcher
+from cartlens.plans.refresh import RefreshOptions, refresh, run_refresh
+from cartlens.plans.study import RECOMMENDATIONS_EXTRACT, run_study
+from cartlens.plans.tables import RefreshTables, StudyTables
 from cartlens.plans.validation import UnreadableTimeError
-from cartlens.queries.publishing import insight_narrative
-from cartlens.queries.sql import statement
-from cartlens.schemas import LINE_KEY, STUDY_INPUTS
+from cartlens.queries.customers import customer_recommendations
+from cartlens.queries.models import score_with_saved_models
+from cartlens.queries.publishing import backfill_monthly_reports, insight_narrative
+from cartlens.queries.sql import expand, statement
+from cartlens.schemas import ITEMS, LINE_KEY, SELLERS, STUDY_INPUTS
 from cartlens.sources.csv import InputError, read_csv_table, read_extract
 from cartlens.sources.jdbc import Database
+from cartlens.sources.parquet import ParquetExports
+from cartlens.sources.reports import write_report_snapshot
 from tests.awkward import awkward_exports, write_csv
-from tests.support import SMALL_FOREST, assert_matches_sql, assert_rows, column, connect
+from tests.support import SMALL_FOREST, assert_matches_sql, assert_rows, column, connect, data_dir
 
 PERIOD = "2024-09"
 
@@ -61,6 +70,89 @@ def test_a_refresh_scores_lines_and_outlives_its_database(spark, input_dir, outp
     assert_rows(scored.select(LINE_KEY), result.master.select(LINE_KEY).collect())
 
 
+def test_a_refresh_scores_as_the_study_does_also_without_a_category(spark, outputs):
+    folder = data_dir("sf0.001")
+    telling = F.expr("if(product_category_name = 'unknown', 12, 1)")
+    master = StudyTables.from_parquet(spark, folder).master.withColumn("order_month", telling)
+    Holdout(model_frame(master)).train_and_save_all(outputs.models, SMALL_FOREST)
+    refresh(spark, ParquetExports(spark, folder), outputs, PERIOD, RefreshOptions(model_dir=outputs.models))
+
+    refreshed = {row[:4]: row for row in spark.read.parquet(outputs.table("scored_lines")).collect()}
+    studied = score_with_saved_models(spark, folder, model_dir=outputs.models).collect()
+    shared = [row for row in studied if row[:4] in refreshed]
+    assert any(row.demand_prediction > 6 for row in shared)
+    assert_rows([refreshed[row[:4]] for row in shared], shared)
+
+
+def test_a_reexport_replaces_its_table(spark, input_dir, awkward_dir, outputs):
+    def restarted():
+        return ReexportWatcher(spark, str(input_dir), outputs.root, lambda: PERIOD)
+
+    exports, items_file = awkward_exports(), input_dir / f"{ITEMS}.csv"
+    write_csv(ITEMS, exports[ITEMS][::2], items_file)
+    (input_dir / "sellers.csv").rename(input_dir / "sellers again.csv")
+    assert restarted().catch_up() is None
+    assert [entry.name for entry in Path(outputs.root).iterdir()] == ["stream_state"]
+
+    write_csv(SELLERS, exports[SELLERS], input_dir / "sellers.csv")
+    stop_request = Event()
+    ReexportWatcher(spark, str(input_dir), outputs.root, lambda: stop_request.set() or PERIOD).watch(
+        0.01, stop_request
+    )
+    half_the_rows = spark.read.parquet(outputs.table(MASTER_TABLE)).count()
+    write_csv(ITEMS, exports[ITEMS], input_dir / "more items.csv")
+    assert restarted().catch_up() is None
+
+    write_csv(ITEMS, exports[ITEMS], items_file)
+    os.utime(items_file, (0, 0))
+    result = restarted().catch_up()
+    assert 0 < half_the_rows < result.master.count()
+    assert_matches_sql(result.facts, awkward_dir, statement("insight_facts"))
+
+
+def test_outside_exports_are_loaded_with_the_given_markers(spark, input_dir, tmp_path):
+    rows = [("a", "?", "?", "NA"), ("b", 7, " ?", "")]
+    write_csv(SELLERS, rows, input_dir / "sellers.csv")
+    cli.main(["load", "--input", str(input_dir), "--output", str(tmp_path / "typed"), "--markers", "?"])
+    loaded = ParquetExports(spark, str(tmp_path / "typed"))
+    assert_rows(loaded[SELLERS], [("a", None, None, "NA"), rows[1]])
+    assert_rows(loaded[ITEMS], awkward_exports()[ITEMS])
+
+
+def test_each_past_report_is_that_of_the_orders_purchased_by_then(spark, awkward_dir, outputs):
+    write_report_snapshot(spark.range(1), outputs.report("insight_facts"), "1999-01")
+    facts = backfill_monthly_reports(spark, awkward_dir, outputs.root).collect()
+    assert Path(outputs.report("insight_facts/report_period=1999-01/_SUCCESS")).exists()
+
+    month = "strftime(order_purchase_timestamp, '%Y-%m')"
+    periods = expand(f"SELECT DISTINCT {month} AS period FROM ${{clean_orders}} WHERE period IS NOT NULL")
+    assert_rows([row[:1] for row in facts], connect(awkward_dir).sql(periods).fetchall())
+    for period, master_rows, *figures in facts:
+        duck = connect(awkward_dir)
+        duck.execute(expand(f"CREATE TABLE by_then AS FROM ${{parsed_orders}} WHERE {month} <= '{period}'"))
+        for name in ("shop_orders", "order_items", "order_payments"):
+            duck.execute(f"CREATE TEMP TABLE {name} AS FROM {name} SEMI JOIN by_then USING (order_id)")
+        assert master_rows == len(duck.sql(statement("build_master_table")))
+        assert_rows([figures], [row[1:] for row in duck.sql(statement("insight_facts")).fetchall()])
+        assert_rows(
+            duck.read_parquet(outputs.report(f"datasets/report_period={period}/*.parquet"))
+            .select("dataset, label, amount, position")
+            .fetchall(),
+            [row[1:] for row in duck.sql(statement("monthly_report_snapshot")).fetchall()],
+        )
+
+
+def test_without_purchases_there_are_no_past_reports(spark, empty_dir):
+    reports = backfill_monthly_reports(spark, empty_dir)
+    assert reports.columns[:3] == ["report_period", "master_rows", "total_revenue"] and reports.isEmpty()
+
+
+def test_recommendations_are_exported(spark, awkward_dir, outputs):
+    schema = customer_recommendations(spark, awkward_dir, outputs.root).schema
+    exported = read_csv_table(spark, outputs.extract(RECOMMENDATIONS_EXTRACT), schema)
+    assert_matches_sql(exported, awkward_dir, statement("customer_recommendations"))
+
+
 @pytest.mark.parametrize("sellers", [None, "seller_id,seller_city\ns,x\n"])
 def test_nothing_is_published_from_incomplete_input(spark, input_dir, outputs, sellers):
     if sellers is None:
@@ -100,6 +192,9 @@ def test_the_study_stores_all_its_findings(spark, input_dir, awkward_dir, output
         assert_matches_sql(stored, awkward_dir, statement(name))
     for published, name in ((MASTER_TABLE, "study_master_table"), (RFM_TABLE, "customer_recommendations")):
         assert_matches_sql(spark.table(f"business.{published}"), awkward_dir, statement(name))
+    schema = spark.table(f"business.{RFM_TABLE}").schema
+    exported = read_csv_table(spark, outputs.extract(RECOMMENDATIONS_EXTRACT), schema)
+    assert_matches_sql(exported, awkward_dir, statement("customer_recommendations"))
 
     duck = connect(awkward_dir)
     assert_rows([summary[:9]], duck.sql(statement("study_totals")).fetchall())
