@@ -35,8 +35,10 @@ _FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo related replies reply share sharing side sidebar "
     "signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-# Classes such as has-sidebar or tag-social describe an element without saying what it is.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with|without)[-_]\S*")
+# Classes such as has-sidebar, tag-social or post-header hold such a word without marking furniture.
+_HARMLESS_CLASS = re.compile(
+    r"(?<!\S)(?:(?:category|has|is|no|tag|with|without)[-_]\S*|(?:article|entry|post|story)[-_]+header)"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ARTICLE_TAGS = frozenset(["article", "main"])
 _LAYOUT_TAGS = _ARTICLE_TAGS | {"center", "div", "form", "section", "td"}
@@ -129,7 +131,7 @@ def _is_furniture(path: TagPath, wraps_page: bool) -> bool:
         return not (path.tag == "form" and wraps_page)
     if wraps_page or not path.names:
         return False
-    words = _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", path.names))
+    words = _NAME_WORD.findall(_HARMLESS_CLASS.sub("", path.names))
     return not _FURNITURE_WORDS.isdisjoint(word.lower() for word in words)
 
 

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cartlens.llm import queries
+from cartlens.llm.__main__ import main
 from cartlens.llm.html_blocks import parse_page
 from cartlens.llm.main_text import extract_main_text, main_text
 from tests.llm.corpus import plan_of, prose, sample
@@ -35,7 +35,8 @@ LAYOUTS = {
         <section id="comments">{each("<article><p>{}</p></article>", LINES[3:])}</section></main>
         <aside><p>{LINES[4]}</p></aside><form><p>Sign up, now!</p><button>Go</button></form>""",
     "named boxes": f"""<div class="cookie-notice"><p>{LINES[5]}</p></div><div class="page has-sidebar">
-        <div class="content"><h1>{TITLE}</h1>{BODY}<div class="adBox">Buy this, today.</div></div>
+        <div class="content"><div class="post-header"><h1>{TITLE}</h1></div>{BODY}
+        <div class="adBox">Buy this, today.</div></div>
         <div id="sidebar2">{each("<p>{}</p>", LINES[3:])}</div></div>""",
     "nameless boxes": f"""<div class="xa">{MENU}</div><div class="xb"><div class="xc"><h1>{TITLE}</h1>
         <div class="xd">{BODY}</div></div><div class="xe"><p>{LINES[3]}</p></div>
@@ -106,11 +107,12 @@ def test_odd_rows_and_clashing_columns(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
-def test_the_sample_gives_exactly_its_article_elements(spark):
+def test_the_sample_gives_exactly_its_article_elements(spark, tmp_path):
     expected = []
     for row in sample("pages", "sf0.01"):
         article = re.search("<article>(.*)</article>", row["html"], re.DOTALL)[1]
         blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article))
         text = "\n".join(filter(None, blocks))
         expected.append((row["page_id"], row["url"], text, len(text)))
-    assert_rows(queries.page_texts(spark, data_dir("sf0.01")), expected)
+    main(["page_texts", data_dir("sf0.01"), str(tmp_path / "texts")])
+    assert_rows(spark.read.parquet(str(tmp_path / "texts")), expected)
