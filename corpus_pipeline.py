@@ -6,10 +6,13 @@ stage before it kept. The filters return their input's columns unchanged, extra
 empty table passes through every stage as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.llm import language, queries, rule_ensemble, simhash
 from cartlens.runtime import fresh_folder
+from cartlens.session import build_session
 from cartlens.sources.parquet import replace_table
 
 
@@ -50,3 +53,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = replace_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("cartlens-corpus"), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
