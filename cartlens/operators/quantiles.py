@@ -136,6 +136,26 @@ def _cell_at(cells: Sequence[_Cell], position: int) -> _Cell:
     return cells[bisect_right(cells, position, key=lambda cell: cell.start) - 1]
 
 
+def bin_starts(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
+    """Per column, the least value of each of at most ``bins`` bins with about equally many rows.
+
+    This takes one pass and, unlike a sketch, does not depend on the order of the rows.
+    """
+
+    def starts(cells: list[_Cell]) -> list[float]:
+        """A frequent value takes one bin, and the rows after it share out the bins that are left."""
+        count, firsts = sum(cell.count for cell in cells), cells[:1]
+        for place, cell in enumerate(cells[1:], start=1):
+            left = bins - len(firsts)
+            is_full = (cell.start - firsts[-1].start) * (left + 1) >= count - firsts[-1].start
+            if is_full or len(cells) - place <= left:
+                firsts.append(cell)
+        return [float(cell.low) for cell in firsts]
+
+    values = df.unpivot([], list(columns), "column", "value").dropna(subset="value")
+    return {column: starts(cells) for column, cells in _coarse_cells(values, columns).items()}
+
+
 def nearby_keys(keys: DataFrame, positions: Sequence[int], slack: int) -> list[bytes]:
     """For each ascending position, a key that lies at most ``slack`` places after it.
 

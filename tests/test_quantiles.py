@@ -86,3 +86,9 @@ def test_nearby_keys_lie_within_their_slack(spark, slack):
     positions = [0, 3, 400, 401, len(keys) - 1]
     found = quantiles.nearby_keys(table(spark, "key binary", *zip(keys)), positions, slack)
     assert all(0 <= keys.index(key) - position <= slack for key, position in zip(found, positions, strict=True))
+
+
+def test_bins_share_out_the_rows_after_a_frequent_value(spark):
+    rows = [(0, 7, None)] * 90 + [(number, number % 2, None) for number in range(1, 10)]
+    found = quantiles.bin_starts(table(spark, "many int, few int, none int", *rows), ["many", "few", "none"], 4)
+    assert found == {"many": [0, 1, 4, 7], "few": [0, 1, 7], "none": []}
