@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from cartlens.session import temporary_settings
 from cartlens.sources import jdbc
 from cartlens.sources.catalog import publish_tables
-from cartlens.sources.csv import OUTSIDE_MARKERS, InputError, export_csv, read_csv_table, survey_files
+from cartlens.sources.csv import OUTSIDE_MARKERS, InputError, export_csv, read_csv_table, scan_layouts
 from cartlens.sources.files import Location
 from cartlens.sources.jdbc import Database, LoadError, read_jdbc_query, write_jdbc
 from cartlens.sources.merge_table import MergeTable
@@ -64,7 +64,7 @@ def test_a_file_without_multi_line_records_is_split_over_tasks(spark, tmp_path,
 
 def test_headers_are_found_without_sorting_the_lines(spark, tmp_path, capsys):
     (tmp_path / "a.csv").write_text("item_name,price\npen,1\n")
-    survey_files(spark, [str(tmp_path)]).explain()
+    scan_layouts(spark, [str(tmp_path)]).explain()
     plan = capsys.readouterr().out
     assert "HashAggregate" in plan and "Sort" not in plan
 
