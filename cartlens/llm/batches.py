@@ -68,6 +68,23 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """``argsort`` for unsigned 64-bit hashes, several times as fast.
+
+    The hashes are sorted as plain numbers with their places in the low bits. The few that those bits
+    would have told apart are put right by a stable sort, which is linear on nearly sorted input.
+    """
+    low_bits = len(hashes).bit_length()
+    tagged = hashes >> low_bits << low_bits | np.arange(len(hashes), dtype=np.uint64)
+    if (tagged[1:] < tagged[:-1]).any():
+        tagged.sort()
+    order = (tagged & ((1 << low_bits) - 1)).view(np.int64)
+    nearly_sorted = hashes.take(order)
+    if (nearly_sorted[1:] < nearly_sorted[:-1]).any():
+        return order.take(np.argsort(nearly_sorted, kind="stable"))
+    return order
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings or binaries back to back, and the offsets of the values."""
     values = values.cast(pa.large_binary())

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from cartlens.llm.batches import byte_spans, run_starts
+from cartlens.llm.batches import byte_spans, hash_order, offsets_of, run_starts
 from cartlens.llm.columns import scratch_tables, text_or_empty
 from cartlens.llm.messages import MESSAGE, Inbox, deliver, message_batch, pack, scatter, unpack, with_keys
 from cartlens.llm.ngrams import BackoffAutomaton, Ngrams, Smoothing, TokenBlock
@@ -37,7 +37,7 @@ _MODEL, _BLOCK_WORDS, _BLOCK_TOKENS = -1, -2, -1
 # blocks are large rows, of which a batch should hold few.
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "15m",
     "parquet.block.size": str(8 << 20),
     "parquet.page.size.row.check.min": "1",
 }
@@ -47,7 +47,7 @@ _STEP_SETTINGS = {
 class WorkSizes:
     """How much one task holds at a time. No result depends on these."""
 
-    block_bytes: int = 7 << 20
+    block_bytes: int = 4 << 20
     shard_ngrams: int = 1 << 20
 
 
@@ -119,7 +119,7 @@ def score_texts(
         blocks = texts.mapInArrow(partial(_make_blocks, sizes=sizes), block_type)
         number = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 1)
         blocks = store(blocks.withColumn("block", number))
-        tokens = blocks.agg(F.sum("size")).first()[0] or 0
+        block_count, tokens = blocks.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
         shards = max(tokens // 2, model_rows) // sizes.shard_ngrams + 1
         mail = [
             blocks.select("block", F.lit(_BLOCK_WORDS), "words"),
@@ -128,7 +128,7 @@ def score_texts(
         ]
         mail = union_all(part.toDF("receiver", "sender", "payload") for part in mail)
         read = partial(_read_block, shards=shards, smoothing=Smoothing(train_tokens, vocabulary, discount))
-        scores = deliver(mail, shards, read, f"block long, place int, {_SCORES}")
+        scores = deliver(mail, block_count + 1, read, f"block long, place int, {_SCORES}")
         keys = blocks.select("block", F.posexplode("keys").alias("place", "key"))
         scored = checkpoint(keys.join(scores, ["block", "place"]))
     total = F.lit(train_tokens).cast("long").alias("train_tokens")
@@ -158,9 +158,12 @@ def _send_counts(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for span in byte_spans(batch["text"], sizes.block_bytes):
-            *shorter, ngrams = TokenBlock.of(batch["text"][span]).ngrams(length)
-            histories = shorter[-1].keys[ngrams.histories] if shorter else ngrams.histories
-            yield scatter(0, shards, ngrams.keys, histories, ngrams.counts)
+            block = TokenBlock.of(batch["text"][span])
+            keys, places, counts = block.count(length)
+            histories = np.zeros_like(keys)
+            if length > 1:
+                histories = block.keys_by_place(length - 1).take(places[offsets_of(counts)[:-1]] - 1)
+            yield scatter(0, shards, keys, histories, counts)
 
 
 def _add_up(_: int, inbox: Inbox, length: int, min_count: int, sizes: WorkSizes) -> Iterator[pa.RecordBatch]:
@@ -168,7 +171,7 @@ def _add_up(_: int, inbox: Inbox, length: int, min_count: int, sizes: WorkSizes)
 
     def merged(tables: list[np.ndarray]) -> np.ndarray:
         keys, histories, counts = np.concatenate(tables, axis=1)
-        order = np.argsort(keys)
+        order = hash_order(keys)
         starts = run_starts(keys[order])
         firsts = order[starts]
         return np.stack([keys[firsts], histories[firsts], np.add.reduceat(counts[order], starts)])
@@ -201,8 +204,8 @@ def _send_model(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.R
 def _send_requests(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, words, tokens in zip(*batch.columns):
-            *_, ngrams = _token_block(unpack(words.as_py()), unpack(tokens.as_py())).ngrams(length)
-            yield scatter(block.as_py(), shards, ngrams.keys)
+            keys, *_ = _token_block(unpack(words.as_py()), unpack(tokens.as_py())).count(length)
+            yield scatter(block.as_py(), shards, keys)
 
 
 def _answer(shard: int, inbox: Inbox, first_sender: int) -> Iterator[pa.RecordBatch]:
@@ -212,7 +215,7 @@ def _answer(shard: int, inbox: Inbox, first_sender: int) -> Iterator[pa.RecordBa
     for sender, own in groupby(inbox, lambda message: message[0]):
         table = np.concatenate([with_keys(part) for _, part in own], axis=1)
         if sender == _MODEL:
-            model = np.concatenate([table.take(np.argsort(table[0]), axis=1), model], axis=1)
+            model = np.concatenate([table.take(hash_order(table[0]), axis=1), model], axis=1)
         else:
             found = model.take(np.searchsorted(model[0], table[0]), axis=1)
             yield message_batch([sender], first_sender + shard, [pack(found[1:] * (found[0] == table[0]))])
@@ -236,7 +239,7 @@ def _read_block(number: int, inbox: Inbox, shards: int, smoothing: Smoothing) ->
 
 
 def _in_block_order(ngrams: Ngrams, answers: np.ndarray) -> tuple[Ngrams, np.ndarray]:
-    order = np.argsort(ngrams.keys)
+    order = hash_order(ngrams.keys)
     for figure in answers:
         figure[order] = figure.copy()
     return ngrams, answers

@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.batches import run_starts
+from cartlens.llm.batches import hash_order, run_starts
 
 MESSAGE = "receiver long, sender long, payload binary"
 
@@ -22,14 +22,25 @@ Inbox = Iterator[tuple[int, np.ndarray]]
 
 
 def pack(table: np.ndarray) -> bytes:
-    """Compress a matrix of unsigned 64-bit numbers, with equally significant bytes side by side."""
-    planes = np.ascontiguousarray(table, "<u8").view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1)
-    return bytes([len(table)]) + zstandard.compress(np.ascontiguousarray(planes), 1)
+    """Compress a matrix of unsigned numbers, with a row's equally significant bytes side by side.
+
+    A header gives the number of rows, and how many bytes the largest number of each one takes.
+    """
+    table = np.ascontiguousarray(table, "<u8")
+    widths = [(int(largest).bit_length() + 7) // 8 or 1 for largest in table.max(axis=1)]
+    digits = table.view(np.uint8).reshape(*table.shape, 8)
+    planes = np.concatenate([row[:, byte] for row, width in zip(digits, widths) for byte in range(width)])
+    return bytes([len(widths), *widths]) + zstandard.compress(planes, 1)
 
 
 def unpack(payload: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(payload[1:]), np.uint8).reshape(payload[0], 8, -1)
-    return np.stack([planes[:, byte] for byte in range(8)], axis=2).view("<u8")[:, :, 0]
+    widths, packed = payload[1 : payload[0] + 1], payload[payload[0] + 1 :]
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(sum(widths), -1)
+    digits = np.zeros((len(widths), planes.shape[1], 8), np.uint8)
+    places = ((row, byte) for row, width in enumerate(widths) for byte in range(width))
+    for (row, byte), plane in zip(places, planes):
+        digits[row, :, byte] = plane
+    return digits.view("<u8")[:, :, 0]
 
 
 def message_batch(receivers: list[int], sender: int, payloads: list[bytes]) -> pa.RecordBatch:
@@ -40,7 +51,7 @@ def message_batch(receivers: list[int], sender: int, payloads: list[bytes]) -> p
 
 def scatter(sender: int, shards: int, keys: np.ndarray, *figures: np.ndarray) -> pa.RecordBatch:
     """Send each key with its figures to the shard that owns its range of hashes, in key order."""
-    order = np.argsort(keys)
+    order = hash_order(keys)
     table = np.stack([column.astype(np.uint64, copy=False).take(order) for column in (keys, *figures)])
     owners = (table[0] >> 32) * shards >> 32
     starts = run_starts(owners)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-from cartlens.llm.batches import offsets_of, split_words
+from cartlens.llm.batches import hash_order, offsets_of, run_starts, split_words
 
 END = 0
 ROOT = 0
@@ -28,7 +28,6 @@ class Ngrams(NamedTuple):
     """
 
     keys: np.ndarray
-    counts: np.ndarray
     labels: np.ndarray
     histories: np.ndarray
     suffixes: np.ndarray
@@ -51,27 +50,41 @@ class TokenBlock(NamedTuple):
         hashes = np.fromiter(map(xxh64_intdigest, [b"", *coded.dictionary.to_numpy(False)]), np.uint64)
         return cls(hashes, np.insert(coded.indices.to_numpy() + 1, offsets_of(word_counts), END))
 
+    def count(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The keys of the distinct n-grams of one length, the places where they end, and their counts.
+
+        The places are grouped by n-gram; single tokens come without. No n-gram spans two texts.
+        """
+        if length == 1:
+            return self.words, np.empty(0, int), np.bincount(self.tokens[1:], minlength=len(self.words))
+        whole = np.arange(len(self.tokens)) >= length - 1
+        for back in range(1, length - 1):
+            whole[back:] &= self.tokens[:-back] != END
+        places = np.flatnonzero(whole)
+        keys = self.keys_by_place(length)
+        places = places.take(hash_order(keys.take(places)))
+        keys = keys.take(places)
+        starts = run_starts(keys)
+        return keys[starts], places, np.diff(starts, append=len(keys))
+
+    def keys_by_place(self, length: int) -> np.ndarray:
+        """The key of the ``length`` tokens that end at each place."""
+        keys = hashes = self.words.take(self.tokens)
+        for _ in range(1, length):
+            keys = np.roll((keys ^ (keys >> 29)) * _MIXER, 1) + hashes
+        return keys
+
     def ngrams(self, order: int) -> Iterator[Ngrams]:
-        """The n-grams of each length up to ``order``. None reaches from one text into the next."""
-        size = len(self.words)
-        root = np.zeros(size, np.int32)
-        level = Ngrams(self.words, np.bincount(self.tokens[1:], minlength=size), np.arange(size), root, root)
-        yield level
+        """The n-grams of each length up to ``order``, linked to those one shorter."""
+        root = np.zeros(len(self.words), np.int32)
+        yield Ngrams(self.words, np.arange(len(root)), root, root)
         ending_at = self.tokens
-        continues = np.ones(len(self.tokens), bool)
-        for _ in range(1, order):
-            places = np.flatnonzero(continues[:-1]) + 1
-            pairs = ending_at[places - 1].astype(np.int64) * size + self.tokens[places]
-            pairs, numbers, counts = np.unique(pairs, return_inverse=True, return_counts=True)
-            histories, labels = (part.astype(np.int32) for part in np.divmod(pairs, size))
-            suffixes = np.empty(len(pairs), np.int32)
-            suffixes[numbers] = ending_at[places]
-            keys = ((level.keys ^ (level.keys >> 29)) * _MIXER)[histories] + self.words[labels]
-            level = Ngrams(keys, counts, labels, histories, suffixes)
-            yield level
-            ending_at = np.full(len(self.tokens), -1, np.int32)
-            ending_at[places] = numbers
-            continues = (ending_at >= 0) & (self.tokens != END)
+        for length in range(2, order + 1):
+            keys, places, counts = self.count(length)
+            ends = places[offsets_of(counts)[:-1]]
+            yield Ngrams(keys, self.tokens.take(ends), ending_at.take(ends - 1), ending_at.take(ends))
+            ending_at = np.empty_like(self.tokens)
+            ending_at[places] = np.repeat(np.arange(len(keys), dtype=np.int32), counts)
 
     def sum_by_text(self, values: np.ndarray) -> np.ndarray:
         """Add up one value per place in the stream over the words and the end of each text."""

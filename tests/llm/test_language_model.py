@@ -5,9 +5,12 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cartlens.llm import queries
+from cartlens.llm.batches import hash_order
 from cartlens.llm.language_model import WorkSizes, fit_ngram_model, score_texts
 from cartlens.llm.messages import scatter, unpack, with_keys
 from cartlens.llm.statements import UNIGRAM_SCORES_SQL
@@ -81,6 +84,12 @@ def test_empty_tables(spark):
     assert_rows(scored, [(0, 1, 0, 0, 0.0, 0.0), (1, 3, 0, 0, 0.0, 0.0)])
 
 
+@given(st.lists(st.integers(0, 2**64 - 1) | st.integers(2**63, 2**63 + 9)))
+def test_hashes_that_differ_only_in_their_low_bits_are_ordered_too(values):
+    hashes = np.array(values, np.uint64)
+    assert hash_order(hashes).tolist() == np.argsort(hashes, kind="stable").tolist()
+
+
 def test_scattered_keys_arrive_in_order_and_in_under_seven_bytes():
     keys = np.random.default_rng(0).integers(2**64, size=200_000, dtype=np.uint64)
     sent = scatter(5, 7, keys, np.arange(len(keys)) % 2)
