@@ -68,21 +68,27 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def hash_order(hashes: np.ndarray) -> np.ndarray:
-    """``argsort`` for unsigned 64-bit hashes, several times as fast.
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray | slice]:
+    """Unsigned 64-bit hashes in ascending order, and the index that puts them so.
 
-    The hashes are sorted as plain numbers with their places in the low bits. The few that those bits
-    would have told apart are put right by a stable sort, which is linear on nearly sorted input.
+    They are sorted as plain numbers with their places in the low bits, which is several times as fast
+    as ``argsort``. The few that those bits would have told apart are put right by a stable sort.
     """
-    low_bits = len(hashes).bit_length()
-    tagged = hashes >> low_bits << low_bits | np.arange(len(hashes), dtype=np.uint64)
-    if (tagged[1:] < tagged[:-1]).any():
-        tagged.sort()
-    order = (tagged & ((1 << low_bits) - 1)).view(np.int64)
-    nearly_sorted = hashes.take(order)
-    if (nearly_sorted[1:] < nearly_sorted[:-1]).any():
-        return order.take(np.argsort(nearly_sorted, kind="stable"))
-    return order
+    if _ascends(hashes):
+        return hashes, slice(None)
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = hashes & ~low_bits
+    order |= np.arange(len(hashes), dtype=np.uint32)
+    order.sort()
+    order &= low_bits
+    order = order.view(np.int64)
+    hashes = hashes.take(order)
+    repair = slice(None) if _ascends(hashes) else np.argsort(hashes, kind="stable")
+    return hashes[repair], order[repair]
+
+
+def _ascends(values: np.ndarray) -> bool:
+    return bool((values[:-1] <= values[1:]).all())
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ shared out by their own hash, so frequent words and phrases crowd no task.
 Tokens are lower-cased words and one end per text. Tokens and n-grams are told apart by 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -20,14 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from cartlens.llm.batches import byte_spans, hash_order, offsets_of, run_starts
+from cartlens.llm.batches import byte_spans, run_starts, sort_hashes
 from cartlens.llm.columns import scratch_tables, text_or_empty
 from cartlens.llm.messages import MESSAGE, Inbox, deliver, message_batch, pack, scatter, unpack, with_keys
-from cartlens.llm.ngrams import BackoffAutomaton, Ngrams, Smoothing, TokenBlock
+from cartlens.llm.ngrams import BackoffAutomaton, Smoothing, TokenBlock
 from cartlens.runtime import checkpoint, union_all
 from cartlens.session import temporary_settings
 
-_COUNTS = "key long, history long, count long"
+_COUNTS = "length long, key long, history long, count long"
 _FIGURES = ("count", "followers", "followed")
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 # Senders that come before all blocks and shards, whose numbers are not negative.
@@ -78,14 +78,17 @@ def fit_ngram_model(
     # Prose has about one token in six bytes.
     shards = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // 6 // sizes.shard_ngrams + 1
     add_up = partial(_add_up, min_count=min_count, sizes=sizes)
-    levels = []
+    # Each length is a shuffle of its own, to spare disk. Single tokens are few and go with the pairs.
+    steps = [*((length,) for length in range(order, 2, -1)), (2, 1)[-order:]]
+    levels, longer = [], None
     with temporary_settings(spark, _STEP_SETTINGS), scratch_tables(spark, "ngram-counts") as store:
-        longer = None
-        for length in range(order, 0, -1):
-            sent = texts.mapInArrow(partial(_send_counts, length=length, shards=shards, sizes=sizes), MESSAGE)
-            counts = store(deliver(sent, shards, partial(add_up, length=length), _COUNTS))
-            levels.append(checkpoint(_with_followers(counts, longer)).withColumn("length", F.lit(length)))
-            longer = counts
+        for lengths in steps:
+            sent = texts.mapInArrow(partial(_send_counts, lengths=lengths, shards=shards, sizes=sizes), MESSAGE)
+            counted = store(deliver(sent, shards, add_up, _COUNTS))
+            for length in lengths:
+                counts = counted.where(F.col("length") == length)
+                levels.append(checkpoint(_with_followers(counts, longer)).withColumn("length", F.lit(length)))
+                longer = counts
     return NgramModel(union_all(levels), order)
 
 
@@ -154,37 +157,35 @@ def _look_up(blocks: DataFrame, model: NgramModel, length: int, shards: int) ->
 
 
 def _send_counts(
-    batches: Iterator[pa.RecordBatch], length: int, shards: int, sizes: WorkSizes
+    batches: Iterator[pa.RecordBatch], lengths: Sequence[int], shards: int, sizes: WorkSizes
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for span in byte_spans(batch["text"], sizes.block_bytes):
             block = TokenBlock.of(batch["text"][span])
-            keys, places, counts = block.count(length)
-            histories = np.zeros_like(keys)
-            if length > 1:
-                histories = block.keys_by_place(length - 1).take(places[offsets_of(counts)[:-1]] - 1)
-            yield scatter(0, shards, keys, histories, counts)
+            for length in lengths:
+                yield scatter(length, shards, *block.counts(length))
 
 
-def _add_up(_: int, inbox: Inbox, length: int, min_count: int, sizes: WorkSizes) -> Iterator[pa.RecordBatch]:
-    """Total one shard's counts, merging on the way so that memory follows its distinct n-grams."""
+def _add_up(_: int, inbox: Inbox, min_count: int, sizes: WorkSizes) -> Iterator[pa.RecordBatch]:
+    """Total one shard's counts, whose senders are their lengths. Memory follows the distinct n-grams."""
 
-    def merged(tables: list[np.ndarray]) -> np.ndarray:
+    def merged(tables: list[np.ndarray], least: int = 1) -> np.ndarray:
         keys, histories, counts = np.concatenate(tables, axis=1)
-        order = hash_order(keys)
-        starts = run_starts(keys[order])
-        firsts = order[starts]
-        return np.stack([keys[firsts], histories[firsts], np.add.reduceat(counts[order], starts)])
-
-    tables, unmerged = [], 0
-    for _, table in inbox:
-        tables.append(with_keys(table))
-        unmerged += table.shape[1]
-        if unmerged > sizes.shard_ngrams:
-            tables, unmerged = [merged(tables)], 0
-    totals = merged(tables).view(np.int64)
-    kept = totals[2] >= (min_count if length > 1 else 1)
-    yield pa.record_batch([column[kept] for column in totals], ["key", "history", "count"])
+        keys, order = sort_hashes(keys)
+        starts = run_starts(keys)
+        totals = np.add.reduceat(counts[order], starts)
+        kept = np.flatnonzero(totals >= least)
+        return np.stack([keys[starts[kept]], histories[order][starts[kept]], totals[kept]])
+
+    for length, own in groupby(inbox, lambda message: message[0]):
+        tables, unmerged = [], 0
+        for _, table in own:
+            tables.append(with_keys(table))
+            unmerged += table.shape[1]
+            if unmerged > sizes.shard_ngrams:
+                tables, unmerged = [merged(tables)], 0
+        totals = merged(tables, min_count if length > 1 else 1).view(np.int64)
+        yield pa.record_batch([np.full(totals.shape[1], length), *totals], ["length", "key", "history", "count"])
 
 
 def _make_blocks(batches: Iterator[pa.RecordBatch], sizes: WorkSizes) -> Iterator[pa.RecordBatch]:
@@ -192,7 +193,7 @@ def _make_blocks(batches: Iterator[pa.RecordBatch], sizes: WorkSizes) -> Iterato
         for span in byte_spans(batch["text"], sizes.block_bytes):
             words, tokens = TokenBlock.of(batch["text"][span])
             keys = pa.ListArray.from_arrays([0, span.stop - span.start], batch["key"][span])
-            packed = {"words": [pack(words[None])], "tokens": [pack(tokens[None])]}
+            packed = {"words": [pack([words])], "tokens": [pack([tokens])]}
             yield pa.record_batch({"size": [len(tokens)], **packed, "keys": keys})
 
 
@@ -204,7 +205,7 @@ def _send_model(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.R
 def _send_requests(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, words, tokens in zip(*batch.columns):
-            keys, *_ = _token_block(unpack(words.as_py()), unpack(tokens.as_py())).count(length)
+            keys = _token_block(unpack(words.as_py()), unpack(tokens.as_py())).keys(length)
             yield scatter(block.as_py(), shards, keys)
 
 
@@ -215,7 +216,7 @@ def _answer(shard: int, inbox: Inbox, first_sender: int) -> Iterator[pa.RecordBa
     for sender, own in groupby(inbox, lambda message: message[0]):
         table = np.concatenate([with_keys(part) for _, part in own], axis=1)
         if sender == _MODEL:
-            model = np.concatenate([table.take(hash_order(table[0]), axis=1), model], axis=1)
+            model = np.ascontiguousarray(np.hstack([table[:, sort_hashes(table[0])[1]], model]))
         else:
             found = model.take(np.searchsorted(model[0], table[0]), axis=1)
             yield message_batch([sender], first_sender + shard, [pack(found[1:] * (found[0] == table[0]))])
@@ -225,8 +226,12 @@ def _read_block(number: int, inbox: Inbox, shards: int, smoothing: Smoothing) ->
     block = _token_block(next(inbox)[1], next(inbox)[1])
     by_length = groupby(inbox, lambda message: message[0] // shards)
     answers = [np.concatenate([table for _, table in own], axis=1) for _, own in by_length]
-    levels = [_in_block_order(*level) for level in zip(block.ngrams(len(answers)), answers)]
-    word_counts = levels[0][1][0]
+    # Answers come in key order, which the block's longer n-grams have too, but not its words.
+    answers[0][:, sort_hashes(block.words)[1]] = answers[0].copy()
+    word_counts = answers[0][0]
+    known = [np.flatnonzero(counts) for counts, *_ in answers[1:]]
+    figures = [answers[0], *(table.take(chosen, axis=1) for table, chosen in zip(answers[1:], known))]
+    levels = zip(block.ngrams(known), figures)
     per_token = {
         "n_tokens": np.ones(len(block.tokens), bool),
         "n_known": (word_counts > 0)[block.tokens],
@@ -238,12 +243,5 @@ def _read_block(number: int, inbox: Inbox, shards: int, smoothing: Smoothing) ->
     yield pa.record_batch({"block": np.full(len(places), number), "place": places, **sums})
 
 
-def _in_block_order(ngrams: Ngrams, answers: np.ndarray) -> tuple[Ngrams, np.ndarray]:
-    order = hash_order(ngrams.keys)
-    for figure in answers:
-        figure[order] = figure.copy()
-    return ngrams, answers
-
-
 def _token_block(words: np.ndarray, tokens: np.ndarray) -> TokenBlock:
     return TokenBlock(words[0], tokens[0].astype(np.int32))

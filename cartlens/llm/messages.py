@@ -4,8 +4,8 @@ A shuffled row costs some twenty bytes, and a corpus has more n-grams than words
 delta-coded, the keys that one sender has for one receiver take under six bytes each.
 """
 
-from collections.abc import Callable, Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -14,22 +14,21 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.batches import hash_order, run_starts
+from cartlens.llm.batches import sort_hashes
 
 MESSAGE = "receiver long, sender long, payload binary"
 
 Inbox = Iterator[tuple[int, np.ndarray]]
 
 
-def pack(table: np.ndarray) -> bytes:
-    """Compress a matrix of unsigned numbers, with a row's equally significant bytes side by side.
+def pack(rows: Sequence[np.ndarray]) -> bytes:
+    """Compress equally long rows of numbers from 0 up, with equally significant bytes side by side.
 
     A header gives the number of rows, and how many bytes the largest number of each one takes.
     """
-    table = np.ascontiguousarray(table, "<u8")
-    widths = [(int(largest).bit_length() + 7) // 8 or 1 for largest in table.max(axis=1)]
-    digits = table.view(np.uint8).reshape(*table.shape, 8)
-    planes = np.concatenate([row[:, byte] for row, width in zip(digits, widths) for byte in range(width)])
+    widths = [(int(row.max()).bit_length() + 7) // 8 or 1 for row in rows]
+    digits = (np.ascontiguousarray(row, "<u8").view(np.uint8) for row in rows)
+    planes = np.concatenate([row[byte::8] for row, width in zip(digits, widths) for byte in range(width)])
     return bytes([len(widths), *widths]) + zstandard.compress(planes, 1)
 
 
@@ -51,15 +50,16 @@ def message_batch(receivers: list[int], sender: int, payloads: list[bytes]) -> p
 
 def scatter(sender: int, shards: int, keys: np.ndarray, *figures: np.ndarray) -> pa.RecordBatch:
     """Send each key with its figures to the shard that owns its range of hashes, in key order."""
-    order = hash_order(keys)
-    table = np.stack([column.astype(np.uint64, copy=False).take(order) for column in (keys, *figures)])
-    owners = (table[0] >> 32) * shards >> 32
-    starts = run_starts(owners)
-    first_keys = table[0, starts]
-    table[0, 1:] = np.diff(table[0])
-    table[0, starts] = first_keys
-    payloads = [pack(part) for part in np.split(table, starts, axis=1)[1:]]
-    return message_batch(owners[starts].tolist(), sender, payloads)
+    keys, order = sort_hashes(keys)
+    figures = [figure[order] for figure in figures]
+    starts = np.searchsorted(keys, np.arange(shards, dtype=np.uint64) * ((2**64 - 1) // shards))
+    payloads = {}
+    for shard, (start, stop) in enumerate(pairwise([*starts.tolist(), len(keys)])):
+        if start < stop:
+            steps = keys[start:stop].copy()
+            steps[1:] -= keys[start : stop - 1]
+            payloads[shard] = pack([steps, *(figure[start:stop] for figure in figures)])
+    return message_batch(list(payloads), sender, list(payloads.values()))
 
 
 def with_keys(table: np.ndarray) -> np.ndarray:

@@ -10,24 +10,35 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-from cartlens.llm.batches import hash_order, offsets_of, run_starts, split_words
+from cartlens.llm.batches import offsets_of, run_starts, sort_hashes, split_words
 
 END = 0
 ROOT = 0
 
-_LANE_TOKENS = 128
+_LANE_TOKENS = 64
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Ngrams(NamedTuple):
-    """The distinct n-grams of one length in a block.
+class Occurrences(NamedTuple):
+    """The n-grams of a block by their ``keys``: 64-bit hashes that are the same in every block.
 
-    ``keys`` are 64-bit hashes, the same in every block, and ``labels`` are the last tokens. Without
-    its last or its first token an n-gram is its history or its suffix; these are places among the
-    n-grams one shorter.
+    ``places`` says where each starts in the stream, and ``firsts`` which ones are the first with their
+    key. ``histories`` holds, by place, the key without the last token.
     """
 
     keys: np.ndarray
+    places: np.ndarray
+    firsts: np.ndarray
+    histories: np.ndarray
+
+
+class Ngrams(NamedTuple):
+    """Distinct n-grams of one length, with their last tokens as ``labels``.
+
+    Without its last or its first token an n-gram is its history or its suffix; these are places among
+    the n-grams one shorter.
+    """
+
     labels: np.ndarray
     histories: np.ndarray
     suffixes: np.ndarray
@@ -50,41 +61,56 @@ class TokenBlock(NamedTuple):
         hashes = np.fromiter(map(xxh64_intdigest, [b"", *coded.dictionary.to_numpy(False)]), np.uint64)
         return cls(hashes, np.insert(coded.indices.to_numpy() + 1, offsets_of(word_counts), END))
 
-    def count(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The keys of the distinct n-grams of one length, the places where they end, and their counts.
+    def occurrences(self, length: int) -> Occurrences:
+        """All n-grams of one length from two up, sorted by key. None spans two texts."""
+        keys = hashes = self.words.take(self.tokens)
+        whole = np.ones(max(len(keys) - length + 1, 0), bool)
+        for step in range(1, length):
+            histories = keys[:-1]
+            keys = histories >> 29
+            keys ^= histories
+            keys *= _MIXER
+            keys += hashes[step:]
+            if step > 1:
+                whole &= self.tokens[step - 1 :][: len(whole)] != END
+        keys, order = sort_hashes(keys)
+        places = np.arange(len(keys)) if isinstance(order, slice) else order
+        if length > 2:
+            whole = whole.take(places)
+            keys, places = keys[whole], places[whole]
+        return Occurrences(keys, places, run_starts(keys), histories)
+
+    def keys(self, length: int) -> np.ndarray:
+        """The keys of the distinct n-grams of one length."""
+        if length == 1:
+            return self.words
+        keys, _, firsts, _ = self.occurrences(length)
+        return keys.take(firsts)
 
-        The places are grouped by n-gram; single tokens come without. No n-gram spans two texts.
-        """
+    def counts(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ``keys``, the keys of their histories, and their counts."""
         if length == 1:
-            return self.words, np.empty(0, int), np.bincount(self.tokens[1:], minlength=len(self.words))
-        whole = np.arange(len(self.tokens)) >= length - 1
-        for back in range(1, length - 1):
-            whole[back:] &= self.tokens[:-back] != END
-        places = np.flatnonzero(whole)
-        keys = self.keys_by_place(length)
-        places = places.take(hash_order(keys.take(places)))
-        keys = keys.take(places)
-        starts = run_starts(keys)
-        return keys[starts], places, np.diff(starts, append=len(keys))
-
-    def keys_by_place(self, length: int) -> np.ndarray:
-        """The key of the ``length`` tokens that end at each place."""
-        keys = hashes = self.words.take(self.tokens)
-        for _ in range(1, length):
-            keys = np.roll((keys ^ (keys >> 29)) * _MIXER, 1) + hashes
-        return keys
+            return self.words, np.zeros_like(self.words), np.bincount(self.tokens[1:], minlength=len(self.words))
+        keys, places, firsts, histories = self.occurrences(length)
+        return keys.take(firsts), histories.take(places.take(firsts)), np.diff(firsts, append=len(keys))
+
+    def ngrams(self, known: list[np.ndarray]) -> Iterator[Ngrams]:
+        """All tokens and then, for each greater length, the n-grams at the ``known`` places of its ``keys``.
 
-    def ngrams(self, order: int) -> Iterator[Ngrams]:
-        """The n-grams of each length up to ``order``, linked to those one shorter."""
+        The history and the suffix of a known n-gram must be known too.
+        """
         root = np.zeros(len(self.words), np.int32)
-        yield Ngrams(self.words, np.arange(len(root)), root, root)
-        ending_at = self.tokens
-        for length in range(2, order + 1):
-            keys, places, counts = self.count(length)
-            ends = places[offsets_of(counts)[:-1]]
-            yield Ngrams(keys, self.tokens.take(ends), ending_at.take(ends - 1), ending_at.take(ends))
-            ending_at = np.empty_like(self.tokens)
-            ending_at[places] = np.repeat(np.arange(len(keys), dtype=np.int32), counts)
+        yield Ngrams(np.arange(len(root)), root, root)
+        starting_at = self.tokens
+        for length, chosen in enumerate(known, start=2):
+            _, places, firsts, _ = self.occurrences(length)
+            starts = places.take(firsts.take(chosen))
+            yield Ngrams(self.tokens[length - 1 :].take(starts), starting_at.take(starts), starting_at[1:].take(starts))
+            if length <= len(known):
+                numbers = np.full(len(firsts), -1, np.int32)
+                numbers[chosen] = np.arange(len(chosen))
+                starting_at = np.empty_like(self.tokens)
+                starting_at[places] = np.repeat(numbers, np.diff(firsts, append=len(places)))
 
     def sum_by_text(self, values: np.ndarray) -> np.ndarray:
         """Add up one value per place in the stream over the words and the end of each text."""
@@ -109,7 +135,8 @@ class BackoffAutomaton:
 
     A state has an arc for each token that the model knows to follow it. For any other token its
     failure arc leads, at the price of the backoff weight, to the state of the next shorter history.
-    ``ROOT``, the empty history, has an arc for every token.
+    ``ROOT``, the empty history, has an arc for every token. Those arcs come first, numbered by their
+    tokens; the others are found by state and token in ``arcs``.
     """
 
     order: int
@@ -123,36 +150,33 @@ class BackoffAutomaton:
     def compile(cls, levels: Iterable[tuple[Ngrams, np.ndarray]], smoothing: Smoothing) -> Self:
         """Build the part of a model's automaton that one block can reach.
 
-        With the block's n-grams of each length come three figures from the model, all 0 where it lacks
-        the n-gram: its count, how many longer n-grams continue it, and their total count.
+        With the n-grams of each length come three figures from the model, all 0 for a token that it
+        lacks: the n-gram's count, how many longer n-grams continue it, and their total count.
         """
         arcs, failures, states = [], [([ROOT], [1.0])], 1
         shorter = None
-        for ngrams, (counts, followers, followed) in levels:
+        for (labels, histories, suffixes), (counts, followers, followed) in levels:
             if shorter is None:
-                known = np.arange(len(counts))
                 sources, targets = np.full((2, len(counts)), ROOT)
                 chances = smoothing.unigram(counts)
             else:
-                known = np.flatnonzero(counts)
-                histories, suffixes = ngrams.histories[known], ngrams.suffixes[known]
                 shorter_counts, shorter_backoffs, shorter_chances, shorter_targets = shorter
-                sources, targets = shorter_targets[histories], shorter_targets[ngrams.suffixes]
-                chances = np.zeros(len(counts))
-                chances[known] = (counts[known] - smoothing.discount) / shorter_counts[histories]
-                chances[known] += shorter_backoffs[histories] * shorter_chances[suffixes]
+                sources, targets = shorter_targets[histories], shorter_targets[suffixes]
+                chances = (counts - smoothing.discount) / shorter_counts[histories]
+                chances += shorter_backoffs[histories] * shorter_chances[suffixes]
             backoffs = 1 - (followed - smoothing.discount * followers) / np.maximum(counts, 1)
             # An n-gram that nothing continues needs no state: its arc leads where its suffix's does.
             opening = np.flatnonzero(followers)
             failures.append((targets[opening], backoffs[opening]))
             targets[opening] = states + np.arange(len(opening))
             states += len(opening)
-            arcs.append((_arc(sources, ngrams.labels[known]), targets[known], chances[known]))
+            arcs.append((_arc(sources, labels), targets, chances))
             shorter = counts, backoffs, chances, targets
         keys, arc_targets, arc_chances = map(np.concatenate, zip(*arcs))
         failure_targets, backoffs = map(np.concatenate, zip(*failures))
+        beyond_root = pd.Index(keys[len(arcs[0][0]) :])
         return cls(
-            len(arcs), pd.Index(keys), arc_targets, np.log10(arc_chances), failure_targets, np.log10(backoffs)
+            len(arcs), beyond_root, arc_targets, np.log10(arc_chances), failure_targets, np.log10(backoffs)
         )
 
     def traverse(self, tokens: np.ndarray) -> np.ndarray:
@@ -166,20 +190,26 @@ class BackoffAutomaton:
         lanes = np.lib.stride_tricks.sliding_window_view(padded, lead + _LANE_TOKENS)[::_LANE_TOKENS]
         states = np.full(len(lanes), ROOT)
         weights = [self._advance(states, labels) for labels in lanes.T.copy()]
-        return np.column_stack(weights[lead:]).ravel()[: len(tokens)]
+        return np.array(weights[lead:]).T.ravel()[: len(tokens)]
 
     def _advance(self, states: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Move every lane's state over its next token, and return the weights of the arcs taken."""
         weights = np.zeros(len(states))
-        waiting = np.arange(len(states))
+        taken = labels.astype(np.int64)
+        root_arcs = len(self.arc_targets) - len(self.arcs)
+        waiting = np.flatnonzero(states != ROOT)
+        here = states.take(waiting)
         while len(waiting):
-            here = states[waiting]
-            arcs = self.arcs.get_indexer(_arc(here, labels[waiting]))
-            failed = arcs < 0
-            weights[waiting] += np.where(failed, self.failure_weights[here], self.arc_weights[arcs])
-            states[waiting] = np.where(failed, self.failure_targets[here], self.arc_targets[arcs])
-            waiting = waiting[failed]
-        return weights
+            arcs = self.arcs.get_indexer(_arc(here, labels.take(waiting)))
+            found, failed = np.flatnonzero(arcs >= 0), np.flatnonzero(arcs < 0)
+            taken[waiting.take(found)] = arcs.take(found) + root_arcs
+            waiting, here = waiting.take(failed), here.take(failed)
+            weights[waiting] += self.failure_weights.take(here)
+            here = self.failure_targets.take(here)
+            above_root = np.flatnonzero(here != ROOT)
+            waiting, here = waiting.take(above_root), here.take(above_root)
+        states[:] = self.arc_targets.take(taken)
+        return weights + self.arc_weights.take(taken)
 
 
 def _arc(states: np.ndarray, labels: np.ndarray) -> np.ndarray:

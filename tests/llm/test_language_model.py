@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cartlens.llm import queries
-from cartlens.llm.batches import hash_order
+from cartlens.llm.batches import sort_hashes
 from cartlens.llm.language_model import WorkSizes, fit_ngram_model, score_texts
 from cartlens.llm.messages import scatter, unpack, with_keys
 from cartlens.llm.statements import UNIGRAM_SCORES_SQL
@@ -87,7 +87,9 @@ def test_empty_tables(spark):
 @given(st.lists(st.integers(0, 2**64 - 1) | st.integers(2**63, 2**63 + 9)))
 def test_hashes_that_differ_only_in_their_low_bits_are_ordered_too(values):
     hashes = np.array(values, np.uint64)
-    assert hash_order(hashes).tolist() == np.argsort(hashes, kind="stable").tolist()
+    ascending, order = sort_hashes(hashes)
+    assert ascending.tolist() == sorted(values)
+    assert np.arange(len(values))[order].tolist() == np.argsort(hashes, kind="stable").tolist()
 
 
 def test_scattered_keys_arrive_in_order_and_in_under_seven_bytes():
