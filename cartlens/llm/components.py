@@ -1,8 +1,8 @@
 """Connected components of a graph that fits on no single machine.
 
 The method is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-neighbour that comes first in a fresh pseudo-random order. Whatever the shape of the graph, each
-pass is expected to remove a fixed share of the nodes. Neighbours are never gathered in a list, so a
+neighbour that comes first in a pseudo-random order. Whatever the shape of the graph, each fresh
+order is expected to remove a fixed share of the nodes. Neighbours are never gathered in a list, so a
 node linked to a third of the graph costs a partial aggregate and a join that Spark can split.
 """
 
@@ -16,6 +16,9 @@ from cartlens.llm.columns import scratch_tables
 from cartlens.operators.spreading import splittable
 from cartlens.runtime import checkpoint
 
+# Under one order a star or a dense group collapses in two or three passes; a new order would only halve it.
+_PASSES_PER_ORDER = 4
+
 
 def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component``: the least ``name`` among the nodes that a node can reach, itself included.
@@ -29,7 +32,7 @@ def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
         for attempt in count():
             if links.isEmpty():
                 break
-            merges.append(store(_first_neighbours(links, attempt)))
+            merges.append(store(_first_neighbours(links, attempt // _PASSES_PER_ORDER)))
             links = store(_simple(_follow(_follow(links, "a", merges[-1]), "b", merges[-1])))
         if not merges:
             return nodes.withColumn("component", F.col("name"))
