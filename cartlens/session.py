@@ -12,6 +12,12 @@ RECOMMENDED_SETTINGS = {
     # Also split a skewed join when a later step on the same key then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs run many short passes over similar plans. Keep their generated code, and compile it without
+    # asking a per-session class loader, over the network, for every class that it names.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression costs several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
