@@ -19,6 +19,8 @@ _BLOCKS = HEADINGS | _names(
     "thead tr ul"
 )
 _BREAKS = _names("br hr")
+_WRAPPERS = _names("ins small span")
+_UNDIVIDED = HEADINGS | {"pre"}
 _IGNORED = _names("area base body col embed head html img input link meta param source track wbr")
 _INVISIBLE = _names("audio button canvas datalist object select svg template video")
 _RAW_TEXT_ENDS = {
@@ -48,13 +50,23 @@ _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 @dataclass(eq=False, slots=True)
 class TagPath:
-    """All block elements that the same tags and classes lead to from the root."""
+    """All block elements that the same tags and classes lead to from the root.
+
+    Named and custom inline elements are steps too, and ``inline_in`` is then the block element around
+    them. A block whose text lies wholly in such elements belongs to the one that holds the most.
+    """
 
     parent: "TagPath | None"
     tag: str
     names: str
+    inline_in: "TagPath | None" = None
     elements: int = 0
 
+    @property
+    def box(self) -> "TagPath":
+        """The path of the nearest block element, which may be this one."""
+        return self.inline_in or self
+
 
 class Block(NamedTuple):
     path: TagPath
@@ -113,38 +125,44 @@ class _Element(NamedTuple):
 
 class _Reader:
     def __init__(self) -> None:
-        root = TagPath(None, "body", "", 1)
+        root = TagPath(None, "body", "", elements=1)
         self.page = Page([root])
         self._stack = [_Element("", root, False, False)]
         self._open_tags = Counter()
         self._paths = {}
         self._parts = []
         self._link_chars = 0
+        self._holders = Counter()
 
     def text(self, raw: str) -> None:
         element = self._stack[-1]
         if not element.hidden:
             self._parts.append(_decoded(raw))
+            if chars := len(self._parts[-1].strip()):
+                self._holders[element.path] += chars
             if element.linked:
                 self._link_chars += len(self._parts[-1])
 
     def end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                self.page.blocks.append(Block(self._stack[-1].path, text, min(self._link_chars, len(text))))
+                box = self._stack[-1].path.box
+                path = box if box in self._holders else max(self._holders, key=self._holders.get)
+                self.page.blocks.append(Block(path, text, min(self._link_chars, len(text))))
             self._parts, self._link_chars = [], 0
+            self._holders.clear()
 
     def open(self, tag: str, attributes: str) -> None:
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         if tag in _BLOCKS:
             self.end_block()
             ended = _IMPLIED_ENDS.get(tag, ())
-            while (around := self._stack[-1].path.tag) == "p" or around in HEADINGS or around in ended:
+            while (around := self._stack[-1].path.box.tag) == "p" or around in HEADINGS or around in ended:
                 self.close(around)
         elif tag == "a":
             self.close(tag)
         _, path, linked, hidden = self._stack[-1]
-        if tag in _BLOCKS:
+        if tag in _BLOCKS or ("-" in tag or tag in _WRAPPERS and values) and path.box.tag not in _UNDIVIDED:
             path = self._step(path, tag, values)
         hidden = hidden or tag in _INVISIBLE or "hidden" in values
         hidden = hidden or "style" in values and bool(_HIDING_STYLE.search(values["style"]))

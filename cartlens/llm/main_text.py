@@ -30,11 +30,14 @@ DEFAULT_THRESHOLD = 0.4
 # Elements, and words in classes, ids and roles, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies dialog discussion foot footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sharing side sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment commentlist comments "
+    "complementary consent contentinfo cookie cookies dialog discussion foot footer header masthead menu modal "
+    "nav navbar navigation newsletter notice pagination popup promo related replies reply share sharing side "
+    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Those of them that are also everyday words, and so turn up in the anchors made from headings.
+_EVERYDAY_WORDS = frozenset("alert banner foot side social".split())
+_TABLE_HEAD_TAGS = frozenset(["th", "thead", "tr"])
 # Classes such as has-sidebar, tag-social or post-header hold such a word without marking furniture.
 _HARMLESS_CLASS = re.compile(
     r"(?<!\S)(?:(?:category|has|is|no|tag|with|without)[-_]\S*|(?:article|entry|post|story)[-_]+header)"
@@ -92,6 +95,7 @@ class _Figures:
     marks: float = 0
     first_block: int | None = None
     chars_below: int = 0
+    heading: str = ""
     holds_main: bool = False
     furniture: bool = False
     in_article: bool = False
@@ -116,28 +120,40 @@ def _aggregate(page: Page) -> dict[TagPath, _Figures]:
     for path in reversed(others):
         figures[path.parent].chars_below += figures[path].chars_below
         figures[path.parent].holds_main |= figures[path].holds_main
+        if path.tag in HEADINGS and figures[path].chars:
+            figures[path].heading = figures[path.parent].heading = page.blocks[figures[path].first_block].text
     for path in others:
         own, above = figures[path], figures[path.parent]
         wraps_page = own.holds_main and 2 * own.chars_below > figures[root].chars_below
-        own.furniture = above.furniture or _is_furniture(path, wraps_page)
+        own.furniture = above.furniture or _is_furniture(path, own.heading, wraps_page)
         own.in_article = above.in_article or path.tag in _ARTICLE_TAGS and not own.furniture
         if path.tag not in _LAYOUT_TAGS or above.region.tag == "article" and path.tag != "article":
             own.region = above.region
     return figures
 
 
-def _is_furniture(path: TagPath, wraps_page: bool) -> bool:
+def _is_furniture(path: TagPath, heading: str, wraps_page: bool) -> bool:
+    """Whether the tag or the names say so. A custom element's tag counts as a name."""
     if path.tag in _FURNITURE_TAGS:
         return not (path.tag == "form" and wraps_page)
-    if wraps_page or not path.names:
+    names = f"{path.tag} {path.names}" if "-" in path.tag else path.names
+    if wraps_page or not names:
         return False
-    words = _NAME_WORD.findall(_HARMLESS_CLASS.sub("", path.names))
-    return not _FURNITURE_WORDS.isdisjoint(word.lower() for word in words)
+    words = _words(_HARMLESS_CLASS.sub("", names))
+    if path.tag in _TABLE_HEAD_TAGS:
+        words -= {"header"}
+    if len(words) > 1 and words == _words(heading):
+        words -= _EVERYDAY_WORDS
+    return not _FURNITURE_WORDS.isdisjoint(words)
+
+
+def _words(name: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(name)}
 
 
 def _fuse(path: TagPath, own: _Figures) -> float:
     """Text spread over many parents, as comments and teasers are, counts for less than text under one."""
-    spread = math.sqrt(path.parent.elements if path.parent else 1)
+    spread = math.sqrt(path.box.parent.elements if path.box.parent else 1)
     text_ratio, punctuation_ratio = own.plain_chars / spread, (own.marks + 0.1) / spread
     weight = _ARTICLE_WEIGHT if own.in_article else 1
     return math.sqrt(text_ratio * punctuation_ratio) * own.plain_chars / own.chars * weight

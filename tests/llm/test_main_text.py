@@ -46,6 +46,8 @@ LAYOUTS = {
         <td class=r>Offers, offers.<tr><td>Imprint</table>""",
     "wrapped paragraphs": f"<div><h1>{TITLE}</h1>{each('<div class=b><p>{}</div>', LINES[:3])}</div>{MENU}",
     "one form": f'<form id="page"><div class="content-sidebar-wrap"><h1>{TITLE}</h1>{BODY}</div>{MENU}</form>',
+    "wrapped words": f"""<header class=top>{MENU}</header><article><header><h1><span class=t>{TITLE}</span></h1>
+        </header>{each("<p><span class=s>{}</span></p>", LINES[:3])}</article>""",
     "bare": f"{MENU}<H1>{TITLE}</H1>{each('<P><B>{}', LINES[:3])}",
 }
 
@@ -62,6 +64,26 @@ def test_short_blocks_within_the_article_stay():
     assert found.split("\n") == [LINES[0], "Why", "One", "Two", "So", "Aside", "K", "V", "a b", "A link", LINES[1]]
 
 
+@pytest.mark.parametrize(
+    ("middle", "kept"),
+    [
+        ('<h2 id="side-effects">Side effects</h2>', ["Side effects"]),
+        ('<section id="social-costs"><h2>Social costs</h2><p>High.</section>', ["Social costs", "High."]),
+        ('<table><tr class="header"><th>Year<tr class="odd"><td>1984</table>', ["Year", "1984"]),
+        ('<pre><span class="comment"># Count up.</span> <span class="name">n</span></pre>', ["# Count up. n"]),
+        ("<p>Due <relative-time>today</relative-time>, at noon.</p>", ["Due today, at noon."]),
+        ('<h3 id="comments">Comments</h3><ol class="commentlist"><li><p>First, again!</ol>', []),
+        ('<section id="reader-comments"><h2>Reader comments</h2><p>First, again!</section>', []),
+        ('<div id="social-links"><h2>Follow us</h2><p>We are everywhere.</div>', []),
+        ("<cookie-banner><p>We store things, sorry.</p></cookie-banner>", []),
+        ('<ins class="ad-slot">Buy this, today.</ins><span class="share">Tell a friend.</span>', []),
+    ],
+)
+def test_names_within_the_article_remove_only_furniture(middle, kept):
+    found = main_text(page(f"<article><p>{LINES[0]}</p>{middle}<p>{LINES[1]}</p></article>"))
+    assert found.split("\n") == [LINES[0], *kept, LINES[1]]
+
+
 @pytest.mark.parametrize(
     ("source", "blocks"),
     [
@@ -79,7 +101,10 @@ def test_markup_is_removed(source, blocks):
     assert [block.text for block in parse_page(source).blocks] == blocks
 
 
-PARTS = "<p> </p> <div> </div> <a\thref> </a> <h1> <li> <td> <tr> <article> <nav> <title> <!-- < > x. y".split(" ")
+PARTS = (
+    "<p> </p> <div> </div> <a\thref> </a> <h1> <li> <td> <tr> <article> <nav> <title> <!-- < > x. y "
+    "<span\tid=a> </span> <x-ad> </x-ad> &nbsp; \n"
+).split(" ")
 
 
 @settings(max_examples=400, deadline=None)
@@ -89,7 +114,7 @@ def test_any_markup_gives_some_of_its_blocks_in_order(source):
     assert all(line in blocks for line in main_text(source).splitlines())
 
 
-@pytest.mark.parametrize("part", ["<div>x.", "<b><p>x.", '<a href="', "<", "<!--", "</i>x", "<h1>x</h1>"])
+@pytest.mark.parametrize("part", ["<div>x.", "<b><p>x.", '<a href="', "<", "<!--", "</i>x", "<h1>x</h1>", "<a-b>x"])
 def test_hostile_pages_take_linear_time(part):
     started = time.process_time()
     main_text(part * 30_000)
