@@ -181,7 +181,7 @@ class _Reader:
         names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
         step = parent, tag, names and _DIGITS.sub("", names)
         if step not in self._paths:
-            self._paths[step] = TagPath(*step)
+            self._paths[step] = TagPath(*step, inline_in=None if tag in _BLOCKS else parent.box)
             self.page.paths.append(self._paths[step])
         self._paths[step].elements += 1
         return self._paths[step]

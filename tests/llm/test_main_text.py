@@ -101,6 +101,27 @@ def test_markup_is_removed(source, blocks):
     assert [block.text for block in parse_page(source).blocks] == blocks
 
 
+@pytest.mark.parametrize("wrapper", ['span style="color: gray"', "rich-text"])
+def test_wrapping_each_paragraph_inline_does_not_weaken_the_article(wrapper):
+    tag = wrapper.split()[0]
+    story = "".join(f"<p><{wrapper}>{line}</{tag}></p>" for line in LINES[:8])
+    elsewhere = "".join(f"<p>{line}</p>" for line in LINES[8:])
+    source = f'<div class="a">{story}</div><div class="b"><div>{elsewhere}</div></div>'
+    assert main_text(source).splitlines() == LINES[:8]
+
+
+@pytest.mark.parametrize(("around", "tag"), [("div", "p"), ("ul", "li"), ("dl", "dd")])
+def test_an_unclosed_inline_advert_ends_with_its_block(around, tag):
+    blocks = [LINES[0], '<span class="ad">Buy now', *LINES[1:3]]
+    source = f"<{around}>{''.join(f'<{tag}>{block}' for block in blocks)}</{around}>"
+    assert main_text(source).splitlines() == LINES[:3]
+
+
+def test_a_line_break_inside_an_inline_element_keeps_the_text_before_it():
+    source = f'<p>{LINES[0]} <span class="comment">sic<br></span>{LINES[1]}</p>'
+    assert main_text(source).splitlines() == [f"{LINES[0]} sic", LINES[1]]
+
+
 PARTS = (
     "<p> </p> <div> </div> <a\thref> </a> <h1> <li> <td> <tr> <article> <nav> <title> <!-- < > x. y "
     "<span\tid=a> </span> <x-ad> </x-ad> &nbsp; \n"
