@@ -20,6 +20,7 @@ _BLOCKS = HEADINGS | _names(
 )
 _BREAKS = _names("br hr")
 _WRAPPERS = _names("ins small span")
+_FORMATTING = _names("b big code em font i nobr s strike strong tt u")
 _UNDIVIDED = HEADINGS | {"pre"}
 _IGNORED = _names("area base body col embed head html img input link meta param source track wbr")
 _INVISIBLE = _names("audio button canvas datalist object select svg template video")
@@ -27,6 +28,8 @@ _RAW_TEXT_ENDS = {
     tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE)
     for tag in _names("iframe noembed noframes noscript script style textarea title")
 }
+# The tags, roles and microdata properties that declare an element to hold the article.
+_ARTICLE_MARKS = _names("article articleBody main")
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
     "li": _names("li"),
@@ -43,6 +46,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# A slash at the end of an unquoted value is part of the value.
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _DIGITS = re.compile(r"\d+")
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -59,6 +64,7 @@ class TagPath:
     parent: "TagPath | None"
     tag: str
     names: str
+    declares_article: bool = False
     inline_in: "TagPath | None" = None
     elements: int = 0
 
@@ -87,7 +93,8 @@ def parse_page(source: str) -> Page:
     """Split a page at block elements and line breaks, in time linear in its length.
 
     Character references are decoded and white space is collapsed. Scripts, styles, comments, controls
-    and hidden elements have no text. Elements left open end with their parent or with the page.
+    and hidden elements have no text. Elements left open end with their parent or with the page, but a
+    misplaced end of bold, italic or other formatting ends nothing.
     """
     reader = _Reader()
     position = 0
@@ -103,7 +110,7 @@ def parse_page(source: str) -> Page:
             reader.end_block()
         elif closing:
             reader.close(tag)
-        elif attributes.endswith("/") and tag not in _BLOCKS and tag != "a":
+        elif _SELF_CLOSING.search(attributes[-2:]) and tag not in _BLOCKS and tag != "a":
             continue
         elif tag in _RAW_TEXT_ENDS:
             position = _RAW_TEXT_ENDS[tag].search(source, position).start()
@@ -166,6 +173,8 @@ class _Reader:
             path = self._step(path, tag, values)
         hidden = hidden or tag in _INVISIBLE or "hidden" in values
         hidden = hidden or "style" in values and bool(_HIDING_STYLE.search(values["style"]))
+        if tag in _FORMATTING and not hidden:
+            return
         self._stack.append(_Element(tag, path, linked or tag == "a" and "href" in values, hidden))
         self._open_tags[tag] += 1
 
@@ -179,7 +188,8 @@ class _Reader:
     def _step(self, parent: TagPath, tag: str, values: dict[str, str]) -> TagPath:
         """The path one element further down. Digits are dropped, as they number repeated elements."""
         names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-        step = parent, tag, names and _DIGITS.sub("", names)
+        declared = not _ARTICLE_MARKS.isdisjoint((tag, values.get("role"), values.get("itemprop")))
+        step = parent, tag, names and _DIGITS.sub("", names), declared
         if step not in self._paths:
             self._paths[step] = TagPath(*step, inline_in=None if tag in _BLOCKS else parent.box)
             self.page.paths.append(self._paths[step])

@@ -30,21 +30,20 @@ DEFAULT_THRESHOLD = 0.4
 # Elements, and words in classes, ids and roles, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment commentlist comments "
-    "complementary consent contentinfo cookie cookies dialog discussion foot footer header masthead menu modal "
-    "nav navbar navigation newsletter notice pagination popup promo related replies reply share sharing side "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adslot advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies dialog discussion foot footer header "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
+    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # Those of them that are also everyday words, and so turn up in the anchors made from headings.
-_EVERYDAY_WORDS = frozenset("alert banner foot side social".split())
+_EVERYDAY_WORDS = frozenset("advertising alert banner foot side social".split())
 _TABLE_HEAD_TAGS = frozenset(["th", "thead", "tr"])
 # Classes such as has-sidebar, tag-social or post-header hold such a word without marking furniture.
 _HARMLESS_CLASS = re.compile(
     r"(?<!\S)(?:(?:category|has|is|no|tag|with|without)[-_]\S*|(?:article|entry|post|story)[-_]+header)"
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_ARTICLE_TAGS = frozenset(["article", "main"])
-_LAYOUT_TAGS = _ARTICLE_TAGS | {"center", "div", "form", "section", "td"}
+_LAYOUT_TAGS = frozenset("article center div form main section td".split())
 _PUNCTUATION = re.compile(r"[.,;:!?、。，！？।،]")
 
 # How much more a path counts inside a declared article, and a region for following the headline.
@@ -126,7 +125,7 @@ def _aggregate(page: Page) -> dict[TagPath, _Figures]:
         own, above = figures[path], figures[path.parent]
         wraps_page = own.holds_main and 2 * own.chars_below > figures[root].chars_below
         own.furniture = above.furniture or _is_furniture(path, own.heading, wraps_page)
-        own.in_article = above.in_article or path.tag in _ARTICLE_TAGS and not own.furniture
+        own.in_article = above.in_article or path.declares_article and not own.furniture
         if path.tag not in _LAYOUT_TAGS or above.region.tag == "article" and path.tag != "article":
             own.region = above.region
     return figures

@@ -122,6 +122,24 @@ def test_a_line_break_inside_an_inline_element_keeps_the_text_before_it():
     assert main_text(source).splitlines() == [f"{LINES[0]} sic", LINES[1]]
 
 
+def test_misnested_formatting_ends_no_block():
+    advert = '<div class="adslot">Buy</b> more, now.</div>'
+    assert main_text(f"<b><article>{advert}{BODY}</article>").splitlines() == LINES[:3]
+    assert main_text(f"<div><font><nav>Menu</font> and, more.</nav>{BODY}</div>").splitlines() == LINES[:3]
+    assert main_text(f"<p><b hidden><b>x</b>y</b>{LINES[0]}</p>") == LINES[0]
+
+
+@pytest.mark.parametrize("script", ["<script src=/a/b/>var a = 'x, y.';</script>", '<script src="a"/>', "<script />"])
+def test_only_a_slash_outside_a_value_closes_a_script(script):
+    assert main_text(f"<div>{script}{BODY}</div>").splitlines() == LINES[:3]
+
+
+@pytest.mark.parametrize("mark", ['role="main"', 'role="article"', 'itemprop="articleBody"'])
+def test_an_article_declared_by_an_attribute_outweighs_longer_text(mark):
+    elsewhere = "".join(f"<p>{line}</p>" for line in LINES[3:])
+    assert main_text(f"<div {mark}>{BODY}</div><div><div>{elsewhere}</div></div>").splitlines() == LINES[:3]
+
+
 PARTS = (
     "<p> </p> <div> </div> <a\thref> </a> <h1> <li> <td> <tr> <article> <nav> <title> <!-- < > x. y "
     "<span\tid=a> </span> <x-ad> </x-ad> &nbsp; \n"
