@@ -64,12 +64,12 @@ class NgramModel:
 
 
 def fit_ngram_model(
-    docs: DataFrame, text: str = "text", order: int = 3, min_count: int = 3, sizes: WorkSizes = WorkSizes()
+    docs: DataFrame, text: str = "text", order: int = 3, min_count: int = 1, sizes: WorkSizes = WorkSizes()
 ) -> NgramModel:
     """Count the n-grams of all whole texts. Null is the empty text; repeated rows count each time.
 
-    Every token is kept. A longer n-gram seen under ``min_count`` times gets no arc of its own, and
-    its probability goes to the failure arc of its history.
+    Every n-gram is kept unless ``min_count`` is raised. Then one of several tokens that is seen less
+    often gets no arc of its own, and its probability goes to the failure arc of its history.
     """
     if order < 1:
         raise ValueError("The order must be at least 1.")

@@ -111,3 +111,17 @@ def test_the_sample_matches_sql_and_context_helps_on_held_out_texts(spark):
     assert_rows([(row[0], *row[2:6]) for row in found], database.sql(UNIGRAM_SCORES_SQL).fetchall())
     held_out = [row for row in found if row.held_out]
     assert sum(row.base_score for row in held_out) < sum(row.score for row in held_out) < 0
+
+
+def test_phrases_seen_once_or_twice_in_training_count_towards_the_scores(spark, tmp_path):
+    # These texts are made up for the test.
+    training = ["one rare phrase here", "said just twice", "said just twice", *["a b c"] * 3]
+    held_out = ["one rare phrase here", "said just twice", "here phrase rare one"]
+    rows = [
+        *zip((key for key in range(100) if fold_of(key) != 1), training),
+        *zip((key for key in range(100) if fold_of(key) == 1), held_out),
+    ]
+    table(spark, "doc_id long, text string", *rows).write.parquet(str(tmp_path / "documents.parquet"))
+    by_hand = ModelByHand(training, order=3, min_count=1)
+    expected = [(key, fold_of(key) == 1, *by_hand.row(text)) for key, text in rows]
+    assert_rows(queries.language_model_scores(spark, str(tmp_path)), expected)
