@@ -139,10 +139,12 @@ def _cell_at(cells: Sequence[_Cell], position: int) -> _Cell:
 def bin_starts(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
     """Per column, the least value of each of at most ``bins`` bins with about equally many rows.
 
-    This takes one pass and, unlike a sketch, does not depend on the order of the rows.
+    A column with no more distinct values than ``bins`` gets a bin for each. Cells of several values
+    are counted again, more finely, while bins are left over or they hold more than one bin's share
+    of the rows. Unlike a sketch, this does not depend on the order of the rows.
     """
 
-    def starts(cells: list[_Cell]) -> list[float]:
+    def first_cells(cells: list[_Cell]) -> list[_Cell]:
         """A frequent value takes one bin, and the rows after it share out the bins that are left."""
         count, firsts = sum(cell.count for cell in cells), cells[:1]
         for place, cell in enumerate(cells[1:], start=1):
@@ -150,10 +152,22 @@ def bin_starts(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, li
             is_full = (cell.start - firsts[-1].start) * (left + 1) >= count - firsts[-1].start
             if is_full or len(cells) - place <= left:
                 firsts.append(cell)
-        return [float(cell.low) for cell in firsts]
+        return firsts
+
+    def too_coarse(cells: list[_Cell]) -> list[_Cell]:
+        """Earlier bins' shares count too, since those bins may be underfilled for want of finer cells."""
+        count, starts = sum(cell.count for cell in cells), [cell.start for cell in first_cells(cells)]
+        shares = [(count - start) / (bins - number) for number, start in enumerate(starts)]
+        mixed = [cell for cell in cells if cell.low < cell.high]
+        if len(cells) < bins:
+            return mixed
+        return [cell for cell in mixed if cell.count > min(shares[: bisect_right(starts, cell.start)])]
 
     values = df.unpivot([], list(columns), "column", "value").dropna(subset="value")
-    return {column: starts(cells) for column, cells in _coarse_cells(values, columns).items()}
+    found = _coarse_cells(values, columns)
+    while finer := _refine(values, [cell for cells in found.values() for cell in too_coarse(cells)]):
+        found = {name: [part for cell in cells for part in finer.get(cell, [cell])] for name, cells in found.items()}
+    return {name: [float(cell.low) for cell in first_cells(cells)] for name, cells in found.items()}
 
 
 def nearby_keys(keys: DataFrame, positions: Sequence[int], slack: int) -> list[bytes]:

@@ -92,3 +92,15 @@ def test_bins_share_out_the_rows_after_a_frequent_value(spark):
     rows = [(0, 7, None)] * 90 + [(number, number % 2, None) for number in range(1, 10)]
     found = quantiles.bin_starts(table(spark, "many int, few int, none int", *rows), ["many", "few", "none"], 4)
     assert found == {"many": [0, 1, 4, 7], "few": [0, 1, 7], "none": []}
+
+
+def test_close_values_get_a_bin_each_while_bins_remain(spark):
+    rows = [(2022, 1.0)] + [(2023, 1 + 1e-12)] * 40 + [(2024, 1.001)] * 50
+    found = quantiles.bin_starts(table(spark, "year int, close double", *rows), ["year", "close"], 32)
+    assert found == {"year": [2022, 2023, 2024], "close": [1.0, 1 + 1e-12, 1.001]}
+
+
+def test_close_values_are_parted_when_they_outweigh_a_bin(spark):
+    values = [0] * 900 + [1, 2, 3] + [1_000_000 + step for step in range(27)]
+    found = quantiles.bin_starts(table(spark, "value int", *zip(values)), ["value"], 4)
+    assert found == {"value": [0, 1, 1_000_007, 1_000_017]}
