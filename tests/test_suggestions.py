@@ -1,4 +1,8 @@
+import random
 from collections import Counter, defaultdict
+from itertools import permutations
+
+import pytest
 
 from cartlens.ml.suggestions import suggest_products
 from cartlens.queries.customers import personal_product_suggestions
@@ -43,6 +47,33 @@ def test_a_partner_product_outranks_the_best_seller(spark):
         assert_rows(suggested, [("c", *entry) for entry in enumerate(expected, start=1)])
 
 
+def test_a_partner_behind_many_owned_ones_is_still_suggested(spark):
+    kit = ["tent", *(f"peg{number}" for number in range(12))]
+    baskets = {"a": [*kit, "tarp"], "b": [*kit, "tarp"], "c": kit} | dict.fromkeys("defg", ["mug"])
+    rows = [(person, product) for person, basket in baskets.items() for product in basket]
+    suggested = suggest_products(table(spark, f"{PERSON} string, product_id string", *rows), 1)
+    assert_rows(suggested.where(f"{PERSON} = 'c'"), [("c", 1, "tarp")])
+
+
+def test_suggestions_have_the_best_scores_over_all_partners(spark):
+    chance, products = random.Random(0), [f"p{number}" for number in range(40)]
+    weights = [1 / (number + 3) for number in range(40)]
+    owned = {str(person): set(chance.choices(products, weights, k=chance.randint(1, 9))) for person in range(200)}
+    rows = [(person, product) for person, own in owned.items() for product in own]
+    buyers = Counter(product for _, product in rows)
+    shared = Counter(pair for own in owned.values() for pair in permutations(own, 2))
+
+    def score(own, product):
+        affinities = (shared[mine, product] / (buyers[mine] + 5) for mine in own if shared[mine, product] > 1)
+        return sum(affinities) + buyers[product] / len(owned)
+
+    suggested = suggest_products(table(spark, f"{PERSON} string, product_id string", *rows))
+    for person, found in lists_of(suggested.collect(), owned).items():
+        own = owned[person]
+        best = sorted((score(own, product) for product in buyers.keys() - own), reverse=True)[:5]
+        assert [score(own, product) for product in found] == pytest.approx(best)
+
+
 def test_nobody_gets_suggestions_from_empty_exports(spark, empty_dir):
     assert_rows(personal_product_suggestions(spark, empty_dir), [])
 
