@@ -1,40 +1,37 @@
 """Scoring texts with an n-gram language model that is too large for any one machine.
 
 The model is a table of n-gram counts that grows with the corpus; it is never collected or broadcast.
-To score, texts are gathered into blocks of bounded size. Each block asks the model for the distinct
-n-grams that it holds, compiles the answers into its part of the backoff automaton, and reads its
-tokens through it once. A block asks for an n-gram once however often it occurs, and n-grams are
-shared out by their own hash, so frequent words and phrases crowd no task.
+To score, texts are gathered into blocks of bounded size. The distinct n-grams of each block are joined
+to the model; the block compiles their figures into its part of the backoff automaton, and reads its
+tokens through it once. An n-gram is one row per block however often it occurs there, so frequent
+words and phrases crowd no task.
 
 Tokens are lower-cased words and one end per text. Tokens and n-grams are told apart by 64-bit hashes.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from cartlens.llm.batches import byte_spans, run_starts, sort_hashes
+from cartlens.llm.batches import byte_spans
 from cartlens.llm.columns import scratch_tables, text_or_empty
-from cartlens.llm.messages import MESSAGE, Inbox, deliver, message_batch, pack, scatter, unpack, with_keys
 from cartlens.llm.ngrams import BackoffAutomaton, Smoothing, TokenBlock
 from cartlens.runtime import checkpoint, union_all
 from cartlens.session import temporary_settings
 
-_COUNTS = "length long, key long, history long, count long"
+_COUNTS = "key long, history long, count long"
 _FIGURES = ("count", "followers", "followed")
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
-# Senders that come before all blocks and shards, whose numbers are not negative.
-_MODEL, _BLOCK_WORDS, _BLOCK_TOKENS = -1, -2, -1
 
-# Each step is stored before the next starts, so its shuffle files can go at once. Messages and
-# blocks are large rows, of which a batch should hold few.
+# Each step is stored before the next starts, so its shuffle files can go at once. Blocks are
+# large rows, of which a batch should hold few.
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "15m",
@@ -77,18 +74,15 @@ def fit_ngram_model(
     texts = docs.select(text_or_empty(text).alias("text"))
     # Prose has about one token in six bytes.
     shards = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // 6 // sizes.shard_ngrams + 1
-    add_up = partial(_add_up, min_count=min_count, sizes=sizes)
-    # Each length is a shuffle of its own, to spare disk. Single tokens are few and go with the pairs.
-    steps = [*((length,) for length in range(order, 2, -1)), (2, 1)[-order:]]
     levels, longer = [], None
-    with temporary_settings(spark, _STEP_SETTINGS), scratch_tables(spark, "ngram-counts") as store:
-        for lengths in steps:
-            sent = texts.mapInArrow(partial(_send_counts, lengths=lengths, shards=shards, sizes=sizes), MESSAGE)
-            counted = store(deliver(sent, shards, add_up, _COUNTS))
-            for length in lengths:
-                counts = counted.where(F.col("length") == length)
-                levels.append(checkpoint(_with_followers(counts, longer)).withColumn("length", F.lit(length)))
-                longer = counts
+    settings = _STEP_SETTINGS | _partitions(spark, shards)
+    with temporary_settings(spark, settings), scratch_tables(spark, "ngram-counts") as store:
+        for length in range(order, 0, -1):
+            by_block = texts.mapInArrow(partial(_block_counts, length=length, sizes=sizes), _COUNTS)
+            totals = by_block.groupBy("key").agg(F.min("history").alias("history"), F.sum("count").alias("count"))
+            counts = store(totals.where(F.col("count") >= (min_count if length > 1 else 1)))
+            levels.append(checkpoint(_with_followers(counts, longer)).withColumn("length", F.lit(length)))
+            longer = counts
     return NgramModel(union_all(levels), order)
 
 
@@ -122,22 +116,24 @@ def score_texts(
         blocks = texts.mapInArrow(partial(_make_blocks, sizes=sizes), block_type)
         number = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 1)
         blocks = store(blocks.withColumn("block", number))
-        block_count, tokens = blocks.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+        tokens = blocks.agg(F.zeroifnull(F.sum("size"))).first()[0]
         shards = max(tokens // 2, model_rows) // sizes.shard_ngrams + 1
-        mail = [
-            blocks.select("block", F.lit(_BLOCK_WORDS), "words"),
-            blocks.select("block", F.lit(_BLOCK_TOKENS), "tokens"),
-            *(store(_look_up(blocks, model, length, shards)) for length in range(model.order, 0, -1)),
-        ]
-        mail = union_all(part.toDF("receiver", "sender", "payload") for part in mail)
-        read = partial(_read_block, shards=shards, smoothing=Smoothing(train_tokens, vocabulary, discount))
-        scores = deliver(mail, block_count + 1, read, f"block long, place int, {_SCORES}")
-        keys = blocks.select("block", F.posexplode("keys").alias("place", "key"))
-        scored = checkpoint(keys.join(scores, ["block", "place"]))
+        read = partial(_read_block, order=model.order, smoothing=Smoothing(train_tokens, vocabulary, discount))
+        with temporary_settings(spark, _partitions(spark, shards)):
+            known = union_all(store(_look_up(blocks, model, length)) for length in range(model.order, 0, -1))
+            by_block = blocks.select("block", "words", "tokens").groupBy("block").cogroup(known.groupBy("block"))
+            scores = by_block.applyInArrow(lambda block, found: read(block, found), f"block long, place int, {_SCORES}")
+            keys = blocks.select("block", F.posexplode("keys").alias("place", "key"))
+            scored = checkpoint(keys.join(scores, ["block", "place"]))
     total = F.lit(train_tokens).cast("long").alias("train_tokens")
     return scored.select(F.col("key").alias(key), "n_tokens", "n_known", total, "base_score", "score")
 
 
+def _partitions(spark: SparkSession, least: int) -> dict[str, str]:
+    setting = "spark.sql.shuffle.partitions"
+    return {setting: str(max(least, int(spark.conf.get(setting))))}
+
+
 def _with_followers(counts: DataFrame, longer: DataFrame | None) -> DataFrame:
     none = F.lit(0).cast("long")
     own = counts.select("key", "count", none.alias("followers"), none.alias("followed"))
@@ -147,45 +143,20 @@ def _with_followers(counts: DataFrame, longer: DataFrame | None) -> DataFrame:
     return own.union(continued).groupBy("key").agg(*(F.sum(name).alias(name) for name in _FIGURES))
 
 
-def _look_up(blocks: DataFrame, model: NgramModel, length: int, shards: int) -> DataFrame:
-    """Messages to each block with the model's figures for its n-grams of one length."""
-    table = model.ngrams.where(F.col("length") == length).select("key", *_FIGURES)
-    known = table.mapInArrow(partial(_send_model, shards=shards), MESSAGE)
-    ask = partial(_send_requests, length=length, shards=shards)
-    requests = blocks.select("block", "words", "tokens").mapInArrow(ask, MESSAGE)
-    return deliver(known.union(requests), shards, partial(_answer, first_sender=length * shards), MESSAGE)
+def _look_up(blocks: DataFrame, model: NgramModel, length: int) -> DataFrame:
+    """The model's figures for those n-grams of one length that it knows, by block and place among its keys."""
+    table = model.ngrams.where(F.col("length") == length)
+    keys = partial(_block_keys, length=length)
+    wanted = blocks.select("block", "words", "tokens").mapInArrow(keys, "block long, place int, key long")
+    # The model's keys are distinct hashes, so its partitions are even and small enough to need no sort.
+    return wanted.join(table.hint("shuffle_hash"), "key").select("block", "length", "place", *_FIGURES)
 
 
-def _send_counts(
-    batches: Iterator[pa.RecordBatch], lengths: Sequence[int], shards: int, sizes: WorkSizes
-) -> Iterator[pa.RecordBatch]:
+def _block_counts(batches: Iterator[pa.RecordBatch], length: int, sizes: WorkSizes) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for span in byte_spans(batch["text"], sizes.block_bytes):
-            block = TokenBlock.of(batch["text"][span])
-            for length in lengths:
-                yield scatter(length, shards, *block.counts(length))
-
-
-def _add_up(_: int, inbox: Inbox, min_count: int, sizes: WorkSizes) -> Iterator[pa.RecordBatch]:
-    """Total one shard's counts, whose senders are their lengths. Memory follows the distinct n-grams."""
-
-    def merged(tables: list[np.ndarray], least: int = 1) -> np.ndarray:
-        keys, histories, counts = np.concatenate(tables, axis=1)
-        keys, order = sort_hashes(keys)
-        starts = run_starts(keys)
-        totals = np.add.reduceat(counts[order], starts)
-        kept = np.flatnonzero(totals >= least)
-        return np.stack([keys[starts[kept]], histories[order][starts[kept]], totals[kept]])
-
-    for length, own in groupby(inbox, lambda message: message[0]):
-        tables, unmerged = [], 0
-        for _, table in own:
-            tables.append(with_keys(table))
-            unmerged += table.shape[1]
-            if unmerged > sizes.shard_ngrams:
-                tables, unmerged = [merged(tables)], 0
-        totals = merged(tables, min_count if length > 1 else 1).view(np.int64)
-        yield pa.record_batch([np.full(totals.shape[1], length), *totals], ["length", "key", "history", "count"])
+            keys, histories, counts = TokenBlock.of(batch["text"][span]).counts(length)
+            yield pa.record_batch({"key": keys.view(np.int64), "history": histories.view(np.int64), "count": counts})
 
 
 def _make_blocks(batches: Iterator[pa.RecordBatch], sizes: WorkSizes) -> Iterator[pa.RecordBatch]:
@@ -193,45 +164,30 @@ def _make_blocks(batches: Iterator[pa.RecordBatch], sizes: WorkSizes) -> Iterato
         for span in byte_spans(batch["text"], sizes.block_bytes):
             words, tokens = TokenBlock.of(batch["text"][span])
             keys = pa.ListArray.from_arrays([0, span.stop - span.start], batch["key"][span])
-            packed = {"words": [pack([words])], "tokens": [pack([tokens])]}
+            packed = {"words": [words.tobytes()], "tokens": [tokens.astype(np.int32).tobytes()]}
             yield pa.record_batch({"size": [len(tokens)], **packed, "keys": keys})
 
 
-def _send_model(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield scatter(_MODEL, shards, *(column.to_numpy().view(np.uint64) for column in batch.columns))
-
-
-def _send_requests(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _block_keys(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block, words, tokens in zip(*batch.columns):
-            keys = _token_block(unpack(words.as_py()), unpack(tokens.as_py())).keys(length)
-            yield scatter(block.as_py(), shards, keys)
-
-
-def _answer(shard: int, inbox: Inbox, first_sender: int) -> Iterator[pa.RecordBatch]:
-    """Answer each request with the figures of its keys, in the order asked, so no key goes back."""
-    # The greatest key, with figures of 0, ends every search.
-    model = np.array([[np.iinfo(np.uint64).max], *[[0]] * len(_FIGURES)], np.uint64)
-    for sender, own in groupby(inbox, lambda message: message[0]):
-        table = np.concatenate([with_keys(part) for _, part in own], axis=1)
-        if sender == _MODEL:
-            model = np.ascontiguousarray(np.hstack([table[:, sort_hashes(table[0])[1]], model]))
-        else:
-            found = model.take(np.searchsorted(model[0], table[0]), axis=1)
-            yield message_batch([sender], first_sender + shard, [pack(found[1:] * (found[0] == table[0]))])
-
-
-def _read_block(number: int, inbox: Inbox, shards: int, smoothing: Smoothing) -> Iterator[pa.RecordBatch]:
-    block = _token_block(next(inbox)[1], next(inbox)[1])
-    by_length = groupby(inbox, lambda message: message[0] // shards)
-    answers = [np.concatenate([table for _, table in own], axis=1) for _, own in by_length]
-    # Answers come in key order, which the block's longer n-grams have too, but not its words.
-    answers[0][:, sort_hashes(block.words)[1]] = answers[0].copy()
-    word_counts = answers[0][0]
-    known = [np.flatnonzero(counts) for counts, *_ in answers[1:]]
-    figures = [answers[0], *(table.take(chosen, axis=1) for table, chosen in zip(answers[1:], known))]
-    levels = zip(block.ngrams(known), figures)
+        for number, words, tokens in zip(*batch.columns):
+            keys = _token_block(words, tokens).keys(length).view(np.int64)
+            places = np.arange(len(keys), dtype=np.int32)
+            yield pa.record_batch({"block": np.full(len(keys), number.as_py()), "place": places, "key": keys})
+
+
+def _read_block(stored: pa.Table, found: pa.Table, order: int, smoothing: Smoothing) -> pa.Table:
+    block = _token_block(stored["words"][0], stored["tokens"][0])
+    known, figures = [], []
+    for length in range(1, order + 1):
+        own = found.filter(pc.equal(found["length"], length)).sort_by("place")
+        known.append(own["place"].to_numpy())
+        figures.append(np.stack([own[name].to_numpy() for name in _FIGURES]))
+    # Words that the model lacks have arcs too, with figures of 0.
+    word_figures = np.zeros((len(_FIGURES), len(block.words)), np.int64)
+    word_figures[:, known[0]] = figures[0]
+    word_counts = word_figures[0]
+    levels = zip(block.ngrams(known[1:]), [word_figures, *figures[1:]])
     per_token = {
         "n_tokens": np.ones(len(block.tokens), bool),
         "n_known": (word_counts > 0)[block.tokens],
@@ -240,8 +196,8 @@ def _read_block(number: int, inbox: Inbox, shards: int, smoothing: Smoothing) ->
     }
     sums = {name: block.sum_by_text(values) for name, values in per_token.items()}
     places = np.arange(len(sums["score"]), dtype=np.int32)
-    yield pa.record_batch({"block": np.full(len(places), number), "place": places, **sums})
+    return pa.table({"block": np.full(len(places), stored["block"][0].as_py()), "place": places, **sums})
 
 
-def _token_block(words: np.ndarray, tokens: np.ndarray) -> TokenBlock:
-    return TokenBlock(words[0], tokens[0].astype(np.int32))
+def _token_block(words: pa.BinaryScalar, tokens: pa.BinaryScalar) -> TokenBlock:
+    return TokenBlock(np.frombuffer(words.as_py(), np.uint64), np.frombuffer(tokens.as_py(), np.int32))

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,10 +10,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cartlens.llm import queries
+from cartlens.llm import columns, queries
 from cartlens.llm.batches import sort_hashes
 from cartlens.llm.language_model import WorkSizes, fit_ngram_model, score_texts
-from cartlens.llm.messages import scatter, unpack, with_keys
 from cartlens.llm.statements import UNIGRAM_SCORES_SQL
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, fold_of, sample_database, words_of
 from tests.support import assert_rows, data_dir, table
@@ -92,13 +92,18 @@ def test_hashes_that_differ_only_in_their_low_bits_are_ordered_too(values):
     assert np.arange(len(values))[order].tolist() == np.argsort(hashes, kind="stable").tolist()
 
 
-def test_scattered_keys_arrive_in_order_and_in_under_seven_bytes():
-    keys = np.random.default_rng(0).integers(2**64, size=200_000, dtype=np.uint64)
-    sent = scatter(5, 7, keys, np.arange(len(keys)) % 2)
-    arrived = np.concatenate([with_keys(unpack(payload)) for payload in sent["payload"].to_pylist()], axis=1)
-    assert sent["receiver"].to_pylist() == list(range(7))
-    assert np.array_equal(arrived, [np.sort(keys), (np.argsort(keys) % 2).astype(np.uint64)])
-    assert sent["payload"].nbytes < 7 * len(keys)
+def test_ngrams_are_totalled_and_looked_up_as_rows(spark, monkeypatch):
+    plans, replace_table = [], columns.replace_table
+
+    def record(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return replace_table(df, path)
+
+    monkeypatch.setattr(columns, "replace_table", record)
+    docs = documents(spark, ["a b c", "a b"])
+    score_texts(docs, fit_ngram_model(docs, order=2))
+    assert sum(bool(re.search(r"HashAggregate\(keys=\[key#.*sum\(count#", plan)) for plan in plans) == 2
+    assert sum("Join [key#" in plan for plan in plans) == 2
 
 
 def test_the_sample_matches_sql_and_context_helps_on_held_out_texts(spark):
