@@ -106,6 +106,26 @@ def test_ngrams_are_totalled_and_looked_up_as_rows(spark, monkeypatch):
     assert sum("Join [key#" in plan for plan in plans) == 2
 
 
+def test_passes_share_out_the_ngrams_and_return_only_unusual_figures(spark, monkeypatch):
+    counted, returned, replace_table = [], [], columns.replace_table
+
+    def record(df, path):
+        stored = replace_table(df, path)
+        if "count" in df.columns:
+            (returned if "place" in df.columns else counted).append(stored.count())
+        return stored
+
+    monkeypatch.setattr(columns, "replace_table", record)
+    text = " ".join(f"w{number}" for number in range(40_000))
+    docs, sizes = documents(spark, [text]), WorkSizes(shard_ngrams=10_000)
+    scored = score_texts(docs, fit_ngram_model(docs, sizes=sizes), sizes=sizes).first()
+    assert sum(counted) == 3 * 40_001 - 1 and max(counted) < 21_000
+    # Nothing follows the bigram that ends the text.
+    assert sum(returned) == 1
+    after_one = 0.1 + 0.9 * 1.5 / (40_001 + 0.5 * 40_002)
+    assert scored.score == pytest.approx(math.log10(after_one) + 40_000 * math.log10(0.1 + 0.9 * after_one), rel=1e-9)
+
+
 def test_the_sample_matches_sql_and_context_helps_on_held_out_texts(spark):
     found = queries.language_model_scores(spark, data_dir("sf0.01")).collect()
     keys = [row.doc_id for row in found]
