@@ -35,7 +35,10 @@ class RowsByOrder:
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch of rows. A replayed batch replaces its own folder."""
-        placed = rows.select(self._schema.names).withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        placed = rows.select(self._schema.names).withColumn(_BUCKET, self._bucket())
+        # A stream's own session is not adaptive and ignores the hint: every task would write to every folder.
+        is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        placed = placed.hint("rebalance", _BUCKET) if is_adaptive else placed.repartition(_BUCKET)
         placed.write.parquet(f"{self._path}/batch={batch_id}", mode="overwrite", partitionBy=_BUCKET)
 
     def near(self, batch: DataFrame) -> DataFrame:

@@ -91,6 +91,18 @@ def test_order_payments(spark, awkward_dir, outputs, deliver):
     assert_matches_sql(matches, awkward_dir, statement("matched_payments"))
 
 
+def test_a_batch_of_orders_adds_one_file_per_folder(spark, tmp_path, outputs):
+    orders = spark.range(2_000).selectExpr(
+        "string(id) AS order_id", "string(id) AS customer_id", "'2024-01-01 00:00:00' AS order_approved_at"
+    )
+    orders.write.parquet(str(tmp_path / ORDERS))
+    write_rows(PAYMENTS, [], tmp_path / PAYMENTS / "none.parquet")
+    streams = (read_export_stream(spark, str(tmp_path / name), name) for name in (ORDERS, PAYMENTS))
+    run_until_stopped(OrderPayments(spark, outputs).start(*streams))
+    folders = [path.parent for path in Path(outputs.root).glob("**/known_orders/**/*.parquet")]
+    assert len(folders) == len(set(folders)) > 1
+
+
 def test_churn_scores_equal_batch_scores(spark, awkward_dir, outputs, deliver, small_models):
     study = StudyTables.from_parquet(spark, awkward_dir)
     model = load_models(spark, small_models, [CHURN])[CHURN]
