@@ -4,7 +4,7 @@ from itertools import permutations
 
 import pytest
 
-from cartlens.ml.suggestions import suggest_products
+from cartlens.ml.suggestions import HELD_OUT, NumberedIds, held_out_suggestions, suggest_products
 from cartlens.queries.customers import personal_product_suggestions
 from cartlens.queries.sql import expand
 from cartlens.schemas import PERSON
@@ -74,6 +74,17 @@ def test_suggestions_have_the_best_scores_over_all_partners(spark):
         assert [score(own, product) for product in found] == pytest.approx(best)
 
 
+def test_numbers_in_place_of_ids_give_the_same_suggestions_and_ties(spark):
+    baskets = {"a": "p10 p9 Z", "b": "p10 p9 é", "c": "p10", "d": "p2 p1", "e": "Z", "f": "é", "g": "a", "h": "p1"}
+    held_out = {"a": "Z", "d": "p1"}
+    rows = [(person, product, held_out.get(person)) for person, own in baskets.items() for product in own.split()]
+    rows += [("a", None, "Z"), ("d", None, "p1"), ("i", None, None)]
+    owned = table(spark, f"{PERSON} string, product_id string, {HELD_OUT} string", *rows)
+    ids = NumberedIds.of(owned)
+    assert {kind for _, kind in ids.owned.dtypes} == {"bigint"}
+    assert_rows(ids.named(held_out_suggestions(ids.owned)), held_out_suggestions(owned).collect())
+
+
 def test_nobody_gets_suggestions_from_empty_exports(spark, empty_dir):
     assert_rows(personal_product_suggestions(spark, empty_dir), [])
 
