@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartlens.operators import cleaning, joins, rfm
 from cartlens.operators.features import purchase_month
 from cartlens.operators.insights import insight_facts
+from cartlens.operators.ordering import with_position
 from cartlens.operators.outliers import find_bounds
 from cartlens.operators.spreading import splittable
 from cartlens.plans import publishing
@@ -41,14 +42,16 @@ def backfill_reports(spark: SparkSession, exports: Mapping[str, DataFrame], outp
     it. A rerun replaces these periods and no others.
 
     The exports are joined only once, with their outliers still in, and stored in the order of their
-    months. A period's master table is then a filter on that, which reaches the scan.
+    months. A period's master table is then a filter on that, which reaches the scan. Repeated payments
+    are removed once too, and the ids that every period groups and sorts by become numbers.
     """
     tables = RefreshTables(spark, exports)
     periods = sorted(month for [month] in tables.orders.select(purchase_month()).dropna().distinct().collect())
     with scratch_folder(spark, "backfill") as folder:
         dated = _dated_rows(tables)
-        lines, prices, payments = map_concurrently(
-            spark, lambda name: replace_table(dated[name].orderBy(_MONTH, "order_id"), f"{folder}/{name}"), dated
+        dated["lines"] = _numbered(replace_table(dated["lines"], f"{folder}/joined"))
+        lines, prices, payments, usable = map_concurrently(
+            spark, lambda name: _store_by_month(dated[name], f"{folder}/{name}"), dated
         ).values()
 
         def publish(period: str) -> DataFrame:
@@ -57,7 +60,7 @@ def backfill_reports(spark: SparkSession, exports: Mapping[str, DataFrame], outp
             ordinary_payment = find_bounds(payments.where(by_then), "payment_value").keeps("payment_value")
             master = lines.where(by_then & ordinary_price & ordinary_payment)
             segments = rfm.rfm_segments(master)
-            paid = _usable(payments.where(by_then & ordinary_payment))
+            paid = usable.where(by_then & ordinary_payment)
             publishing.publish_chart_data(master, segments, paid, outputs, period)
             facts = publishing.publish_facts(master, segments, outputs, period)
             return _with_row_count(facts, master.count())
@@ -69,7 +72,7 @@ def backfill_reports(spark: SparkSession, exports: Mapping[str, DataFrame], outp
 
 
 def _dated_rows(tables: RefreshTables) -> dict[str, DataFrame]:
-    """Master lines, raw prices and raw payments, each with the month of its order."""
+    """Master lines, raw prices, and raw and usable payments, each with the month of its order."""
     items, payments = tables.exports[ITEMS], tables.exports[PAYMENTS]
     orders = cleaning.parse_timestamps(tables.exports[ORDERS], [PURCHASED_AT])
     months = splittable(orders.select("order_id", purchase_month()).dropna().distinct(), "order_id")
@@ -85,10 +88,24 @@ def _dated_rows(tables: RefreshTables) -> dict[str, DataFrame]:
     return {
         "lines": joins.build_master(inputs).select(*_REPORTED_COLUMNS, purchase_month()),
         "prices": items.select("order_id", "price").join(months, "order_id"),
-        "payments": payments.join(months, "order_id"),
+        "payments": payments.select("order_id", "payment_value").join(months, "order_id"),
+        "usable": inputs.payments.select("order_id", "payment_type", "payment_value").join(months, "order_id"),
     }
 
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Replace the ids of orders and people by numbers in the same order, which therefore break ties alike."""
+    numbered = lines
+    for key in ("order_id", PERSON):
+        numbers = with_position(lines.select(key).distinct(), [key], "number")
+        numbered = numbered.join(numbers, key, "left").drop(key).withColumnRenamed("number", key)
+    return numbered
+
+
+def _store_by_month(rows: DataFrame, path: str) -> DataFrame:
+    return replace_table(rows.orderBy(_MONTH, "order_id"), path)
+
+
 def _usable(payments: DataFrame) -> DataFrame:
     return cleaning.drop_duplicate_rows(cleaning.drop_undefined_payments(payments), PAYMENT_KEY)
 

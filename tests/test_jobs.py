@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartlens import cli
 from cartlens.ml.experiments import Holdout
 from cartlens.ml.preparation import model_frame
+from cartlens.plans import publishing
 from cartlens.plans.customer_totals import CustomerTotals
 from cartlens.plans.publishing import MASTER_TABLE, RFM_TABLE, database_control_totals
 from cartlens.plans.reexports import ReexportWatcher
@@ -21,12 +22,12 @@ from cartlens.queries.customers import customer_recommendations
 from cartlens.queries.models import score_with_saved_models
 from cartlens.queries.publishing import backfill_monthly_reports, insight_narrative
 from cartlens.queries.sql import expand, statement
-from cartlens.schemas import ITEMS, LINE_KEY, SELLERS, STUDY_INPUTS
+from cartlens.schemas import ITEMS, LINE_KEY, ORDERS, PERSON, SELLERS, STUDY_INPUTS
 from cartlens.sources.csv import InputError, read_csv_table, read_extract
 from cartlens.sources.jdbc import Database
 from cartlens.sources.parquet import ParquetExports
 from cartlens.sources.reports import write_report_snapshot
-from tests.awkward import awkward_exports, write_csv
+from tests.awkward import awkward_exports, write_csv, write_exports
 from tests.support import SMALL_FOREST, assert_matches_sql, assert_rows, column, connect, data_dir
 
 PERIOD = "2024-09"
@@ -142,6 +143,20 @@ def test_each_past_report_is_that_of_the_orders_purchased_by_then(spark, awkward
         )
 
 
+def test_a_past_report_groups_by_numbers_and_removes_no_repeats_of_its_own(spark, tmp_path, outputs, monkeypatch):
+    seen = set()
+
+    def record(master, segments, paid, *_):
+        types = dict(master.dtypes)
+        seen.add((types["order_id"], types[PERSON], "Exchange" in paid._jdf.queryExecution().toString()))
+
+    monkeypatch.setattr(publishing, "publish_chart_data", record)
+    exports = awkward_exports()
+    folder = write_exports(exports | {ORDERS: exports[ORDERS][:2]}, tmp_path / "exports")
+    backfill_monthly_reports(spark, folder, outputs.root)
+    assert seen == {("bigint", "bigint", False)}
+
+
 def test_without_purchases_there_are_no_past_reports(spark, empty_dir):
     reports = backfill_monthly_reports(spark, empty_dir)
     assert reports.columns[:3] == ["report_period", "master_rows", "total_revenue"] and reports.isEmpty()
