@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from cartlens.session import temporary_settings
 from cartlens.sources import jdbc
 from cartlens.sources.catalog import publish_tables
-from cartlens.sources.csv import OUTSIDE_MARKERS, InputError, export_csv, read_csv_table, scan_layouts
+from cartlens.sources.csv import OUTSIDE_MARKERS, InputError, export_csv, read_csv_table, read_extract, scan_layouts
 from cartlens.sources.files import Location
 from cartlens.sources.jdbc import Database, LoadError, read_jdbc_query, write_jdbc
 from cartlens.sources.merge_table import MergeTable
@@ -30,6 +30,14 @@ def priced(spark):
     return StructType.fromDDL("item_name string, price decimal(18,2)")
 
 
+def test_an_extract_written_by_one_task_is_read_by_several(spark, tmp_path):
+    df = spark.range(450_000, numPartitions=1).selectExpr("id", "'two\\nlines' AS text")
+    export_csv(df, str(tmp_path))
+    intact = read_extract(spark, str(tmp_path), df.schema).where("text = 'two\\nlines'")
+    by_task = intact.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert_rows(by_task.select("count"), [(200_000,), (200_000,), (50_000,)])
+
+
 def test_every_text_survives_csv(spark, tmp_path):
     rows = [(text, number, text) for number, text in enumerate(TRICKY_TEXTS)]
     df = table(spark, "first string, number int, last string", *rows)
