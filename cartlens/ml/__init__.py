@@ -1 +1,11 @@
-"""Feature preparation, models and their evaluation, on Spark MLlib."""
+"""Feature preparation, models and their evaluation.
+
+Tasks receive this package's code with their work, so executors need NumPy and Arrow but not
+``cartlens`` itself. Code that runs in tasks therefore uses nothing from the rest of ``cartlens``.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
