@@ -10,10 +10,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cartlens.llm import columns, queries
+from cartlens.llm import columns, language_model, queries
 from cartlens.llm.batches import sort_hashes
 from cartlens.llm.language_model import WorkSizes, fit_ngram_model, score_texts
 from cartlens.llm.statements import UNIGRAM_SCORES_SQL
+from cartlens.sources.files import Location
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, fold_of, sample_database, words_of
 from tests.support import assert_rows, data_dir, table
 
@@ -126,6 +127,25 @@ def test_passes_share_out_the_ngrams_and_return_only_unusual_figures(spark, monk
     assert scored.score == pytest.approx(math.log10(after_one) + 40_000 * math.log10(0.1 + 0.9 * after_one), rel=1e-9)
 
 
+def test_only_one_share_of_the_texts_has_working_files_at_a_time(spark, monkeypatch):
+    texts = [few_words(seed) for seed in range(60)]
+    docs, by_hand = documents(spark, texts), ModelByHand(texts, order=2, min_count=1)
+    model = fit_ngram_model(docs, order=2)
+    paths, held, replace_table = [], [], language_model.replace_table
+
+    def record(blocks, path):
+        assert not any(Location(spark, earlier).exists() for earlier in paths)
+        stored = replace_table(blocks, path)
+        paths.append(path)
+        held.append(stored.select(F.explode("keys")).count())
+        return stored
+
+    monkeypatch.setattr(language_model, "replace_table", record)
+    scored = score_texts(docs, model, sizes=WorkSizes(shard_ngrams=15, most_passes=1))
+    assert_rows(scored, [(key, *by_hand.row(text)) for key, text in enumerate(texts)])
+    assert sum(held) == 60 and max(held) < 45
+
+
 def test_the_sample_matches_sql_and_context_helps_on_held_out_texts(spark):
     found = queries.language_model_scores(spark, data_dir("sf0.01")).collect()
     keys = [row.doc_id for row in found]
