@@ -28,7 +28,7 @@ from cartlens.streaming.by_order import RowsByOrder
 from cartlens.streaming.churn import ChurnScores
 from cartlens.streaming.order_status import OrderStatus
 from cartlens.streaming.payments import OrderPayments
-from cartlens.streaming.running import read_export_stream, run_until_stopped
+from cartlens.streaming.running import read_export_stream, run_until_stopped, start_stream
 from cartlens.streaming.totals import DailyOrders, RegionalRevenue
 from tests import landing_by_hand as by_hand
 from tests.awkward import awkward_exports, write_csv, write_rows
@@ -113,6 +113,15 @@ def test_churn_scores_equal_batch_scores(spark, awkward_dir, outputs, deliver, s
     )
 
 
+def test_a_stream_looks_up_each_new_key_once(spark, tmp_path):
+    folder = str(tmp_path / ITEMS)
+    spark.range(2_000).selectExpr("string(id) AS order_id", "1 AS order_item_id").write.parquet(folder)
+    writer = read_export_stream(spark, folder, ITEMS).dropDuplicates(["order_id"]).writeStream.format("noop")
+    run_until_stopped(stream := start_stream(spark, writer, str(tmp_path / "state"), None))
+    [state] = stream.recentProgress[0].stateOperators
+    assert state.numRowsUpdated == state.customMetrics["rocksdbGetCount"] == 2_000
+
+
 def test_a_small_batch_reads_few_of_the_stored_orders(spark):
     orders = spark.range(4_000).selectExpr("string(id) AS order_id")
     nearby = column(RowsByOrder.holding(orders).near(orders.where("order_id = '7'")), "order_id")
